@@ -38,7 +38,7 @@ def json_scalar(config: Column | str, key: str) -> Column:
     gives NULL.
     """
     c = F.col(config) if isinstance(config, str) else config
-    value = F.try_variant_get(F.try_parse_json(c), f"$.{key}")
+    value = F.try_variant_get(F.try_parse_json(c), f"$.{key}", "variant")
     kind = F.schema_of_variant(value)
     is_scalar = ~(kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "VOID"))
     return F.when(is_scalar, value.cast(T.StringType()))

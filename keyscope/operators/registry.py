@@ -39,15 +39,18 @@ def _allowed(cfg: RegistryConfig):
     return F.col("database_name").isin(*cfg.databases)
 
 
+def worklist_rows(registry: DataFrame, cfg: RegistryConfig = RegistryConfig()) -> DataFrame:
+    """One cleaned (database, schema, table) per kept registry row, repeats kept.
+
+    Row by row, so it runs unchanged on a stream of registry jobs.
+    """
+    named = extract_names(registry_filter(registry, cfg).select("source_config"))
+    return named.na.drop(subset=T3).filter(_allowed(cfg)).select(*T3)
+
+
 def build_worklist(registry: DataFrame, cfg: RegistryConfig = RegistryConfig()) -> DataFrame:
     """The clean, distinct list of (database_name, schema_name, table_name)."""
-    named = extract_names(registry_filter(registry, cfg).select("source_config"))
-    return (
-        named.na.drop(subset=T3)
-        .filter(_allowed(cfg))
-        .select(*T3)
-        .distinct()
-    )
+    return worklist_rows(registry, cfg).distinct()
 
 
 def registry_quarantine(registry: DataFrame, cfg: RegistryConfig = RegistryConfig()) -> DataFrame:

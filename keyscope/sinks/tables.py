@@ -57,15 +57,27 @@ def current_snapshot(spark: SparkSession, table_path: str) -> str | None:
     commits = _commits(spark, table_path)
     if commits is None:
         return None
-    row = commits.agg(F.max_by("path", F.struct("committed_at", "version")).alias("p")).collect()
+    row = commits.agg(F.max_by("path", F.struct("committed_at", "version", "path")).alias("p")).collect()
     return row[0]["p"] if row else None
 
 
-def publish(df: DataFrame, table_path: str, rows: int | None = None) -> str:
-    """Write ``df`` as the table's new full snapshot and commit it."""
+def committed_versions(spark: SparkSession, table_path: str) -> set[str]:
+    """Versions recorded in the table's commit log."""
+    commits = _commits(spark, table_path)
+    if commits is None:
+        return set()
+    return {r[0] for r in commits.select("version").collect()}
+
+
+def publish(df: DataFrame, table_path: str, rows: int | None = None, version: str | None = None) -> str:
+    """Write ``df`` as the table's new full snapshot and commit it.
+
+    A caller-chosen ``version`` (such as a streaming batch id) lets a replay
+    recognise a snapshot that is already committed.
+    """
     spark = df.sparkSession
-    version = new_version()
-    snap = f"{table_path}/snapshots/v={version}"
+    version = version or new_version()
+    snap = f"{table_path}/snapshots/v={version}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(snap)
     if rows is None:
         rows = spark.read.parquet(snap).count()
