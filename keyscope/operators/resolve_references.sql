@@ -1,14 +1,7 @@
 -- Enriched profile by brute force: every (row, PK with the same lower-cased
 -- name in the database) pair, narrowed to the row's own schema when it has
 -- one there, linked only when exactly one pair remains.
-WITH p AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (
-             PARTITION BY database_name, schema_name, table_name, column_name
-             ORDER BY load_ts DESC NULLS LAST, distinct_values DESC NULLS LAST,
-                      total_rows DESC NULLS LAST, is_pk DESC NULLS LAST) AS rn
-    FROM key_profile) WHERE rn = 1
-),
+WITH p AS @latest_profile@,
 pk AS (SELECT * FROM p WHERE is_pk = 1),
 pairs AS (
   SELECT f.database_name, f.schema_name, f.table_name, f.column_name,

@@ -1,0 +1,2 @@
+-- A resumed run ends with the stored profile of an uninterrupted one.
+SELECT * FROM @store_profile@
