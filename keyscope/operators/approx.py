@@ -1,6 +1,8 @@
 """Approximate column summaries: distinct counts, heavy hitters, containment.
 
-* Distinct counts use Spark's HyperLogLog++ aggregate, merged map-side.
+* Distinct counts use Spark's HyperLogLog sketch aggregate (Apache
+  DataSketches, 2^14 buckets, about 0.8% standard error), merged map-side:
+  one small binary sketch per column and task crosses the shuffle.
 * Heavy hitters use a Misra-Gries summary of ``counters`` entries per column,
   built per partition over Arrow batches and merged by summation. Every count
   is under-estimated by at most N / (counters + 1), so with the default 2,000
@@ -22,14 +24,26 @@ from pyspark.sql import functions as F
 
 from keyscope.operators.profile import key_columns_of, quoted
 
-HLL_RELATIVE_ERROR = 0.01
+# log2 of the HLL sketch's bucket count: 14 gives about 0.8% standard error.
+HLL_LG_BUCKETS = 14
+
+
+def hll_distinct(col) -> F.Column:
+    """Estimated distinct non-NULL values; sketches take integers and strings,
+    so other types are counted through their text."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_BUCKETS)).cast("double")
+
+
+def _sketchable(df: DataFrame, name: str):
+    kind = df.schema[name].dataType.typeName()
+    return quoted(name) if kind in ("integer", "long", "string", "binary") else quoted(name).cast("string")
 
 
 def approx_distinct_counts(df: DataFrame, table_name: str, columns: list[str] | None = None) -> DataFrame:
-    """Exact row count and HLL++ distinct estimate per key column, one scan."""
+    """Exact row count and HLL distinct estimate per key column, one scan."""
     columns = key_columns_of(df) if columns is None else columns
     aggs = [F.count(F.lit(1)).alias("total")] + [
-        F.approx_count_distinct(quoted(c), rsd=HLL_RELATIVE_ERROR).alias(f"a{i}") for i, c in enumerate(columns)
+        hll_distinct(_sketchable(df, c)).alias(f"a{i}") for i, c in enumerate(columns)
     ]
     rows = F.array(
         *[
@@ -125,7 +139,7 @@ def approx_containment(
     """Estimated distinct child values and the share of them in the parent."""
     c = quoted(child_column)
     p = quoted(parent_column)
-    est = child.agg(F.approx_count_distinct(c, rsd=HLL_RELATIVE_ERROR).alias("d")).collect()[0]["d"]
+    est = child.agg(hll_distinct(_sketchable(child, child_column)).alias("d")).collect()[0]["d"]
     rate = 1.0 if not est else min(1.0, sample_size / float(est))
     cs = (
         child.filter(c.isNotNull())

@@ -79,8 +79,6 @@ def publish(df: DataFrame, table_path: str, rows: int | None = None, version: st
     version = version or new_version()
     snap = f"{table_path}/snapshots/v={version}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(snap)
-    if rows is None:
-        rows = spark.read.parquet(snap).count()
     commit = spark.createDataFrame([(version, snap, _now(), rows)], COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").parquet(table_path + "/_commits")
     return snap
