@@ -28,9 +28,17 @@ from keyscope.schemas import K4, PROFILE_COLUMNS, PROFILE_SCHEMA, T3, TRACKED_CO
 from keyscope.sinks.tables import committed_versions, publish, read_current
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Files named ``name.parquet*`` arriving in ``folder``, read as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet*")
+def read_stream(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    schema: T.StructType,
+    files_per_batch: int | None = None,
+    pattern: str | None = None,
+) -> DataFrame:
+    """Files named ``name.parquet*`` (or matching ``pattern``) arriving in
+    ``folder``, read as a stream."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern or f"{name}.parquet*")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -91,6 +99,8 @@ def start_key_profile(stream: DataFrame, table_name: str, out_dir: str, checkpoi
 def key_profile_result(spark: SparkSession, table_name: str, out_dir: str) -> DataFrame:
     """The profile so far: total, NULL and distinct counts per key column."""
     counts = read_current(spark, out_dir + "/counts")
+    if counts is None:
+        counts = spark.createDataFrame([], "column_name string, total_rows bigint, null_rows bigint")
     try:
         distinct = spark.read.parquet(out_dir + "/distinct").groupBy("column_name").agg(
             F.count(F.lit(1)).alias("distinct_values")
@@ -127,7 +137,10 @@ def start_late_rows(stream: DataFrame, out_dir: str, checkpoint_dir: str, late_a
 
 
 def late_rows_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_current(spark, out_dir + "/per_day").select(
+    per_day = read_current(spark, out_dir + "/per_day")
+    if per_day is None:
+        per_day = spark.createDataFrame([], "day date, rows bigint, late_rows bigint, max_delay_seconds double")
+    return per_day.select(
         "day", F.col("rows").cast("bigint"), F.col("late_rows").cast("bigint"), "max_delay_seconds"
     )
 
