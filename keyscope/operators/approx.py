@@ -4,7 +4,8 @@
   DataSketches, 2^14 buckets, about 0.8% standard error), merged map-side:
   one small binary sketch per column and task crosses the shuffle.
 * Heavy hitters use a Misra-Gries summary of ``counters`` entries per column,
-  built per partition over Arrow batches and merged by summation. Every count
+  built per partition over Arrow batches (``mapInArrow``) and merged by
+  summation. Every count
   is under-estimated by at most N / (counters + 1), so with the default 2,000
   counters a share is known to within 0.0005 and memory per task is bounded.
 * Containment of a child column in a parent column uses coordinated hash
@@ -18,7 +19,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,51 +65,73 @@ def approx_distinct_counts(df: DataFrame, table_name: str, columns: list[str] |
 SUMMARY_SCHEMA = "column_name string, value string, cnt long, is_total boolean"
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summaries over (column_name, value) batches."""
+def _reduce(counts: pd.Series, counters: int) -> pd.Series:
+    """Misra-Gries reduction: subtract the (counters+1)-th largest count."""
+    if len(counts) <= counters:
+        return counts
+    cut = counts.nlargest(counters + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
 
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _misra_gries(columns: list[str], counters: int):
+    """Per-partition summaries of each column, over typed Arrow batches."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: dict[str, pd.Series] = {}
-        seen: dict[str, int] = {}
+        seen = dict.fromkeys(columns, 0)
         for batch in batches:
-            if batch.empty:
-                continue
-            for column, part in batch.groupby("column_name", sort=False):
-                counts = part["value"].value_counts()
-                seen[column] = seen.get(column, 0) + int(len(part))
-                merged = counts if column not in kept else kept[column].add(counts, fill_value=0)
-                if len(merged) > counters:
-                    cut = merged.nlargest(counters + 1).iloc[-1]
-                    merged = merged - cut
-                    merged = merged[merged > 0]
-                kept[column] = merged
-        frames = []
-        for column, s in kept.items():
-            frames.append(
-                pd.DataFrame(
-                    {"column_name": column, "value": s.index.astype(str), "cnt": s.values.astype("int64"), "is_total": False}
-                )
-            )
-        for column, n in seen.items():
-            frames.append(pd.DataFrame({"column_name": [column], "value": [None], "cnt": [n], "is_total": [True]}))
-        if frames:
-            yield pd.concat(frames, ignore_index=True)
+            for c in columns:
+                values = batch.column(c).drop_null()
+                if len(values) == 0:
+                    continue
+                seen[c] += len(values)
+                vc = pc.value_counts(values)
+                counts = pd.Series(vc.field("counts").to_numpy(), index=vc.field("values").to_pandas())
+                merged = counts if c not in kept else kept[c].add(counts, fill_value=0)
+                kept[c] = _reduce(merged, counters)
+        names, texts, cnts, totals = [], [], [], []
+        for c, s in kept.items():
+            names += [c] * len(s)
+            texts += [_text(v) for v in s.index]
+            cnts += [int(x) for x in s.values]
+            totals += [False] * len(s)
+        for c, n in seen.items():
+            if n:
+                names.append(c)
+                texts.append(None)
+                cnts.append(n)
+                totals.append(True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(names, pa.string()), pa.array(texts, pa.string()), pa.array(cnts, pa.int64()), pa.array(totals, pa.bool_())],
+            names=["column_name", "value", "cnt", "is_total"],
+        )
 
     return summarize
 
 
+def _text(v) -> str:
+    """A value's text as Spark casts it: digits, true/false, strings as is."""
+    if isinstance(v, (bool, np.bool_)):
+        return "true" if v else "false"
+    return str(v)
+
+
 def approx_heavy_hitters(
     df: DataFrame, table_name: str, min_share: float = 0.01, counters: int = 2000, columns: list[str] | None = None
 ) -> DataFrame:
     """Values with at least ``min_share`` of a column's non-NULL rows.
 
     Every such value is reported; nothing below min_share - 1/(counters+1) is.
-    ``share`` is the midpoint of the Misra-Gries bounds.
+    ``share`` is the midpoint of the Misra-Gries bounds. Values reach Python
+    in their own type, column by column, without widening the rows.
     """
     columns = key_columns_of(df) if columns is None else columns
-    slots = F.array(*[F.struct(F.lit(c).alias("column_name"), quoted(c).cast("string").alias("value")) for c in columns])
-    long_form = df.select(F.inline(slots)).filter(F.col("value").isNotNull())
-    summaries = long_form.mapInPandas(_misra_gries(counters), SUMMARY_SCHEMA)
+    typed = df.select(
+        *[quoted(c) if df.schema[c].dataType.typeName() in ("integer", "long", "short", "byte", "string", "boolean")
+          else quoted(c).cast("string").alias(c) for c in columns]
+    )
+    summaries = typed.mapInArrow(_misra_gries(columns, counters), SUMMARY_SCHEMA)
     merged = summaries.groupBy("column_name", "value", "is_total").agg(F.sum("cnt").alias("cnt"))
     totals = merged.filter("is_total").select("column_name", F.col("cnt").alias("n"))
     items = merged.filter(~F.col("is_total")).select("column_name", "value", "cnt")

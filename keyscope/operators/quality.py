@@ -173,24 +173,39 @@ def orphan_fk_values(pairs: list[tuple[str, str, str, str]], tables: dict[str, D
 # -- dependencies and keys within a table ---------------------------------------
 
 
+def _common_value(df: DataFrame, columns: list[str]):
+    """Values of several columns in one type: bigint when all are integers,
+    otherwise their text."""
+    if all(isinstance(df.schema[c].dataType, INTEGRAL) for c in columns):
+        return lambda c: quoted(c).cast("bigint")
+    return lambda c: quoted(c).cast("string")
+
+
 def key_functional_dependencies(df: DataFrame, columns: list[str]) -> DataFrame:
     """For each ordered pair (A, B): distinct A values and those seen with two
-    or more B values, over rows where both are set. One scan for all pairs."""
-    pairs = [(a, b) for a in columns for b in columns if a != b]
+    or more B values, over rows where both are set.
+
+    One scan: each unordered pair's distinct (a, b) set is built once (combined
+    map-side, so a hot value costs one row per task) and serves both
+    directions.
+    """
+    value = _common_value(df, columns)
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
     slots = F.array(
         *[
-            F.struct(
-                F.lit(a).alias("determinant"),
-                F.lit(b).alias("dependent"),
-                quoted(a).cast("string").alias("a"),
-                quoted(b).cast("string").alias("b"),
-            )
+            F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), value(a).alias("a"), value(b).alias("b"))
             for a, b in pairs
         ]
     )
-    long_form = df.select(F.inline(slots)).filter(F.col("a").isNotNull() & F.col("b").isNotNull())
-    per_a = long_form.distinct().groupBy("determinant", "dependent", "a").agg(F.count(F.lit(1)).alias("nb"))
-    out = per_a.groupBy("determinant", "dependent").agg(
+    distinct_pairs = (
+        df.select(F.inline(slots)).filter(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct()
+    )
+    forward = distinct_pairs.select(F.col("x").alias("determinant"), F.col("y").alias("dependent"), F.col("a").alias("v"))
+    backward = distinct_pairs.select(F.col("y").alias("determinant"), F.col("x").alias("dependent"), F.col("b").alias("v"))
+    per_value = forward.unionByName(backward).groupBy("determinant", "dependent", "v").agg(
+        F.count(F.lit(1)).alias("nb")
+    )
+    out = per_value.groupBy("determinant", "dependent").agg(
         F.count(F.lit(1)).alias("determinant_values"),
         F.count_if(F.col("nb") >= 2).alias("violating_values"),
     )
@@ -225,7 +240,8 @@ def composite_key_check(df: DataFrame, table_name: str, unique_columns: set[str]
             if a in unique_columns or b in unique_columns:
                 aggs.append(F.count_if(both).alias(f"d{i}"))
             else:
-                aggs.append(F.count_distinct(F.when(both, F.struct(quoted(a), quoted(b)))).alias(f"d{i}"))
+                # counts (a, b) tuples with both set, as plain columns
+                aggs.append(F.count_distinct(quoted(a), quoted(b)).alias(f"d{i}"))
         rows = F.array(
             *[
                 F.struct(
