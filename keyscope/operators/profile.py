@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyscope.functions.names import is_key_name, key_name_matches
-from keyscope.schemas import K4, PROFILE_COLUMNS, T3
+from keyscope.schemas import K4, PROFILE_COLUMNS, PROFILE_SCHEMA, T3
 from keyscope.sources.catalog import catalog_columns, pk_members, table_row_counts
 from keyscope.sources.warehouse import Catalog
 
@@ -199,6 +199,45 @@ def profile_keys(
     return assemble_profile(keys, counts, load_ts)
 
 
+def conform_profile(df: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:
+    """Rename source columns to the profile's names and keep them in order.
+
+    Missing profile columns are added as NULLs, so a source that lacks, say,
+    ``load_ts`` still yields the eight-column profile.
+    """
+    renamed = df.withColumnsRenamed(renames or {})
+    have = set(renamed.columns)
+    return renamed.select(
+        *[
+            F.col(f.name).cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in PROFILE_SCHEMA.fields
+        ]
+    )
+
+
+def coerce_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Counts as nullable 64-bit integers; text that is not a whole number
+    becomes NULL (through decimal, so '7.0' gives 7 and '7.5' gives NULL)."""
+    out = {}
+    for c in columns:
+        text = F.trim(F.col(c).cast("string"))
+        dec = text.try_cast("decimal(38,10)")
+        out[c] = F.when(dec == F.floor(dec), dec.try_cast("bigint"))
+    return df.withColumns(out)
+
+
+def union_profiles(parts: list[DataFrame], spark: SparkSession | None = None) -> DataFrame:
+    """Union-all by name of profile batches; no batches gives an empty profile."""
+    if not parts:
+        if spark is None:
+            raise ValueError("an empty union needs a session")
+        return spark.createDataFrame([], PROFILE_SCHEMA)
+    out = parts[0].select(*PROFILE_COLUMNS)
+    for p in parts[1:]:
+        out = out.unionByName(p.select(*PROFILE_COLUMNS))
+    return out
+
+
 def assemble_profile(keys: DataFrame, counts: DataFrame, load_ts) -> DataFrame:
     """Attach distinct counts and the run timestamp to the catalog key rows."""
     return keys.join(counts, K4, "left").select(

@@ -346,12 +346,28 @@ def dedupe_exact(df: DataFrame) -> DataFrame:
     return df.groupBy(*[quoted(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def extra_copies(deduped: DataFrame) -> DataFrame:
-    """The copies beyond the first of every repeated row, one row each."""
+# Copies of one row generated by a single task before the rest move on.
+COPIES_PER_TASK = 100_000
+
+
+def extra_copies(deduped: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
+    """The copies beyond the first of every repeated row, one row each.
+
+    A row repeated millions of times is first split into chunks of
+    ``copies_per_task`` copies, and the chunks are spread over tasks before
+    they are expanded, so no single task writes a hot group alone.
+    """
     cols = [c for c in deduped.columns if c != "copies"]
-    return deduped.filter(F.col("copies") > 1).select(
-        *[quoted(c) for c in cols], F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("copy_number")
-    )
+    step = F.lit(copies_per_task)
+    repeated = deduped.filter(F.col("copies") > 1)
+    chunks = repeated.select(
+        *[quoted(c) for c in cols],
+        "copies",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 2) / step).cast("int"))).alias("chunk"),
+    ).repartition("chunk", *[quoted(c) for c in cols])
+    first = F.col("chunk") * step + 2
+    last = F.least(F.col("copies"), F.col("chunk") * step + step + 1)
+    return chunks.select(*[quoted(c) for c in cols], F.explode(F.sequence(first, last)).alias("copy_number"))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -239,7 +239,9 @@ def discover_lookups(spark: SparkSession, folder: str, cfg: DiscoveryConfig = Di
     The enriched intermediate is written and kept beside the published table.
     """
     run = new_run_dir(spark, "discover_lookups")
-    enriched = write_dataset(link.resolve_references(_latest(spark, folder)), run + "/enriched")
+    # the latest profile feeds several self-joins: compute it once
+    latest = write_dataset(_latest(spark, folder), run + "/latest_profile")
+    enriched = write_dataset(link.resolve_references(latest), run + "/enriched")
     publish(score.score_enriched(enriched, cfg), run + "/lookup_table")
     return read_current(spark, run + "/lookup_table", LOOKUP_SCHEMA)
 

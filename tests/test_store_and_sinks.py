@@ -125,3 +125,30 @@ def test_history_appends_versions_without_rewriting_closed_ones(spark):
     got = sorted((r.distinct_values, r.valid_to, r.is_current) for r in more.collect())
     assert got == [(5, naive(t3), False), (6, naive(t4), False), (7, None, True)]
     assert closed_files <= set(glob.glob(path.replace("file:", "") + "/closed/*.parquet"))
+
+
+def test_hot_copy_groups_are_split_across_tasks(spark):
+    from keyscope.operators.quality import dedupe_exact, extra_copies
+
+    # made-up rows: one row repeated 2,501 times, another twice
+    rows = [(1, "hot")] * 2501 + [(2, "cold")] * 2 + [(3, "single")]
+    dd = dedupe_exact(spark.createDataFrame(rows, "history_id long, code string"))
+    extra = extra_copies(dd, copies_per_task=100)
+    got = sorted((r.history_id, r.copy_number) for r in extra.collect())
+    want = sorted([(1, n) for n in range(2, 2502)] + [(2, 2)])
+    assert got == want
+
+
+def test_conform_and_coerce_profile_columns(spark):
+    from keyscope.operators.profile import coerce_counts, conform_profile, union_profiles
+
+    raw = spark.createDataFrame(
+        [("d", "s", "t", "c", "1", "7.0", "x"), ("d", "s", "t", "e", "0", "7.5", " 12 ")],
+        "database_name string, schema_name string, table_name string, ColumnName string, is_pk string, TotalRows string, distinct_values string",
+    )
+    fixed = coerce_counts(raw, ["is_pk", "TotalRows", "distinct_values"])
+    prof = conform_profile(fixed, {"ColumnName": "column_name", "TotalRows": "total_rows"})
+    got = [tuple(r) for r in prof.orderBy("column_name").collect()]
+    assert got == [("d", "s", "t", "c", 1, 7, None, None), ("d", "s", "t", "e", 0, None, 12, None)]
+    assert union_profiles([prof, prof]).count() == 4
+    assert union_profiles([], spark).columns == prof.columns
