@@ -64,6 +64,28 @@ def profile_versions(rows: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def profile_coverage(key_columns: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per database: catalog key columns, those with a stored profile row
+    (names compared exactly), the covered share, and the oldest and newest
+    load_ts among them. Databases known only to the profile are left out."""
+    stored = latest.select(*K4, "load_ts", F.lit(True).alias("profiled"))
+    joined = key_columns.select(*K4).distinct().join(stored, K4, "left")
+    per_db = joined.groupBy("database_name").agg(
+        F.count(F.lit(1)).alias("key_columns"),
+        F.count_if(F.col("profiled").isNotNull()).alias("profiled_columns"),
+        F.min("load_ts").alias("oldest_load_ts"),
+        F.max("load_ts").alias("newest_load_ts"),
+    )
+    return per_db.select(
+        "database_name",
+        F.col("key_columns").cast("bigint"),
+        F.col("profiled_columns").cast("bigint"),
+        (F.col("profiled_columns").cast("double") / F.col("key_columns").cast("double")).alias("coverage"),
+        "oldest_load_ts",
+        "newest_load_ts",
+    )
+
+
 def stale_profile_rows(profile: DataFrame, columns: DataFrame) -> DataFrame:
     """Stored profile rows whose column the catalog no longer has (exact names)."""
     names = columns.select(*K4).distinct()

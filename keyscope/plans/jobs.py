@@ -165,7 +165,9 @@ def store_profile(spark: SparkSession, folder: str, load_ts=EXPORT_AS_OF) -> Dat
     state = new_run_dir(spark, "store_profile")
     run = ProfileRun(spark, run_folder(state, load_ts), load_ts)
     batch = run.run(_worklist(spark, folder), read_catalog(spark, folder), read_exports(spark, folder))
-    return merge_profile(spark, state + "/key_profile", batch, seed=_profile(spark, folder))
+    stored = merge_profile(spark, state + "/key_profile", batch, seed=_profile(spark, folder))
+    run.drop_staged()
+    return stored
 
 
 def full_lookup_refresh(spark: SparkSession, folder: str, load_ts=EXPORT_AS_OF) -> DataFrame:
@@ -200,6 +202,14 @@ def stale_profile_rows(spark: SparkSession, folder: str) -> DataFrame:
     return history.stale_profile_rows(_profile(spark, folder), cols)
 
 
+def profile_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per database: how many catalog key columns the stored profile covers,
+    and the oldest and newest load of the covered ones."""
+    cat = read_catalog(spark, folder)
+    keys = catalog_views.catalog_columns(cat).filter(is_key_name("column_name"))
+    return history.profile_coverage(keys, _latest(spark, folder))
+
+
 def sort_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The stored profile ordered by its key (code-point order)."""
     return _profile(spark, folder).select(*PROFILE_COLUMNS).orderBy(*K4)

@@ -103,6 +103,19 @@ def ensure_table(spark: SparkSession, table_path: str, schema: T.StructType, see
     return read_current(spark, table_path, schema)
 
 
+def drop_own_folder(spark: SparkSession, path: str) -> bool:
+    """Delete a folder this process wrote in the current run, through the
+    Hadoop file system that Spark writes with. Callers pass only folders they
+    created themselves; returns False when the file system is out of reach."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.delete(hpath, True))
+    except Exception:
+        return False
+
+
 def write_dataset(df: DataFrame, path: str) -> DataFrame:
     """Write a new dataset once and read it back (cuts the lineage)."""
     df.write.mode("errorifexists").parquet(path)

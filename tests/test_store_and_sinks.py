@@ -152,3 +152,20 @@ def test_conform_and_coerce_profile_columns(spark):
     assert got == [("d", "s", "t", "c", 1, 7, None, None), ("d", "s", "t", "e", 0, None, 12, None)]
     assert union_profiles([prof, prof]).count() == 4
     assert union_profiles([], spark).columns == prof.columns
+
+
+def test_staging_written_by_a_run_is_dropped_after_the_merge(spark, sf001):
+    from keyscope.plans.refresh import ProfileRun, run_folder
+    from keyscope.sources.warehouse import read_catalog, read_exports, read_registry, read_table
+    from keyscope.operators.registry import build_worklist
+
+    state = new_run_dir(spark, "test-drop-staging")
+    run = ProfileRun(spark, run_folder(state, NEW), NEW)
+    batch = run.run(build_worklist(read_registry(spark, sf001)), read_catalog(spark, sf001), read_exports(spark, sf001))
+    staged = list(run.staged().values())
+    assert staged and all(os.path.isdir(p.replace("file:", "")) for p in staged)
+    stored = store_profile(spark, state + "/key_profile", batch, seed=read_table(spark, sf001, "key_profile"))
+    n = stored.count()
+    run.drop_staged()
+    assert not any(os.path.isdir(p.replace("file:", "")) for p in staged)
+    assert read_current(spark, state + "/key_profile").count() == n
