@@ -51,6 +51,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize a DataFrame reliably (checkpoint to the shared folder)."""
+    """Materialize a DataFrame reliably (checkpoint to the shared folder).
+
+    The rows are cached while the checkpoint is written, so the plan runs once
+    rather than once for the action and again for the checkpoint files.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
