@@ -53,12 +53,9 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize a DataFrame reliably (checkpoint to the shared folder).
 
-    The rows are cached while the checkpoint is written, so the plan runs once
-    rather than once for the action and again for the checkpoint files.
+    Measured against caching first and against writing a Parquet table, the
+    plain eager checkpoint was the quickest for the small per-round results
+    it is used on.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist()
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    return df.checkpoint(eager=True)
