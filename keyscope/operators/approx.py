@@ -127,14 +127,7 @@ def approx_heavy_hitters(
     in their own type, column by column, without widening the rows.
     """
     columns = key_columns_of(df) if columns is None else columns
-    typed = df.select(
-        *[quoted(c) if df.schema[c].dataType.typeName() in ("integer", "long", "short", "byte", "string", "boolean")
-          else quoted(c).cast("string").alias(c) for c in columns]
-    )
-    summaries = typed.mapInArrow(_misra_gries(columns, counters), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("column_name", "value", "is_total").agg(F.sum("cnt").alias("cnt"))
-    totals = merged.filter("is_total").select("column_name", F.col("cnt").alias("n"))
-    items = merged.filter(~F.col("is_total")).select("column_name", "value", "cnt")
+    items, totals = heavy_candidates(df, columns, counters)
     slack = 1.0 / (counters + 1)
     low = F.col("cnt").cast("double") / F.col("n").cast("double")
     return (
@@ -149,6 +142,24 @@ def approx_heavy_hitters(
     )
 
 
+def heavy_candidates(df: DataFrame, columns: list[str], counters: int) -> tuple[DataFrame, DataFrame]:
+    """Misra-Gries candidates and exact non-NULL row totals per column.
+
+    Every value holding more than 1/(counters+1) of its column's non-NULL
+    rows is among the candidates, and there are at most ``counters`` per
+    column, so the candidate table has a known size bound.
+    """
+    typed = df.select(
+        *[quoted(c) if df.schema[c].dataType.typeName() in ("integer", "long", "short", "byte", "string", "boolean")
+          else quoted(c).cast("string").alias(c) for c in columns]
+    )
+    summaries = typed.mapInArrow(_misra_gries(columns, counters), SUMMARY_SCHEMA)
+    merged = summaries.groupBy("column_name", "value", "is_total").agg(F.sum("cnt").alias("cnt"))
+    totals = merged.filter("is_total").select("column_name", F.col("cnt").alias("n"))
+    items = merged.filter(~F.col("is_total")).select("column_name", "value", "cnt")
+    return items, totals
+
+
 def _unit_hash(col) -> F.Column:
     """A uniform number in [0, 1) from the value's text, equal for equal text."""
     return F.shiftrightunsigned(F.xxhash64(col.cast("string")), 11).cast("double") / F.lit(float(2**53))

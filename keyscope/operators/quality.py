@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyscope.operators.approx import heavy_candidates
 from keyscope.operators.profile import MAX_COLUMNS_PER_SCAN, key_column_stats, key_columns_of, quoted
 
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -98,10 +99,8 @@ def non_null_rows(df: DataFrame, table_name: str, columns: list[str] | None = No
 
 
 def key_skew_report(counts: DataFrame, totals: DataFrame, threshold: float = 0.01) -> DataFrame:
-    """Values holding at least ``threshold`` of their column's non-NULL rows.
-
-    ``totals`` has one row per column, so broadcasting it is bounded.
-    """
+    """Values holding at least ``threshold`` of their column's non-NULL rows,
+    from full value counts. ``totals`` has one row per column (bounded)."""
     j = counts.join(F.broadcast(totals), ["table_name", "column_name"])
     share = F.col("rows").cast("double") / F.col("non_null_rows").cast("double")
     return j.filter(F.col("rows") >= F.lit(threshold) * F.col("non_null_rows")).select(
@@ -109,6 +108,39 @@ def key_skew_report(counts: DataFrame, totals: DataFrame, threshold: float = 0.0
     )
 
 
+def skewed_values(df: DataFrame, table_name: str, threshold: float = 0.01, columns: list[str] | None = None) -> DataFrame:
+    """Exactly the values holding at least ``threshold`` of their column's
+    non-NULL rows, without counting every distinct value.
+
+    A Misra-Gries pass with more than 1/threshold counters keeps every such
+    value as a candidate (at most that many per column, so the candidate set
+    has a fixed bound and is broadcast); a second scan counts only the rows
+    that carry a candidate. Both shuffles are bounded by the number of
+    candidates, not by the number of distinct values.
+    """
+    columns = key_columns_of(df) if columns is None else columns
+    counters = max(100, int(2.0 / threshold) + 1)
+    items, totals = heavy_candidates(df, columns, counters)
+    bound = F.col("cnt") + F.col("n") / F.lit(counters + 1)
+    # drop candidates whose upper bound already misses the threshold
+    cands = items.join(F.broadcast(totals), "column_name").filter(bound >= F.lit(threshold) * F.col("n")).select(
+        "column_name", "value"
+    )
+    slots = F.array(*[F.struct(F.lit(c).alias("column_name"), quoted(c).cast("string").alias("value")) for c in columns])
+    long_form = df.select(F.inline(slots)).filter(F.col("value").isNotNull())
+    exact = long_form.join(F.broadcast(cands), ["column_name", "value"], "left_semi").groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    j = exact.join(F.broadcast(totals), "column_name")
+    return j.filter(F.col("rows") >= F.lit(threshold) * F.col("n")).select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        "value",
+        F.col("rows").cast("bigint"),
+        (F.col("rows").cast("double") / F.col("n").cast("double")).alias("share"),
+    )
+
+
 # -- references between columns -------------------------------------------------
 
 

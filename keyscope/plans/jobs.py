@@ -398,9 +398,7 @@ def key_value_top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 def key_skew_report(spark: SparkSession, folder: str, threshold: float = 0.01) -> DataFrame:
     """Key values holding at least ``threshold`` of their column's rows."""
-    src = _sources(spark, folder)
-    totals = _union([quality.non_null_rows(df, name) for name, df in src.items()])
-    return quality.key_skew_report(_value_counts(spark, folder), totals, threshold)
+    return _union([quality.skewed_values(df, name, threshold) for name, df in _sources(spark, folder).items()])
 
 
 def key_functional_dependencies(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,3 +85,29 @@ def test_dedupe_keeps_one_row_per_copy_group_and_quarantines_the_rest(spark):
     dd = quality.dedupe_exact(df)
     assert dd.agg(F.sum("copies")).first()[0] == len(rows)
     assert quality.extra_copies(dd).count() == 2
+
+
+def test_skewed_values_equal_the_full_count(spark, tables):
+    for name, df in tables.items():
+        counts = quality.key_value_counts(df, name)
+        totals = quality.non_null_rows(df, name)
+        full = sorted(tuple(r) for r in quality.key_skew_report(counts, totals, 0.01).collect())
+        fast = sorted(tuple(r) for r in quality.skewed_values(df, name, 0.01).collect())
+        assert fast == full
+
+
+def test_skewed_values_on_made_up_hot_key(spark):
+    rnd = random.Random(9)
+    # made-up column: value 7 holds a third of the rows, the rest are spread thin
+    rows = [(7 if rnd.random() < 1 / 3 else rnd.randint(100, 100000), rnd.choice([None, "a", "b"])) for _ in range(30000)]
+    df = spark.createDataFrame(rows, "k_id long, s_id string").repartition(6)
+    got = {(r.column_name, r.value): r.rows for r in quality.skewed_values(df, "t", 0.01).collect()}
+    from collections import Counter
+
+    want = {}
+    for i, col in enumerate(["k_id", "s_id"]):
+        vals = [r[i] for r in rows if r[i] is not None]
+        for v, n in Counter(vals).items():
+            if n >= 0.01 * len(vals):
+                want[(col, str(v))] = n
+    assert got == want
