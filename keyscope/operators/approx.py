@@ -17,8 +17,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -65,20 +63,29 @@ def approx_distinct_counts(df: DataFrame, table_name: str, columns: list[str] |
 SUMMARY_SCHEMA = "column_name string, value string, cnt long, is_total boolean"
 
 
-def _reduce(counts: pd.Series, counters: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (counters+1)-th largest count."""
-    if len(counts) <= counters:
-        return counts
-    cut = counts.nlargest(counters + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
 def _misra_gries(columns: list[str], counters: int):
-    """Per-partition summaries of each column, over typed Arrow batches."""
+    """Per-partition summaries of each column, over typed Arrow batches.
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: dict[str, pd.Series] = {}
+    The returned function and its helpers are self-contained: tasks run it
+    without importing this package.
+    """
+
+    def reduce(counts, limit):
+        # Misra-Gries reduction: subtract the (limit+1)-th largest count
+        if len(counts) <= limit:
+            return counts
+        cut = counts.nlargest(limit + 1).iloc[-1]
+        counts = counts - cut
+        return counts[counts > 0]
+
+    def text(v):
+        # a value's text as Spark casts it: digits, true/false, strings as is
+        if isinstance(v, (bool, np.bool_)):
+            return "true" if v else "false"
+        return str(v)
+
+    def summarize(batches):
+        kept = {}
         seen = dict.fromkeys(columns, 0)
         for batch in batches:
             for c in columns:
@@ -89,11 +96,11 @@ def _misra_gries(columns: list[str], counters: int):
                 vc = pc.value_counts(values)
                 counts = pd.Series(vc.field("counts").to_numpy(), index=vc.field("values").to_pandas())
                 merged = counts if c not in kept else kept[c].add(counts, fill_value=0)
-                kept[c] = _reduce(merged, counters)
+                kept[c] = reduce(merged, counters)
         names, texts, cnts, totals = [], [], [], []
         for c, s in kept.items():
             names += [c] * len(s)
-            texts += [_text(v) for v in s.index]
+            texts += [text(v) for v in s.index]
             cnts += [int(x) for x in s.values]
             totals += [False] * len(s)
         for c, n in seen.items():
@@ -110,13 +117,6 @@ def _misra_gries(columns: list[str], counters: int):
     return summarize
 
 
-def _text(v) -> str:
-    """A value's text as Spark casts it: digits, true/false, strings as is."""
-    if isinstance(v, (bool, np.bool_)):
-        return "true" if v else "false"
-    return str(v)
-
-
 def approx_heavy_hitters(
     df: DataFrame, table_name: str, min_share: float = 0.01, counters: int = 2000, columns: list[str] | None = None
 ) -> DataFrame:
