@@ -95,6 +95,20 @@ def build_worklist(spark: SparkSession, folder: str) -> DataFrame:
     return _worklist(spark, folder)
 
 
+def registry_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Every registry job with the three table names read from its JSON
+    configuration and stripped of surrounding white space (NULL when absent
+    or not a scalar), before any job is filtered out."""
+    named = registry.extract_names(read_registry(spark, folder))
+    return named.select("job_id", "source_type", "table_type", "enabled", "database_name", "schema_name", "table_name")
+
+
+def worklist_key_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Key-like catalog columns of the worklist tables with their PK flag and
+    statistics row count: the profile before distinct values are counted."""
+    return profile.worklist_key_columns(_worklist(spark, folder), read_catalog(spark, folder))
+
+
 def registry_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Registry jobs the worklist drops, each with the first rule it fails.
 
@@ -301,6 +315,11 @@ def _audit(spark: SparkSession, folder: str, ignore_case: bool) -> DataFrame:
     return audit.unregistered_lookups(audit.lookup_candidates(_lookup(spark, folder)), regs, ignore_case)
 
 
+def lookup_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys the audit checks: one row per CANDIDATE row linked to a PK."""
+    return audit.lookup_candidates(_lookup(spark, folder))
+
+
 def audit_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """Unregistered or undecided lookup candidates; logs the alert message."""
     found = _audit(spark, folder, ignore_case=True)
