@@ -315,6 +315,13 @@ def _audit(spark: SparkSession, folder: str, ignore_case: bool) -> DataFrame:
     return audit.unregistered_lookups(audit.lookup_candidates(_lookup(spark, folder)), regs, ignore_case)
 
 
+def lookup_registration_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Unprofiled catalog key columns that name a lookup registered as YES."""
+    cat = read_catalog(spark, folder)
+    keys = catalog_views.catalog_columns(cat).filter(is_key_name("column_name"))
+    return audit.registration_backlog(keys, _profile(spark, folder), read_table(spark, folder, "lookup_registrations"))
+
+
 def lookup_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The keys the audit checks: one row per CANDIDATE row linked to a PK."""
     return audit.lookup_candidates(_lookup(spark, folder))

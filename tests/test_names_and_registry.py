@@ -104,3 +104,17 @@ def test_catalog_mismatch_reports_near_spellings(spark):
     cat = spark.createDataFrame([("db", "geo", "sites "), ("db", "geo", "ok")], "database_name string, schema_name string, table_name string")
     got = sorted(tuple(r) for r in registry_catalog_mismatch(work, cat).collect())
     assert got == [("db", "geo", "Sites", True), ("db", "geo", "gone", False)]
+
+
+def test_jdbc_reader_validates_its_arguments(spark):
+    import pytest
+
+    from keyscope.sources.jdbc import quote_identifier, scan_jdbc
+
+    with pytest.raises(ValueError):
+        scan_jdbc(spark, "jdbc:none", table="t", query="select 1")
+    with pytest.raises(ValueError):
+        scan_jdbc(spark, "jdbc:none")
+    with pytest.raises(ValueError):
+        scan_jdbc(spark, "jdbc:none", table="t", partition_column="id")
+    assert quote_identifier("odd]name") == "[odd]]name]"
