@@ -22,7 +22,7 @@ from keyscope.config import DiscoveryConfig, RegistryConfig
 from keyscope.functions.names import dotted, is_key_name
 from keyscope.operators import approx, audit, fill, graph, history, learn, link, profile, quality, registry, score
 from keyscope.plans import checks as row_checks
-from keyscope.plans.refresh import ProfileRun, full_lookup_refresh as refresh_run, run_folder, store_profile as merge_profile
+from keyscope.plans.refresh import ProfileRun, full_lookup_refresh as refresh_run, run_folder
 from keyscope.schemas import K4, LOOKUP_SCHEMA, PROFILE_COLUMNS, PROFILE_SCHEMA, REGISTRY_SCHEMA, T3
 from keyscope.session import new_run_dir
 from keyscope.sinks.files import write_text_lines as write_lines
@@ -178,10 +178,13 @@ def store_profile(spark: SparkSession, folder: str, load_ts=EXPORT_AS_OF) -> Dat
     """Profile the worklist and merge the batch into the stored profile."""
     state = new_run_dir(spark, "store_profile")
     run = ProfileRun(spark, run_folder(state, load_ts), load_ts)
-    batch = run.run(_worklist(spark, folder), read_catalog(spark, folder), read_exports(spark, folder))
-    stored = merge_profile(spark, state + "/key_profile", batch, seed=_profile(spark, folder))
-    run.drop_staged()
-    return stored
+    return run.profile_and_merge(
+        _worklist(spark, folder),
+        read_catalog(spark, folder),
+        read_exports(spark, folder),
+        state + "/key_profile",
+        seed=_profile(spark, folder),
+    )
 
 
 def full_lookup_refresh(spark: SparkSession, folder: str, load_ts=EXPORT_AS_OF) -> DataFrame:

@@ -115,3 +115,26 @@ def test_graph_jobs_against_brute_force(spark):
     edges = {(r.src, r.dst) for r in graph.table_edges(lk).collect()}
     closure = {(r.from_table, r.to_table): r.hops for r in graph.transitive_reference_closure(lk).collect()}
     assert closure == {k: v for k, v in _brute_closure(edges).items() if k[0] != k[1]}
+
+
+def test_seed_leaves_partly_filled_pk_pointers_and_propagate_copies_nulls(spark):
+    lk = lookup_of(spark, [("d", "s", "Status", "StatusId", 1, 5, 5), ("d", "s", "Order", "StatusId", 0, 50, 5)])
+    partly = lk.withColumn(
+        "database_name_pk", F.when(F.col("is_pk") == 1, F.lit(None)).otherwise(F.col("database_name_pk"))
+    ).withColumn(
+        "schema_name_pk", F.when(F.col("is_pk") == 1, F.lit(None)).otherwise(F.col("schema_name_pk"))
+    ).select(*LOOKUP_COLUMNS)
+    seeded = {r.table_name: r for r in fill.seed_pk_pointers(partly).collect()}
+    assert seeded["Status"].database_name_pk is None and seeded["Status"].table_name_pk == "Status"
+    # a NULL score on the PK row is copied to the rows that point at it
+    nulled = lk.withColumn(
+        "pk_lookup_score", F.when(F.col("is_pk") == 1, F.lit(None).cast("double")).otherwise(F.col("pk_lookup_score"))
+    ).select(*LOOKUP_COLUMNS)
+    got = {r.table_name: r for r in fill.propagate_pk_metrics(nulled).collect()}
+    assert got["Order"].pk_lookup_score is None
+    # a pointer spelled in another case matches no PK row and is left alone
+    other_case = lk.withColumn(
+        "table_name_pk", F.when(F.col("is_pk") == 0, F.lit("STATUS")).otherwise(F.col("table_name_pk"))
+    ).select(*LOOKUP_COLUMNS)
+    kept = {r.table_name: r for r in fill.propagate_pk_metrics(other_case).collect()}
+    assert kept["Order"].table_name_pk == "STATUS" and kept["Order"].pk_num_fk_columns == 2

@@ -169,3 +169,45 @@ def test_staging_written_by_a_run_is_dropped_after_the_merge(spark, sf001):
     run.drop_staged()
     assert not any(os.path.isdir(p.replace("file:", "")) for p in staged)
     assert read_current(spark, state + "/key_profile").count() == n
+
+
+def test_a_failing_column_count_gives_null_and_the_rest_go_on(spark):
+    from keyscope.operators.profile import count_distincts_isolated
+
+    # b_id divides by zero for every row, so counting it fails at run time
+    df = spark.range(10).select(
+        F.col("id").alias("a_id"), (F.lit(1) / (F.col("id") - F.col("id"))).alias("b_id"), F.lit(None).cast("int").alias("c_id")
+    )
+    assert count_distincts_isolated(df, ["a_id", "b_id", "c_id"]) == {"a_id": 10, "b_id": None, "c_id": 0}
+
+
+def test_refresh_with_an_empty_registry_publishes_an_empty_table(spark, sf001, caplog):
+    from keyscope.plans.refresh import full_lookup_refresh
+    from keyscope.schemas import LOOKUP_COLUMNS, REGISTRY_SCHEMA
+    from keyscope.sources.warehouse import read_catalog, read_exports, read_table
+
+    state = new_run_dir(spark, "test-empty-refresh")
+    with caplog.at_level("ERROR"):
+        out = full_lookup_refresh(
+            spark, state, spark.createDataFrame([], REGISTRY_SCHEMA), read_catalog(spark, sf001),
+            read_exports(spark, sf001), read_table(spark, sf001, "lookup_registrations"), NEW,
+            profile_seed=read_table(spark, sf001, "key_profile"),
+        )
+    assert out.columns == LOOKUP_COLUMNS and out.count() == 0
+    assert not [r for r in caplog.records if "LOOKUP_CANDIDATES_MISSING_DATA" in r.getMessage()]
+
+
+def test_refresh_logs_the_alert_and_keeps_the_previous_table_until_done(spark, sf001, caplog):
+    from keyscope.plans.refresh import full_lookup_refresh
+    from keyscope.sources.warehouse import read_catalog, read_exports, read_registry, read_table
+
+    state = new_run_dir(spark, "test-refresh")
+    args = (read_registry(spark, sf001), read_catalog(spark, sf001), read_exports(spark, sf001),
+            read_table(spark, sf001, "lookup_registrations"), NEW)
+    with caplog.at_level("ERROR"):
+        first = full_lookup_refresh(spark, state, *args, profile_seed=read_table(spark, sf001, "key_profile"))
+    assert [r for r in caplog.records if "LOOKUP_CANDIDATES_MISSING_DATA" in r.getMessage()]
+    rows = sorted(map(tuple, first.collect()))
+    # a rerun with the same run timestamp resumes the finished run: same table
+    again = full_lookup_refresh(spark, state, *args)
+    assert sorted(map(tuple, again.collect())) == rows
