@@ -2,7 +2,10 @@
 
 Text lines go to a folder in exactly the requested number of files: the rows
 are dealt round-robin into that many partitions, which spreads them evenly and
-funnels them through one task only when one file is asked for.
+funnels them through one task only when one file is asked for. Writing again
+to the same folder name replaces its lines: every write lands in a fresh
+version folder and is then committed, and readers take the newest committed
+version, so nothing is deleted and a failed write leaves the old lines.
 """
 
 from __future__ import annotations
@@ -10,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyscope.sinks.tables import commit_version, current_snapshot, new_version
+
 
 def write_text_lines(lines: DataFrame, path: str, shards: int = 1) -> DataFrame:
-    """Write one line per row of the single string column into ``shards`` files.
+    """Write one line per row of the single string column into ``shards`` files
+    under the folder name ``path``, replacing earlier lines written there.
 
-    ``path`` must be a new folder. Returns the lines read back.
+    Returns the lines read back.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
@@ -26,8 +32,23 @@ def write_text_lines(lines: DataFrame, path: str, shards: int = 1) -> DataFrame:
         # round-robin gives ``shards`` non-empty partitions when there are at
         # least that many rows, whatever the lines hold
         data = data.repartition(shards)
-    data.write.mode("errorifexists").text(path)
-    return lines.sparkSession.read.text(path).withColumnRenamed("value", "line")
+    folder = f"{path}/v={new_version()}"
+    data.write.mode("errorifexists").text(folder)
+    commit_version(lines.sparkSession, path, folder)
+    return read_text_lines(lines.sparkSession, path)
+
+
+def text_folder(spark, path: str) -> str | None:
+    """The folder holding the newest committed lines written under ``path``."""
+    return current_snapshot(spark, path)
+
+
+def read_text_lines(spark, path: str) -> DataFrame:
+    """The newest committed lines written under ``path``."""
+    folder = text_folder(spark, path)
+    if folder is None:
+        return spark.createDataFrame([], "line string")
+    return spark.read.text(folder).withColumnRenamed("value", "line")
 
 
 def write_json_lines(df: DataFrame, path: str) -> DataFrame:

@@ -79,11 +79,16 @@ def publish(df: DataFrame, table_path: str, rows: int | None = None, version: st
     version = version or new_version()
     snap = f"{table_path}/snapshots/v={version}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(snap)
-    commit = spark.createDataFrame([(version, snap, _now(), rows)], COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("append").parquet(table_path + "/_commits")
+    commit_version(spark, table_path, snap, version, rows)
     return snap
 
 
+def commit_version(spark: SparkSession, table_path: str, data_path: str, version: str | None = None, rows: int | None = None) -> None:
+    """Append the commit row that makes ``data_path`` the table's current data."""
+    commit = spark.createDataFrame([(version or new_version(), data_path, _now(), rows)], COMMIT_SCHEMA)
+    commit.coalesce(1).write.mode("append").parquet(table_path + "/_commits")
+
+
 def read_current(spark: SparkSession, table_path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The table's newest committed snapshot; None when nothing is committed."""
     snap = current_snapshot(spark, table_path)

@@ -88,13 +88,19 @@ def test_publish_replaces_and_extend_is_idempotent(spark):
     assert sorted(map(tuple, twice.collect())) == [(2, None), (3, None)]
 
 
-def test_text_lines_go_to_exactly_the_requested_files(spark):
+def test_text_lines_go_to_exactly_the_requested_files_and_replace_earlier_ones(spark):
+    from keyscope.sinks.files import read_text_lines, text_folder
+
     lines = spark.createDataFrame([(f"line {i}",) for i in range(50)] + [("line 1",)], "line string")
     folder = new_run_dir(spark, "test-text") + "/out"
     back = write_text_lines(lines, folder, shards=3)
-    files = [f for f in glob.glob(folder.replace("file:", "") + "/part-*")]
+    files = glob.glob(text_folder(spark, folder).replace("file:", "") + "/part-*")
     assert len(files) == 3
     assert sorted(r.line for r in back.collect()) == sorted(r.line for r in lines.collect())
+    newer = spark.createDataFrame([("only",), ("two",)], "line string")
+    write_text_lines(newer, folder, shards=2)
+    assert sorted(r.line for r in read_text_lines(spark, folder).collect()) == ["only", "two"]
+    assert len(glob.glob(text_folder(spark, folder).replace("file:", "") + "/part-*")) == 2
 
 
 def test_row_checks_cap_counts_write_json_and_fail_on_short_tables(spark):
