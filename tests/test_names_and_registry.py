@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from keyscope.config import RegistryConfig
 from keyscope.functions.names import is_key_name, json_scalar, strip_space

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
-import uuid
 
 import pytest
 from pyspark.sql import functions as F

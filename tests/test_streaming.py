@@ -8,7 +8,6 @@ import random
 
 from keyscope.schemas import PROFILE_SCHEMA
 from keyscope.session import new_run_dir
-from keyscope.sinks.tables import read_current
 from keyscope.streaming import jobs as streams
 
 
