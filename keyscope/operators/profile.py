@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from keyscope.functions.names import is_key_name, key_name_matches
 from keyscope.schemas import K4, PROFILE_COLUMNS, PROFILE_SCHEMA, T3
+from keyscope.session import table_concurrency
 from keyscope.sources.catalog import catalog_columns, pk_members, table_row_counts
 from keyscope.sources.warehouse import Catalog
 
@@ -145,7 +146,7 @@ def exported_distinct_counts(
     spark: SparkSession,
     keys: DataFrame,
     exports: dict[tuple[str, str, str], DataFrame],
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """Distinct counts of the key columns of every exported worklist table.
 
@@ -160,7 +161,7 @@ def exported_distinct_counts(
     for r in wanted:
         by_table.setdefault((r[0], r[1], r[2]), []).append(r[3])
     return spark.createDataFrame(
-        count_tables(exports, by_table, parallelism), DISTINCT_SCHEMA
+        count_tables(exports, by_table, table_concurrency(spark, parallelism)), DISTINCT_SCHEMA
     )
 
 
@@ -191,7 +192,7 @@ def profile_keys(
     cat: Catalog,
     exports: dict[tuple[str, str, str], DataFrame],
     load_ts,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """The profile batch: one row per key column of the worklist tables."""
     keys = worklist_key_columns(worklist, cat)

@@ -44,6 +44,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_root(spark) + "/rdd-checkpoints")
 
 
+def table_concurrency(spark: SparkSession, wanted: int | None = None) -> int:
+    """How many per-table Spark jobs to run at once.
+
+    Each job spreads over the whole cluster, so a few suffice for large
+    tables; many small tables need more to keep the cluster busy. Without an
+    explicit value: one job per 16 cores of default parallelism, from 4 to 32.
+    """
+    if wanted:
+        return max(1, int(wanted))
+    cores = spark.sparkContext.defaultParallelism
+    return max(4, min(32, cores // 16))
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, unique across runs and nodes."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
