@@ -269,8 +269,7 @@ def discover_lookups(spark: SparkSession, folder: str, cfg: DiscoveryConfig = Di
     # the latest profile feeds several self-joins: compute it once
     latest = write_dataset(_latest(spark, folder), run + "/latest_profile")
     enriched = write_dataset(link.resolve_references(latest), run + "/enriched")
-    publish(score.score_enriched(enriched, cfg), run + "/lookup_table")
-    return read_current(spark, run + "/lookup_table", LOOKUP_SCHEMA)
+    return spark.read.schema(LOOKUP_SCHEMA).parquet(publish(score.score_enriched(enriched, cfg), run + "/lookup_table"))
 
 
 def resolve_references(spark: SparkSession, folder: str) -> DataFrame:
