@@ -202,6 +202,60 @@ def orphan_fk_values(pairs: list[tuple[str, str, str, str]], tables: dict[str, D
     return _union(parts)
 
 
+def shared_key_names(tables: dict[str, DataFrame]) -> list[tuple[str, str, str, str]]:
+    """Pairs of (table, column) in different tables whose key column names are
+    equal once lower-cased, tables ordered by name (schema metadata only)."""
+    pairs = []
+    names = sorted(tables)
+    for i, a in enumerate(names):
+        for b in names[i + 1 :]:
+            for ca in key_columns_of(tables[a]):
+                for cb in key_columns_of(tables[b]):
+                    if ca.lower() == cb.lower():
+                        pairs.append((a, ca, b, cb))
+    return pairs
+
+
+def key_value_overlap(tables: dict[str, DataFrame], pairs: list[tuple[str, str, str, str]] | None = None) -> DataFrame:
+    """Value overlap of same-named key columns of different tables.
+
+    Per pair: distinct non-NULL values on each side, values in common, the
+    share of each side found in the other, and the Jaccard index. Each side is
+    reduced to its distinct values (combined map-side) before the full outer
+    join, so a hot value meets one row on each side.
+    """
+    pairs = shared_key_names(tables) if pairs is None else pairs
+    if not pairs:
+        schema = ("table_a string, column_a string, table_b string, column_b string, distinct_a bigint, "
+                  "distinct_b bigint, common bigint, a_in_b double, b_in_a double, jaccard double")
+        return next(iter(tables.values())).sparkSession.createDataFrame([], schema)
+    parts = []
+    for ta, ca, tb, cb in pairs:
+        a = tables[ta].filter(quoted(ca).isNotNull()).select(quoted(ca).cast("string").alias("v")).distinct().withColumn("in_a", F.lit(True))
+        b = tables[tb].filter(quoted(cb).isNotNull()).select(quoted(cb).cast("string").alias("v")).distinct().withColumn("in_b", F.lit(True))
+        j = a.join(b, "v", "full_outer").agg(
+            F.count_if(F.col("in_a").isNotNull()).alias("distinct_a"),
+            F.count_if(F.col("in_b").isNotNull()).alias("distinct_b"),
+            F.count_if(F.col("in_a").isNotNull() & F.col("in_b").isNotNull()).alias("common"),
+            F.count(F.lit(1)).alias("union_size"),
+        )
+        parts.append(
+            j.select(
+                F.lit(ta).alias("table_a"),
+                F.lit(ca).alias("column_a"),
+                F.lit(tb).alias("table_b"),
+                F.lit(cb).alias("column_b"),
+                F.col("distinct_a").cast("bigint"),
+                F.col("distinct_b").cast("bigint"),
+                F.col("common").cast("bigint"),
+                F.try_divide(F.col("common").cast("double"), F.col("distinct_a").cast("double")).alias("a_in_b"),
+                F.try_divide(F.col("common").cast("double"), F.col("distinct_b").cast("double")).alias("b_in_a"),
+                F.try_divide(F.col("common").cast("double"), F.col("union_size").cast("double")).alias("jaccard"),
+            )
+        )
+    return _union(parts)
+
+
 # -- dependencies and keys within a table ---------------------------------------
 
 

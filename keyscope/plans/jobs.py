@@ -487,6 +487,11 @@ def fk_containment(spark: SparkSession, folder: str) -> DataFrame:
     return quality.fk_containment(DEFAULT_REFERENCES, _sources(spark, folder))
 
 
+def key_value_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Value overlap of same-named key columns across the exported tables."""
+    return quality.key_value_overlap(_sources(spark, folder))
+
+
 def orphan_fk_values(spark: SparkSession, folder: str) -> DataFrame:
     """Referring values the referenced column lacks, with their row counts."""
     return quality.orphan_fk_values(DEFAULT_REFERENCES, _sources(spark, folder))

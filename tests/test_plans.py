@@ -16,7 +16,7 @@ LAZY = [
     "column_distinct_counts", "key_value_top_k", "key_skew_report", "key_functional_dependencies",
     "declared_pk_uniqueness", "fk_containment", "orphan_fk_values", "bill_uuid_collisions",
     "monthly_key_activity", "approx_distinct_counts", "approx_heavy_hitters", "stale_row_stats",
-    "profile_coverage", "lookup_registration_backlog", "worklist_key_columns", "lookup_candidates",
+    "profile_coverage", "lookup_registration_backlog", "key_value_overlap", "worklist_key_columns", "lookup_candidates",
 ]
 
 
