@@ -58,3 +58,32 @@ def test_key_profile_stream_resumes_without_counting_twice(spark):
         streams.run_available(q)
     got = {r.column_name: (r.total_rows, r.null_rows, r.distinct_values) for r in streams.key_profile_result(spark, "t", run + "/out").collect()}
     assert got == {"history_id": (4, 0, 3), "trip_id": (4, 1, 1)}
+
+
+def test_streaming_upsert_job_matches_replay_of_the_stored_profile(spark, sf001):
+    from collections import Counter
+
+    from keyscope.plans import jobs
+    from keyscope.sources.warehouse import read_table
+
+    rows = [tuple(r) for r in read_table(spark, sf001, "key_profile").collect()]
+    ties = Counter((r[:4], r[7]) for r in rows)
+    open_keys = {k for (k, ts), n in ties.items() if n > 1 and len({r[4:7] for r in rows if r[:4] == k and r[7] == ts}) > 1}
+    got = {tuple(r)[:4]: tuple(r) for r in jobs.streaming_profile_upsert(spark, sf001).collect()}
+    want = replay(rows)
+    assert set(got) == set(want)
+    for key, r in want.items():
+        if key not in open_keys:
+            assert got[key] == r
+
+
+def test_preview_rows_are_input_rows(spark, sf001):
+    from collections import Counter
+
+    from keyscope.plans import jobs
+    from keyscope.sources.warehouse import read_table
+
+    source = Counter(tuple(r) for r in read_table(spark, sf001, "key_profile").collect())
+    shown = Counter(tuple(r) for r in jobs.preview_rows(spark, sf001, n=7).collect())
+    assert sum(shown.values()) == min(7, sum(source.values()))
+    assert all(source[row] >= n for row, n in shown.items())
