@@ -22,7 +22,7 @@ from keyscope.functions.scores import (
     size_class,
 )
 from keyscope.operators.link import latest_profile, resolve_references
-from keyscope.schemas import ENRICHED_SCHEMA, K4, LOOKUP_COLUMNS, PK_POINTER
+from keyscope.schemas import K4, LOOKUP_COLUMNS, PK_POINTER
 
 
 def pk_fan_in_and_ratio(enriched: DataFrame) -> DataFrame:
@@ -89,7 +89,3 @@ def score_primary_keys(lookup: DataFrame) -> DataFrame:
         "pk_lookup_score",
         "lookup_class",
     )
-
-
-def empty_enriched(spark) -> DataFrame:
-    return spark.createDataFrame([], ENRICHED_SCHEMA)

@@ -36,15 +36,6 @@ def new_version() -> str:
     return _now().strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when Spark can list a dataset at ``path``."""
-    try:
-        spark.read.format("binaryFile").load(path).limit(1).select("path").collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def _commits(spark: SparkSession, table_path: str) -> DataFrame | None:
     try:
         return spark.read.schema(COMMIT_SCHEMA).parquet(table_path + "/_commits")

@@ -78,9 +78,3 @@ def read_exports(
     """Exported source tables keyed by the catalog table they hold."""
     manifest = DEFAULT_EXPORTS if manifest is None else manifest
     return {t3: read_table(spark, folder, name) for t3, name in manifest.items()}
-
-
-def export_names(manifest: dict[tuple[str, str, str], str] | None = None) -> dict[str, tuple[str, str, str]]:
-    """Exported dataset name -> catalog table."""
-    manifest = DEFAULT_EXPORTS if manifest is None else manifest
-    return {name: t3 for t3, name in manifest.items()}
