@@ -436,10 +436,13 @@ def key_functional_dependencies(spark: SparkSession, folder: str) -> DataFrame:
 
 def composite_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of key columns of each export tested as a two-column key."""
+    src = _sources(spark, folder)
+    # one job gathers which columns are already unique (one row per column)
+    stats = _union([profile.key_column_stats(df, name) for name, df in src.items()]).collect()
     parts = []
-    for name, df in _sources(spark, folder).items():
-        stats = profile.key_column_stats(df, name).collect()
-        parts.append(quality.composite_key_check(df, name, quality.unique_key_columns(stats)))
+    for name, df in src.items():
+        mine = [r for r in stats if r["table_name"] == name]
+        parts.append(quality.composite_key_check(df, name, quality.unique_key_columns(mine)))
     return _union(parts)
 
 
