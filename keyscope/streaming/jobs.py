@@ -6,7 +6,7 @@ exactly-once sinks (the file sink, or ``foreachBatch`` publishing a snapshot
 tagged with the batch id, which a replayed batch skips). Restarting a job with
 the same checkpoint resumes after the last committed batch, so no row is
 counted twice. ``run_available`` processes whatever has arrived and stops,
-which suits scheduled runs; ``trigger`` can be changed for a running service.
+which suits scheduled runs; pass another ``trigger`` to keep a job running.
 
 Nothing is dropped for lateness: the per-day and per-column state is bounded
 by the number of days and columns, and distinct values are kept in the state
@@ -27,6 +27,10 @@ from keyscope.operators.registry import worklist_rows
 from keyscope.schemas import K4, PROFILE_COLUMNS, PROFILE_SCHEMA, T3, TRACKED_COUNTS, WORKLIST_SCHEMA
 from keyscope.sinks.tables import committed_versions, publish, read_current
 
+# Process what has arrived, then stop; pass e.g. {"processingTime": "1 minute"}
+# to keep a job running as a service.
+AVAILABLE_NOW = {"availableNow": True}
+
 
 def read_stream(
     spark: SparkSession,
@@ -65,7 +69,9 @@ def _publish_once(table_path: str):
 # -- exact key profile of a stream ------------------------------------------------
 
 
-def start_key_profile(stream: DataFrame, table_name: str, out_dir: str, checkpoint_dir: str) -> list[StreamingQuery]:
+def start_key_profile(
+    stream: DataFrame, table_name: str, out_dir: str, checkpoint_dir: str, trigger: dict | None = None
+) -> list[StreamingQuery]:
     """Start the two queries of the streaming key profile.
 
     Row and NULL counts per column are a small complete-mode aggregate; the
@@ -81,7 +87,7 @@ def start_key_profile(stream: DataFrame, table_name: str, out_dir: str, checkpoi
         counts.writeStream.outputMode("complete")
         .foreachBatch(_publish_once(out_dir + "/counts"))
         .option("checkpointLocation", checkpoint_dir + "/counts")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     distinct = long_form.filter(F.col("value").isNotNull()).dropDuplicates(["column_name", "value"])
@@ -90,7 +96,7 @@ def start_key_profile(stream: DataFrame, table_name: str, out_dir: str, checkpoi
         .format("parquet")
         .option("path", out_dir + "/distinct")
         .option("checkpointLocation", checkpoint_dir + "/distinct")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     return [q_counts, q_distinct]
@@ -119,7 +125,9 @@ def key_profile_result(spark: SparkSession, table_name: str, out_dir: str) -> Da
 # -- late arrivals per event day -------------------------------------------------
 
 
-def start_late_rows(stream: DataFrame, out_dir: str, checkpoint_dir: str, late_after_seconds: int = 3600) -> StreamingQuery:
+def start_late_rows(
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, late_after_seconds: int = 3600, trigger: dict | None = None
+) -> StreamingQuery:
     """Per UTC event day: rows, late rows and the largest delay, kept current."""
     delay = (F.unix_micros("ingest_ts") - F.unix_micros("event_ts")).cast("double") / F.lit(1e6)
     per_day = stream.groupBy(utc_date(F.col("event_ts")).alias("day")).agg(
@@ -131,7 +139,7 @@ def start_late_rows(stream: DataFrame, out_dir: str, checkpoint_dir: str, late_a
         per_day.writeStream.outputMode("complete")
         .foreachBatch(_publish_once(out_dir + "/per_day"))
         .option("checkpointLocation", checkpoint_dir + "/per_day")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 
@@ -148,7 +156,9 @@ def late_rows_result(spark: SparkSession, out_dir: str) -> DataFrame:
 # -- worklist from a stream of registry jobs ------------------------------------
 
 
-def start_worklist(stream: DataFrame, out_dir: str, checkpoint_dir: str, cfg: RegistryConfig = RegistryConfig()) -> StreamingQuery:
+def start_worklist(
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, cfg: RegistryConfig = RegistryConfig(), trigger: dict | None = None
+) -> StreamingQuery:
     """Emit every newly listed table once, as registry jobs arrive."""
     rows = worklist_rows(stream, cfg).dropDuplicates(T3)
     return (
@@ -156,7 +166,7 @@ def start_worklist(stream: DataFrame, out_dir: str, checkpoint_dir: str, cfg: Re
         .format("parquet")
         .option("path", out_dir + "/worklist")
         .option("checkpointLocation", checkpoint_dir + "/worklist")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 
@@ -202,7 +212,7 @@ def upsert_sequence(state: DataFrame, rows: DataFrame) -> DataFrame:
     ).select(*PROFILE_COLUMNS)
 
 
-def start_profile_upsert(stream: DataFrame, table_path: str, checkpoint_dir: str) -> StreamingQuery:
+def start_profile_upsert(stream: DataFrame, table_path: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Apply each micro-batch of profile rows to the stored profile."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -218,6 +228,6 @@ def start_profile_upsert(stream: DataFrame, table_path: str, checkpoint_dir: str
     return (
         stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint_dir + "/upsert")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
