@@ -8,6 +8,9 @@ source's result set. Credentials and the driver class are the caller's options.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from keyscope.sources.warehouse import CATALOG_KEYS, Catalog
 
 
 def quote_identifier(name: str, open_quote: str = "[", close_quote: str = "]") -> str:
@@ -51,3 +54,51 @@ def scan_jdbc(
             .option("numPartitions", str(num_partitions))
         )
     return reader.load()
+
+
+# System-view queries that give the catalog views their columns (SQL Server).
+CATALOG_QUERIES = {
+    "db_tables": (
+        "SELECT t.object_id, s.schema_id, s.name AS schema_name, t.name AS table_name, t.create_date "
+        "FROM sys.tables t JOIN sys.schemas s ON s.schema_id = t.schema_id"
+    ),
+    "db_columns": (
+        "SELECT c.object_id, c.column_id, c.name AS column_name, ty.name AS type_name, c.is_nullable "
+        "FROM sys.columns c JOIN sys.tables t ON t.object_id = c.object_id "
+        "JOIN sys.types ty ON ty.user_type_id = c.user_type_id"
+    ),
+    "db_key_constraints": "SELECT object_id, parent_object_id, name, type, unique_index_id FROM sys.key_constraints",
+    "db_index_columns": "SELECT object_id, index_id, index_column_id, column_id, key_ordinal FROM sys.index_columns",
+    "db_partitions": "SELECT partition_id, object_id, index_id, partition_number, rows FROM sys.partitions",
+}
+
+
+def read_catalog_jdbc(
+    spark: SparkSession,
+    urls: dict[str, str],
+    options: dict[str, str] | None = None,
+    reader=scan_jdbc,
+) -> Catalog:
+    """The catalog views of several databases read live over JDBC.
+
+    ``urls`` maps each database name to its JDBC URL. Every view is one pushed
+    query per database, tagged with ``database_name`` and unioned, so the
+    result has the shape of an exported catalog and feeds the same jobs.
+    """
+    views = {}
+    for view, query in CATALOG_QUERIES.items():
+        parts = [
+            reader(spark, url, query=query, options=options).withColumn("database_name", F.lit(db))
+            for db, url in sorted(urls.items())
+        ]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        views[view] = out.dropDuplicates(CATALOG_KEYS[view])
+    return Catalog(
+        tables=views["db_tables"],
+        columns=views["db_columns"],
+        key_constraints=views["db_key_constraints"],
+        index_columns=views["db_index_columns"],
+        partitions=views["db_partitions"],
+    )

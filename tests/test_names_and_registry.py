@@ -117,3 +117,25 @@ def test_jdbc_reader_validates_its_arguments(spark):
     with pytest.raises(ValueError):
         scan_jdbc(spark, "jdbc:none", table="t", partition_column="id")
     assert quote_identifier("odd]name") == "[odd]]name]"
+
+
+def test_live_catalog_has_the_exported_shape(spark, sf001):
+    """The JDBC catalog reader, fed by a stand-in reader that serves the
+    exported views per database, yields the catalog the jobs expect."""
+    from keyscope.sources import catalog as views
+    from keyscope.sources.jdbc import CATALOG_QUERIES, read_catalog_jdbc
+    from keyscope.sources.warehouse import read_catalog, read_table
+
+    by_query = {q: name for name, q in CATALOG_QUERIES.items()}
+
+    def stand_in(spark, url, query=None, options=None):
+        db = url.rsplit("=", 1)[1]
+        df = read_table(spark, sf001, by_query[query])
+        return df.filter(df.database_name == db).drop("database_name")
+
+    dbs = [r[0] for r in read_table(spark, sf001, "db_tables").select("database_name").distinct().collect()]
+    live = read_catalog_jdbc(spark, {d: f"jdbc:sqlserver://host;databaseName={d}" for d in dbs}, reader=stand_in)
+    exported = read_catalog(spark, sf001)
+    a = sorted(map(tuple, views.flag_primary_keys(live).collect()))
+    b = sorted(map(tuple, views.flag_primary_keys(exported).collect()))
+    assert a == b and a
