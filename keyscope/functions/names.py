@@ -44,15 +44,16 @@ def json_scalar(config: Column | str, key: str) -> Column:
     return F.when(is_scalar, value.cast(T.StringType()))
 
 
-def is_key_name(col: Column | str) -> Column:
-    """True for column names ending in 'id', ignoring case (UUID, Paid count)."""
+def is_key_name(col: Column | str, suffix: str = KEY_NAME_SUFFIX) -> Column:
+    """True for column names ending in ``suffix`` ('id'), ignoring case, so
+    UUID and Paid count and SortKey does not."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(c).endswith(KEY_NAME_SUFFIX)
+    return F.lower(c).endswith(suffix.lower())
 
 
-def key_name_matches(name: str) -> bool:
+def key_name_matches(name: str, suffix: str = KEY_NAME_SUFFIX) -> bool:
     """The same test for a name known on the driver, such as a schema field."""
-    return name.lower().endswith(KEY_NAME_SUFFIX)
+    return name.lower().endswith(suffix.lower())
 
 
 def dotted(*cols: str | Column) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyscope.functions.names import is_key_name, key_name_matches
+from keyscope.functions.names import KEY_NAME_SUFFIX, is_key_name, key_name_matches
 from keyscope.schemas import K4, PROFILE_COLUMNS, PROFILE_SCHEMA, T3
 from keyscope.session import table_concurrency
 from keyscope.sources.catalog import catalog_columns, pk_members, table_row_counts
@@ -39,9 +39,19 @@ def quoted(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def key_columns_of(df: DataFrame) -> list[str]:
+def key_columns_of(df: DataFrame, suffix: str = KEY_NAME_SUFFIX) -> list[str]:
     """Names of the key-like columns of a DataFrame, in schema order."""
-    return [f.name for f in df.schema.fields if key_name_matches(f.name)]
+    return [f.name for f in df.schema.fields if key_name_matches(f.name, suffix)]
+
+
+def _compared(df: DataFrame, name: str, collation: str | None):
+    """The column as distinct counting compares it: binary by default, or
+    under a collation for strings (e.g. UTF8_LCASE_RTRIM ignores case and
+    trailing spaces)."""
+    c = quoted(name)
+    if collation and isinstance(df.schema[name].dataType, T.StringType):
+        return F.collate(c, collation)
+    return c
 
 
 def _chunks(items: list[str], size: int) -> Iterable[list[str]]:
@@ -85,13 +95,15 @@ def key_column_stats(
     return out
 
 
-def count_distincts_isolated(df: DataFrame, columns: list[str]) -> dict[str, int | None]:
+def count_distincts_isolated(
+    df: DataFrame, columns: list[str], collation: str | None = None
+) -> dict[str, int | None]:
     """Exact distinct counts, run now; a column whose count fails gives None."""
     result: dict[str, int | None] = {}
     try:
         for group in _chunks(columns, MAX_COLUMNS_PER_SCAN):
             row = df.agg(
-                *[F.count_distinct(quoted(c)).alias(f"d{i}") for i, c in enumerate(group)]
+                *[F.count_distinct(_compared(df, c, collation)).alias(f"d{i}") for i, c in enumerate(group)]
             ).collect()[0]
             result.update({c: int(row[f"d{i}"]) for i, c in enumerate(group)})
         return result
@@ -101,14 +113,14 @@ def count_distincts_isolated(df: DataFrame, columns: list[str]) -> dict[str, int
         if c in result:
             continue
         try:
-            result[c] = int(df.agg(F.count_distinct(quoted(c))).collect()[0][0])
+            result[c] = int(df.agg(F.count_distinct(_compared(df, c, collation))).collect()[0][0])
         except Exception as exc:
             log.warning("distinct count failed for column %s: %s", c, exc)
             result[c] = None
     return result
 
 
-def worklist_key_columns(worklist: DataFrame, cat: Catalog) -> DataFrame:
+def worklist_key_columns(worklist: DataFrame, cat: Catalog, suffix: str = KEY_NAME_SUFFIX) -> DataFrame:
     """Key-like columns of the worklist tables with is_pk and statistics rows.
 
     Worklist names match the catalog exactly; unknown tables drop out.
@@ -117,7 +129,7 @@ def worklist_key_columns(worklist: DataFrame, cat: Catalog) -> DataFrame:
     cols = catalog_columns(cat).join(
         tables.select("database_name", "object_id"), ["database_name", "object_id"], "left_semi"
     )
-    keys = cols.filter(is_key_name("column_name"))
+    keys = cols.filter(is_key_name("column_name", suffix))
     members = (
         pk_members(cat)
         .select("database_name", "object_id", "column_id")
@@ -169,6 +181,7 @@ def count_tables(
     exports: dict[tuple[str, str, str], DataFrame],
     by_table: dict[tuple[str, str, str], list[str]],
     parallelism: int = 4,
+    collation: str | None = None,
 ) -> list[tuple]:
     """Count the requested columns of each table; absent columns give None."""
 
@@ -176,7 +189,7 @@ def count_tables(
         t3, cols = item
         df = exports[t3]
         present = [c for c in dict.fromkeys(cols) if c in df.columns]
-        counts = count_distincts_isolated(df, present) if present else {}
+        counts = count_distincts_isolated(df, present, collation) if present else {}
         return [(*t3, c, counts.get(c)) for c in dict.fromkeys(cols)]
 
     items = sorted(by_table.items())

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyscope.functions.names import is_key_name
+from keyscope.functions.names import KEY_NAME_SUFFIX, is_key_name
 from keyscope.sources.warehouse import Catalog
 
 # Index ids of the heap (0) and the clustered index (1); secondary indexes
@@ -39,11 +39,11 @@ def pk_members(cat: Catalog) -> DataFrame:
     return pks.join(idx, ["database_name", "object_id", "index_id"], "inner")
 
 
-def flag_primary_keys(cat: Catalog) -> DataFrame:
+def flag_primary_keys(cat: Catalog, suffix: str = KEY_NAME_SUFFIX) -> DataFrame:
     """Every key-like catalog column with is_pk 1 when it is a PK member."""
     members = pk_members(cat).select("database_name", "object_id", "column_id").distinct()
     members = members.withColumn("is_pk", F.lit(1).cast("bigint"))
-    keys = catalog_columns(cat).filter(is_key_name("column_name"))
+    keys = catalog_columns(cat).filter(is_key_name("column_name", suffix))
     return keys.join(members, ["database_name", "object_id", "column_id"], "left").select(
         "database_name",
         "schema_name",

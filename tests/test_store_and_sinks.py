@@ -216,3 +216,25 @@ def test_refresh_logs_the_alert_and_keeps_the_previous_table_until_done(spark, s
     # a rerun with the same run timestamp resumes the finished run: same table
     again = full_lookup_refresh(spark, state, *args)
     assert sorted(map(tuple, again.collect())) == rows
+
+
+def test_distinct_counts_under_a_collation(spark):
+    from keyscope.operators.profile import count_distincts_isolated
+
+    # made-up codes that differ only in case and trailing spaces
+    df = spark.createDataFrame([("a", 1), ("A", 1), ("a  ", 2), ("b", None)], "code_id string, n_id int")
+    assert count_distincts_isolated(df, ["code_id", "n_id"]) == {"code_id": 4, "n_id": 2}
+    assert count_distincts_isolated(df, ["code_id", "n_id"], collation="UTF8_LCASE_RTRIM") == {"code_id": 2, "n_id": 2}
+
+
+def test_key_suffix_and_distinct_candidates_are_parameters(spark):
+    from keyscope.functions.names import key_name_matches
+    from keyscope.operators.audit import lookup_candidates
+    from keyscope.operators.score import discover_lookups
+
+    assert key_name_matches("SortKey", "key") and not key_name_matches("SortKey")
+    rows = [("d", "s", "Widget", "WidgetId", 1, 900, 900, OLD), ("d", "s", "A", "WidgetId", 0, 5000, 600, OLD),
+            ("d", "s", "B", "WidgetId", 0, 5000, 600, OLD)]
+    lk = discover_lookups(prof(spark, rows))
+    assert lookup_candidates(lk).count() == 3
+    assert lookup_candidates(lk, distinct=True).count() == 1
