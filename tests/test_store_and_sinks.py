@@ -238,3 +238,20 @@ def test_key_suffix_and_distinct_candidates_are_parameters(spark):
     lk = discover_lookups(prof(spark, rows))
     assert lookup_candidates(lk).count() == 3
     assert lookup_candidates(lk, distinct=True).count() == 1
+
+
+def test_a_failed_refresh_leaves_the_published_table(spark, sf001):
+    from keyscope.plans.refresh import full_lookup_refresh
+    from keyscope.sources.warehouse import Catalog, read_catalog, read_exports, read_registry, read_table
+
+    state = new_run_dir(spark, "test-failed-refresh")
+    regs = read_table(spark, sf001, "lookup_registrations")
+    cat = read_catalog(spark, sf001)
+    first = full_lookup_refresh(spark, state, read_registry(spark, sf001), cat, read_exports(spark, sf001), regs, OLD,
+                                profile_seed=read_table(spark, sf001, "key_profile"))
+    before = sorted(map(tuple, first.collect()))
+    # a catalog whose column view lost its names: the catalog read fails the run
+    broken = Catalog(cat.tables, cat.columns.drop("column_name"), cat.key_constraints, cat.index_columns, cat.partitions)
+    with pytest.raises(Exception):
+        full_lookup_refresh(spark, state, read_registry(spark, sf001), broken, read_exports(spark, sf001), regs, NEW)
+    assert sorted(map(tuple, read_current(spark, state + "/lookup_table").collect())) == before
