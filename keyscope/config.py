@@ -49,3 +49,9 @@ class DiscoveryConfig:
     flag_threshold: float = 0.6
     strong_threshold: float = 0.75
     candidate_threshold: float = 0.5
+    # Linking: where a column looks for the primary key it names ("table",
+    # "schema", "database" or "all"), and a regular expression removed from
+    # the lower-cased names before comparing (e.g. "^[a-z]_" so o_custkey
+    # meets c_custkey).
+    link_scope: str = "database"
+    name_prefix_pattern: str | None = None

@@ -1,8 +1,10 @@
 """Linking key columns to the primary key they name.
 
-A PK row (is_pk = 1) links to itself. Any other row links to the PK rows of
-its database whose column name is equal when both are lower-cased, preferring
-those in its own schema, and only when exactly one remains.
+A PK row (is_pk = 1) links to itself. By default any other row links to the
+PK rows of its database whose column name is equal when both are lower-cased,
+preferring those in its own schema, and only when exactly one remains. The
+scope (table, schema, database or all) and a prefix stripped from the names
+are options of ``link_pointers`` and ``DiscoveryConfig``.
 
 No join emits all pairs of a name: PK rows are first aggregated per
 (database, schema, name) and per (database, name) into a count and one
@@ -37,29 +39,51 @@ def latest_profile(profile: DataFrame) -> DataFrame:
     return profile.groupBy(*K4).agg(best).select(*K4, *[F.col("best." + c).alias(c) for c in rest])
 
 
-def _pk_index(profile: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """PK rows per (database, schema, name) and per (database, name)."""
+# Columns that bound where a column looks for its primary key.
+LINK_SCOPES = {
+    "table": T3,
+    "schema": ["database_name", "schema_name"],
+    "database": ["database_name"],
+    "all": [],
+}
+
+
+def normalized_name(column, prefix_pattern: str | None = None):
+    """The name used for linking: lower-cased, optionally without a prefix."""
+    lowered = F.lower(column)
+    return F.regexp_replace(lowered, prefix_pattern, "") if prefix_pattern else lowered
+
+
+def _pk_index(profile: DataFrame, scope: list[str], prefix_pattern: str | None):
+    """PK rows per (database, schema, name) and per (scope, name)."""
     pks = profile.filter(F.col("is_pk") == 1).select(
-        *K4, F.lower("column_name").alias("lname")
+        *K4, normalized_name(F.col("column_name"), prefix_pattern).alias("lname")
     )
     target = F.struct(*[F.col(c).alias(c + "_pk") for c in K4])
     per_schema = pks.groupBy("database_name", "schema_name", "lname").agg(
         F.count(F.lit(1)).alias("n_schema"), F.min(target).alias("one_schema")
     )
-    per_db = pks.groupBy("database_name", "lname").agg(
+    per_scope = pks.groupBy(*scope, "lname").agg(
         F.count(F.lit(1)).alias("n_db"), F.min(target).alias("one_db")
     )
-    return per_schema, per_db
+    return per_schema, per_scope
 
 
-def link_pointers(profile: DataFrame) -> DataFrame:
-    """Add the four pointer columns (``*_pk``) to a one-row-per-key profile."""
-    per_schema, per_db = _pk_index(profile)
-    probe = profile.withColumn("lname", F.lower("column_name"))
+def link_pointers(profile: DataFrame, scope: str = "database", prefix_pattern: str | None = None) -> DataFrame:
+    """Add the four pointer columns (``*_pk``) to a one-row-per-key profile.
+
+    Candidates are the PK rows of the same ``scope`` with an equal normalized
+    name; when the scope is wider than a schema, those in the column's own
+    schema are preferred. A link needs exactly one remaining candidate.
+    """
+    outer = LINK_SCOPES[scope]
+    per_schema, per_scope = _pk_index(profile, outer, prefix_pattern)
+    probe = profile.withColumn("lname", normalized_name(F.col("column_name"), prefix_pattern))
     joined = probe.join(per_schema, ["database_name", "schema_name", "lname"], "left").join(
-        per_db, ["database_name", "lname"], "left"
+        per_scope, [*outer, "lname"], "left"
     )
-    n_schema = F.coalesce("n_schema", F.lit(0))
+    prefer_schema = scope in ("database", "all")
+    n_schema = F.coalesce("n_schema", F.lit(0)) if prefer_schema else F.lit(0)
     chosen = (
         F.when(F.col("is_pk") == 1, F.struct(*[F.col(c).alias(c + "_pk") for c in K4]))
         .when(n_schema == 1, F.col("one_schema"))
@@ -70,9 +94,9 @@ def link_pointers(profile: DataFrame) -> DataFrame:
     )
 
 
-def resolve_references(profile: DataFrame) -> DataFrame:
+def resolve_references(profile: DataFrame, scope: str = "database", prefix_pattern: str | None = None) -> DataFrame:
     """The enriched profile: each row with the eight columns of its linked PK."""
-    linked = link_pointers(profile)
+    linked = link_pointers(profile, scope, prefix_pattern)
     pk_rows = profile.filter(F.col("is_pk") == 1).select(
         *[F.col(c).alias(c + "_pk") for c in PROFILE_COLUMNS]
     )

@@ -75,7 +75,8 @@ def score_enriched(enriched: DataFrame, cfg: DiscoveryConfig = DiscoveryConfig()
 
 def discover_lookups(profile: DataFrame, cfg: DiscoveryConfig = DiscoveryConfig()) -> DataFrame:
     """Stored profile (any number of rows per key) -> the lookup table."""
-    return score_enriched(resolve_references(latest_profile(profile)), cfg)
+    enriched = resolve_references(latest_profile(profile), cfg.link_scope, cfg.name_prefix_pattern)
+    return score_enriched(enriched, cfg)
 
 
 def score_primary_keys(lookup: DataFrame) -> DataFrame:

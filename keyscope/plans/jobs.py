@@ -268,7 +268,9 @@ def discover_lookups(spark: SparkSession, folder: str, cfg: DiscoveryConfig = Di
     run = new_run_dir(spark, "discover_lookups")
     # the latest profile feeds several self-joins: compute it once
     latest = write_dataset(_latest(spark, folder), run + "/latest_profile")
-    enriched = write_dataset(link.resolve_references(latest), run + "/enriched")
+    enriched = write_dataset(
+        link.resolve_references(latest, cfg.link_scope, cfg.name_prefix_pattern), run + "/enriched"
+    )
     return spark.read.schema(LOOKUP_SCHEMA).parquet(publish(score.score_enriched(enriched, cfg), run + "/lookup_table"))
 
 

@@ -144,3 +144,25 @@ def test_three_large_tables_without_shared_names(spark):
                 "database_name_pk", "schema_name_pk", "table_name_pk", "column_name_pk", "is_pk_pk",
                 "total_rows_pk", "distinct_values_pk", "load_ts_pk", "pk_num_fk_columns", "pk_size_class",
                 "pk_name_score", "pk_avg_fk_ratio", "pk_lookup_score"))
+
+
+def test_link_scope_and_name_prefix_are_options(spark):
+    from keyscope.config import DiscoveryConfig
+
+    # made-up star: o_custkey in orders names the customer key c_custkey
+    rows = [
+        ("db", "s", "customer", "c_custkey", 1, 1500, 1500),
+        ("db", "s", "orders", "o_custkey", 0, 15000, 1500),
+        ("db", "t", "other", "c_custkey", 0, 20, 20),
+    ]
+    plain = by_key(discover_lookups(profile(spark, rows)))
+    assert plain[("s", "orders", "o_custkey")].table_name_pk is None
+    stripped = by_key(discover_lookups(profile(spark, rows), DiscoveryConfig(name_prefix_pattern="^[a-z]_")))
+    assert stripped[("s", "orders", "o_custkey")].table_name_pk == "customer"
+    assert stripped[("t", "other", "c_custkey")].table_name_pk == "customer"
+    by_schema = by_key(discover_lookups(profile(spark, rows), DiscoveryConfig(name_prefix_pattern="^[a-z]_", link_scope="schema")))
+    assert by_schema[("s", "orders", "o_custkey")].table_name_pk == "customer"
+    assert by_schema[("t", "other", "c_custkey")].table_name_pk is None
+    by_table = by_key(discover_lookups(profile(spark, rows), DiscoveryConfig(link_scope="table")))
+    assert by_table[("t", "other", "c_custkey")].table_name_pk is None
+    assert by_table[("s", "customer", "c_custkey")].table_name_pk == "customer"
