@@ -255,3 +255,12 @@ def test_a_failed_refresh_leaves_the_published_table(spark, sf001):
     with pytest.raises(Exception):
         full_lookup_refresh(spark, state, read_registry(spark, sf001), broken, read_exports(spark, sf001), regs, NEW)
     assert sorted(map(tuple, read_current(spark, state + "/lookup_table").collect())) == before
+
+
+def test_full_refresh_replaces_the_stored_profile(spark):
+    table = new_run_dir(spark, "test-full-refresh") + "/profile"
+    seed = prof(spark, [("d", "s", "t", "a", 0, 1, 1, OLD), ("d", "s", "t", "b", 0, 1, 1, OLD)])
+    batch = prof(spark, [("d", "s", "t", "a", 0, 2, 2, NEW)])
+    store_profile(spark, table, prof(spark, []), seed=seed)
+    out = store_profile(spark, table, batch, full_refresh=True)
+    assert [tuple(r)[3:7] for r in out.collect()] == [("a", 0, 2, 2)]
