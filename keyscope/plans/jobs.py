@@ -333,7 +333,8 @@ def lookup_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """Unregistered or undecided lookup candidates; logs the alert message."""
-    found = _audit(spark, folder, ignore_case=True)
+    # logged and returned: computed once, a lost block is recomputed
+    found = _audit(spark, folder, ignore_case=True).persist()
     audit.log_alert(audit.missing_lookup_report(found))
     return found
 
@@ -345,7 +346,7 @@ def unregistered_exact(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_lookup_report(spark: SparkSession, folder: str) -> DataFrame:
     """The one-line alert naming every unregistered lookup candidate."""
-    report = audit.missing_lookup_report(_audit(spark, folder, ignore_case=True))
+    report = audit.missing_lookup_report(_audit(spark, folder, ignore_case=True)).persist()
     audit.log_alert(report)
     return report
 
