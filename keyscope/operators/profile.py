@@ -120,6 +120,35 @@ def count_distincts_isolated(
     return result
 
 
+def count_table(
+    df: DataFrame, columns: list[str], collation: str | None = None
+) -> tuple[int | None, dict[str, int | None]]:
+    """Row count and exact distinct counts of one table from one scan.
+
+    Isolated like ``count_distincts_isolated``: when the shared scan fails, the
+    row count and every column are retried on their own, and what still fails
+    gives None.
+    """
+    first, rest = columns[:MAX_COLUMNS_PER_SCAN], columns[MAX_COLUMNS_PER_SCAN:]
+    try:
+        row = df.agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.count_distinct(_compared(df, c, collation)).alias(f"d{i}") for i, c in enumerate(first)],
+        ).collect()[0]
+        counts = {c: int(row[f"d{i}"]) for i, c in enumerate(first)}
+        if rest:
+            counts.update(count_distincts_isolated(df, rest, collation))
+        return int(row["n"]), counts
+    except Exception as exc:  # fall back to one count at a time
+        log.warning("shared count failed for a table, retrying one by one: %s", exc)
+    try:
+        rows: int | None = df.count()
+    except Exception as exc:
+        log.warning("row count failed: %s", exc)
+        rows = None
+    return rows, count_distincts_isolated(df, columns, collation)
+
+
 def worklist_key_columns(worklist: DataFrame, cat: Catalog, suffix: str = KEY_NAME_SUFFIX) -> DataFrame:
     """Key-like columns of the worklist tables with is_pk and statistics rows.
 

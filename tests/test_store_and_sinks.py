@@ -264,3 +264,19 @@ def test_full_refresh_replaces_the_stored_profile(spark):
     store_profile(spark, table, prof(spark, []), seed=seed)
     out = store_profile(spark, table, batch, full_refresh=True)
     assert [tuple(r)[3:7] for r in out.collect()] == [("a", 0, 2, 2)]
+
+
+def test_exact_row_counts_come_from_the_counting_scan(spark, sf001):
+    from keyscope.operators.profile import count_table
+    from keyscope.operators.registry import build_worklist
+    from keyscope.plans.refresh import ProfileRun
+    from keyscope.sources.warehouse import read_catalog, read_exports, read_registry, read_table
+
+    run = ProfileRun(spark, new_run_dir(spark, "test-exact-rows"), NEW, exact_rows=True)
+    batch = run.run(build_worklist(read_registry(spark, sf001)), read_catalog(spark, sf001), read_exports(spark, sf001))
+    got = {(r.table_name, r.column_name): r.total_rows for r in batch.filter("database_name = 'fleet_ops'").collect()}
+    for name in ("sites", "trip_history", "bills"):
+        n = read_table(spark, sf001, name).count()
+        assert {v for (t, _), v in got.items() if t == name} == {n}
+    df = spark.range(5).select(F.col("id").alias("a_id"), (F.lit(1) / (F.col("id") - F.col("id"))).alias("b_id"))
+    assert count_table(df, ["a_id", "b_id"]) == (5, {"a_id": 5, "b_id": None})
