@@ -26,12 +26,15 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return _strip_scheme_slash(root)
-    master = spark.sparkContext.master
+    try:
+        master = spark.sparkContext.master
+        app = spark.sparkContext.applicationId
+    except Exception:  # a remote session has no local context
+        master, app = "", ""
     if not master.startswith("local"):
         raise ValueError(
             "spark.checkpoint.dir must name a folder shared by the whole cluster"
         )
-    app = spark.sparkContext.applicationId
     if app not in _LOCAL_FALLBACK:
         _LOCAL_FALLBACK[app] = tempfile.mkdtemp(prefix="keyscope-")
     return _LOCAL_FALLBACK[app]
@@ -39,7 +42,10 @@ def shared_root(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point RDD checkpoints at the shared folder when nothing else did."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote session checkpoints where its server says
+        return
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_root(spark) + "/rdd-checkpoints")
 
@@ -53,7 +59,10 @@ def table_concurrency(spark: SparkSession, wanted: int | None = None) -> int:
     """
     if wanted:
         return max(1, int(wanted))
-    cores = spark.sparkContext.defaultParallelism
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:  # a remote session has no local context
+        return 4
     return max(4, min(32, cores // 16))
 
 
