@@ -85,6 +85,40 @@ def key_value_top_k(counts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def top_k_values(df: DataFrame, table_name: str, k: int = 10, counters: int = 1000) -> DataFrame:
+    """The k most frequent values of each key column, exactly.
+
+    A Misra-Gries pass nominates values; the ``counters`` largest per column
+    are kept (so the broadcast candidate set has a fixed bound), and any value
+    not kept holds at most 2N/(counters+1) of the column's N non-NULL rows.
+    Candidates are counted exactly. Where the k-th best candidate count
+    exceeds that bound the column's top k is settled from the candidates;
+    other columns (flat ones, such as unique ids) take the full count with the
+    map-side group limit.
+    """
+    columns = key_columns_of(df)
+    if not columns:
+        return key_value_top_k(key_value_counts(df, table_name, columns), k)
+    items, totals = heavy_candidates(df, columns, counters)
+    by_count = Window.partitionBy("column_name").orderBy(F.col("cnt").desc(), F.col("value"))
+    cands = (
+        items.withColumn("r", F.row_number().over(by_count)).filter(F.col("r") <= counters).select("column_name", "value")
+    )
+    counts = key_value_counts(df, table_name, columns)
+    exact = counts.join(F.broadcast(cands), ["column_name", "value"], "left_semi")
+    ranked = key_value_top_k(exact, k)
+    kth = ranked.filter(F.col("rank") == k).select("column_name", F.col("rows").alias("kth"))
+    settled = {
+        r["column_name"]
+        for r in kth.join(F.broadcast(totals), "column_name").collect()
+        if r["kth"] > 2 * r["n"] / (counters + 1)
+    }
+    quick = ranked.filter(F.col("column_name").isin(*sorted(settled))) if settled else None
+    rest = [c for c in columns if c not in settled]
+    full = key_value_top_k(key_value_counts(df, table_name, rest), k) if rest else None
+    return _union([p for p in (quick, full) if p is not None])
+
+
 def non_null_rows(df: DataFrame, table_name: str, columns: list[str] | None = None) -> DataFrame:
     """(table_name, column_name, non_null_rows): one aggregate, one scan."""
     columns = key_columns_of(df) if columns is None else columns

@@ -424,7 +424,7 @@ def _value_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_value_top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The most frequent values of every key column of the exports."""
-    return quality.key_value_top_k(_value_counts(spark, folder), k)
+    return _union([quality.top_k_values(df, name, k) for name, df in _sources(spark, folder).items()])
 
 
 def key_skew_report(spark: SparkSession, folder: str, threshold: float = 0.01) -> DataFrame:

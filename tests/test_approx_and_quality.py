@@ -111,3 +111,20 @@ def test_skewed_values_on_made_up_hot_key(spark):
             if n >= 0.01 * len(vals):
                 want[(col, str(v))] = n
     assert got == want
+
+
+def test_top_k_from_candidates_equals_the_full_count(spark, tables):
+    for name, df in tables.items():
+        full = sorted(tuple(r) for r in quality.key_value_top_k(quality.key_value_counts(df, name), 10).collect())
+        fast = sorted(tuple(r) for r in quality.top_k_values(df, name, 10).collect())
+        assert fast == full, name
+
+
+def test_top_k_from_candidates_on_made_up_skew(spark):
+    rnd = random.Random(4)
+    # made-up column: ten hot values over a thin tail, plus a flat id column
+    rows = [(rnd.choice(range(10)) if rnd.random() < 0.6 else rnd.randint(100, 50000), i) for i in range(20000)]
+    df = spark.createDataFrame(rows, "hot_id long, row_id long").repartition(5)
+    full = sorted(tuple(r) for r in quality.key_value_top_k(quality.key_value_counts(df, "t"), 5).collect())
+    fast = sorted(tuple(r) for r in quality.top_k_values(df, "t", 5, counters=100).collect())
+    assert fast == full
