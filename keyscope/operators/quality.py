@@ -40,11 +40,15 @@ def _typed_slots(df: DataFrame, name: str):
     return null_long, c.cast("string"), null_bool
 
 
-def key_value_counts(df: DataFrame, table_name: str, columns: list[str] | None = None) -> DataFrame:
+def key_value_counts(
+    df: DataFrame, table_name: str, columns: list[str] | None = None, only: DataFrame | None = None
+) -> DataFrame:
     """Rows per non-NULL value of every key column, in one scan.
 
     Output: table_name, column_name, v_long, v_str, v_bool (one set, in the
-    column's own type for ordering), value (its text) and rows.
+    column's own type for ordering), value (its text) and rows. ``only``
+    (column_name, value text; small, broadcast) keeps just those values,
+    before anything is shuffled.
     """
     columns = key_columns_of(df) if columns is None else columns
     slots = []
@@ -58,14 +62,18 @@ def key_value_counts(df: DataFrame, table_name: str, columns: list[str] | None =
                 v_bool.alias("v_bool"),
             )
         )
-    long_form = df.select(F.inline(F.array(*slots))).filter(
-        F.col("v_long").isNotNull() | F.col("v_str").isNotNull() | F.col("v_bool").isNotNull()
+    value = F.coalesce(F.col("v_long").cast("string"), F.col("v_str"), F.col("v_bool").cast("string"))
+    long_form = (
+        df.select(F.inline(F.array(*slots)))
+        .filter(F.col("v_long").isNotNull() | F.col("v_str").isNotNull() | F.col("v_bool").isNotNull())
+        .withColumn("value", value)
     )
-    counted = long_form.groupBy("column_name", "v_long", "v_str", "v_bool").agg(
+    if only is not None:
+        long_form = long_form.join(F.broadcast(only.select("column_name", "value")), ["column_name", "value"], "left_semi")
+    counted = long_form.groupBy("column_name", "v_long", "v_str", "v_bool", "value").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    value = F.coalesce(F.col("v_long").cast("string"), F.col("v_str"), F.col("v_bool").cast("string"))
-    return counted.select(F.lit(table_name).alias("table_name"), "column_name", "v_long", "v_str", "v_bool", value.alias("value"), "rows")
+    return counted.select(F.lit(table_name).alias("table_name"), "column_name", "v_long", "v_str", "v_bool", "value", "rows")
 
 
 def key_value_top_k(counts: DataFrame, k: int = 10) -> DataFrame:
@@ -85,28 +93,33 @@ def key_value_top_k(counts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def top_k_values(df: DataFrame, table_name: str, k: int = 10, counters: int = 1000) -> DataFrame:
+# Tables with fewer rows are counted directly: the candidate passes cost
+# more than they save on them.
+CANDIDATE_MIN_ROWS = 5_000_000
+
+
+def top_k_values(
+    df: DataFrame, table_name: str, k: int = 10, counters: int = 1000, min_rows: int = CANDIDATE_MIN_ROWS
+) -> DataFrame:
     """The k most frequent values of each key column, exactly.
 
-    A Misra-Gries pass nominates values; the ``counters`` largest per column
-    are kept (so the broadcast candidate set has a fixed bound), and any value
-    not kept holds at most 2N/(counters+1) of the column's N non-NULL rows.
-    Candidates are counted exactly. Where the k-th best candidate count
-    exceeds that bound the column's top k is settled from the candidates;
-    other columns (flat ones, such as unique ids) take the full count with the
-    map-side group limit.
+    On large tables a Misra-Gries pass nominates values; the ``counters``
+    largest per column are kept (so the broadcast candidate set has a fixed
+    bound), and any value not kept holds at most 2N/(counters+1) of the
+    column's N non-NULL rows. Only rows carrying a candidate are counted.
+    Where the k-th best candidate count exceeds that bound the column's top k
+    is settled; other columns (flat ones, such as unique ids) and small tables
+    take the full count with the map-side group limit.
     """
     columns = key_columns_of(df)
-    if not columns:
+    if not columns or df.count() < min_rows:
         return key_value_top_k(key_value_counts(df, table_name, columns), k)
     items, totals = heavy_candidates(df, columns, counters)
     by_count = Window.partitionBy("column_name").orderBy(F.col("cnt").desc(), F.col("value"))
     cands = (
         items.withColumn("r", F.row_number().over(by_count)).filter(F.col("r") <= counters).select("column_name", "value")
     )
-    counts = key_value_counts(df, table_name, columns)
-    exact = counts.join(F.broadcast(cands), ["column_name", "value"], "left_semi")
-    ranked = key_value_top_k(exact, k)
+    ranked = key_value_top_k(key_value_counts(df, table_name, columns, only=cands), k)
     kth = ranked.filter(F.col("rank") == k).select("column_name", F.col("rows").alias("kth"))
     settled = {
         r["column_name"]
@@ -142,7 +155,13 @@ def key_skew_report(counts: DataFrame, totals: DataFrame, threshold: float = 0.0
     )
 
 
-def skewed_values(df: DataFrame, table_name: str, threshold: float = 0.01, columns: list[str] | None = None) -> DataFrame:
+def skewed_values(
+    df: DataFrame,
+    table_name: str,
+    threshold: float = 0.01,
+    columns: list[str] | None = None,
+    min_rows: int = CANDIDATE_MIN_ROWS,
+) -> DataFrame:
     """Exactly the values holding at least ``threshold`` of their column's
     non-NULL rows, without counting every distinct value.
 
@@ -153,6 +172,8 @@ def skewed_values(df: DataFrame, table_name: str, threshold: float = 0.01, colum
     candidates, not by the number of distinct values.
     """
     columns = key_columns_of(df) if columns is None else columns
+    if df.count() < min_rows:
+        return key_skew_report(key_value_counts(df, table_name, columns), non_null_rows(df, table_name, columns), threshold)
     counters = max(100, int(2.0 / threshold) + 1)
     items, totals = heavy_candidates(df, columns, counters)
     bound = F.col("cnt") + F.col("n") / F.lit(counters + 1)
