@@ -12,9 +12,16 @@ from keyscope.operators.profile import key_column_stats
 from keyscope.sources.warehouse import read_table
 
 
-@pytest.fixture(scope="module")
-def tables(spark, sf001):
-    return {n: read_table(spark, sf001, n) for n in ("sites", "trip_history", "bills")}
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, spark):
+    import os
+
+    from conftest import data_root
+
+    folder = os.path.join(data_root(), request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
+    return {n: read_table(spark, folder, n) for n in ("sites", "trip_history", "bills")}
 
 
 def test_hll_estimates_within_five_percent(tables):
