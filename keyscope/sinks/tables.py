@@ -1,4 +1,4 @@
-"""Stored tables on plain Parquet: full-replacement publishing and upserts.
+"""Stored tables on plain Parquet: full-replacement publishing.
 
 Parquet folders cannot be changed in place, so a stored table is a folder of
 snapshots plus a commit log. Publishing writes a complete new snapshot and
