@@ -438,10 +438,15 @@ def key_functional_dependencies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def composite_key_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Every pair of key columns of each export tested as a two-column key."""
+    """Every pair of key columns of each export tested as a two-column key.
+
+    On large tables a first pass finds the columns that are unique on their
+    own, whose pairs then need no distinct count (they are the costliest);
+    small tables skip that pass.
+    """
     src = _sources(spark, folder)
-    # one job gathers which columns are already unique (one row per column)
-    stats = _union([profile.key_column_stats(df, name) for name, df in src.items()]).collect()
+    large = {name: df for name, df in src.items() if df.count() >= quality.CANDIDATE_MIN_ROWS}
+    stats = _union([profile.key_column_stats(df, name) for name, df in large.items()]).collect() if large else []
     parts = []
     for name, df in src.items():
         mine = [r for r in stats if r["table_name"] == name]
