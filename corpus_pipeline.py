@@ -53,8 +53,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The ids to train on, and the text that they spell."""
-    model = jobs.tokenizer_file("piece_bpe_32k.model")
-    return pieces.decode_pieces(pieces.encode_pieces(docs, model), model)
+    return pieces.encode_pieces(docs, jobs.tokenizer_file("piece_bpe_32k.model"), decode=True)
 
 
 STAGES = [

@@ -48,7 +48,7 @@ def map_texts(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterab
     return rows.mapInArrow(run, schema)
 
 
-def by_bytes(batches: Iterable[pa.RecordBatch], most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def by_bytes(batches: Iterable[pa.RecordBatch], most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``most`` bytes of text, one row at least."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False).astype(np.int64))

@@ -69,8 +69,7 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as SentencePiece ids, and the text that these ids spell."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    return pieces.decode_pieces(pieces.encode_pieces(table(spark, folder, "documents"), model), model)
+    return pieces.encode_pieces(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), decode=True)
 
 
 def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

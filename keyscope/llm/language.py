@@ -14,16 +14,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyscope.llm.common import TEXT, by_bytes, map_texts, named, texts
 
 UNKNOWN = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
-#: Documents of each language that the filters are built from at most, a sample by hash of the id.
+#: Documents of each language that the filters are built from, about, a sample by hash of the id ...
 MAX_PER_LANGUAGE = 1_000
-#: ... and of all languages together; rare and common languages get equal parts.
+#: ... and of all languages together at most; rare and common languages get equal parts.
 MAX_LABELLED = 50_000
 #: A sequence is typical of a language if it makes up this share of the language's text at least ...
 LEAST_SHARE = 1e-5
@@ -80,14 +80,15 @@ def train_language(
     known = docs.select(named(id_col).alias("of"), named(lang_col).cast("string").alias("lang")).where(
         F.col("lang").isNotNull() & F.col("of").isNotNull()
     )
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("of"), "of")
-    ranked = known.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= max_per_language)
-    sample = ranked.orderBy("rank", "lang").limit(MAX_LABELLED)
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("size")).orderBy(F.desc("size"), "lang").limit(MAX_LABELLED)
+    drawn = F.pmod(F.xxhash64("of"), F.lit(1 << 30)) / (1 << 30)  # even, and the same in every run
+    sample = known.join(F.broadcast(sizes), "lang").where(drawn * F.col("size") < max_per_language)
+    sample = sample.orderBy(drawn * F.col("size"), "of").limit(MAX_LABELLED).select("of", "lang")
     rows = texts(docs.where(named(lang_col).isNotNull()), id_col, text_col)
     labelled = rows.join(F.broadcast(sample), named(id_col) == F.col("of")).select("lang", TEXT)
 
     def task(batches: Iterator) -> Iterator[list]:
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, 1 << 20):
             packed, counts = sequences(batch.column(1).to_pylist())
             languages, which = np.unique(batch.column(0).to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
             of = np.repeat(which, counts)
@@ -123,7 +124,7 @@ def detect_language(docs: DataFrame, filters: Filters, *, id_col: str = "doc_id"
     languages, slots, wrong = filters
 
     def task(batches: Iterator) -> Iterator[list]:
-        for batch in by_bytes(batches, 4 << 20):
+        for batch in by_bytes(batches, 1 << 20):
             packed, counts = sequences(batch.column(1).to_pylist())
             answers = []
             found = places(packed, slots.shape[1])

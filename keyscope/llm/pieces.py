@@ -24,8 +24,10 @@ from keyscope.llm.common import by_bytes, map_texts, named, texts
 SPACE = "▁"
 LETTER = "A-Za-zÀ-ɏ"
 #: Characters of distinct words that are indexed at once, and words remembered within a task.
-INDEXED_CHARS = 1_200_000
-KNOWN_WORDS = 400_000
+INDEXED_CHARS = 500_000
+KNOWN_WORDS = 300_000
+#: Pairs of pieces remembered within a task.
+KNOWN_PAIRS = 400_000
 
 
 class Vocabulary:
@@ -106,10 +108,12 @@ class Vocabulary:
             else:
                 j += 1
 
-    def encode_words(self, words: list[str]) -> list[array]:
-        """The ids of each word."""
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, as the bytes of 32-bit numbers; words have no zero character."""
         text = "\0".join(words) + "\0"
         unknown, pairs, size = self.size, self.known_pairs, self.size + 1
+        if len(pairs) > KNOWN_PAIRS:
+            pairs.clear()
         last = [-1] * (len(text) + 1)  # the piece that ends at each position; -1: none yet
         at = 0
         for word in words:
@@ -139,7 +143,7 @@ class Vocabulary:
                     ids.append(piece)
                     end -= lengths[piece]
             ids.reverse()
-            encoded.append(array("i", ids))
+            encoded.append(array("i", ids).tobytes())
             at += len(word) + 1
         return encoded
 
@@ -151,16 +155,16 @@ class Vocabulary:
 
     def _edges(self, text: str) -> Iterator[tuple[int, int, int]]:
         """Start, end and piece of every occurrence of a piece, by end; unknown characters are edges too."""
-        codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+        letters, codes = np.unique(np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32), return_inverse=True)
         order = suffix_array(codes, self.longest)
         pieces = list(self.piece)
-        low, high = find_ranges(codes, order, pieces, self.longest)
+        low, high = find_ranges(letters, codes, order, pieces, self.longest)
         count = high - low
         which = np.repeat(np.arange(len(pieces), dtype=np.int32), count)
         start = order[np.arange(len(which)) + np.repeat(low - np.cumsum(count) + count, count)]
         length = np.array([len(p) for p in pieces], np.int32)[which]
         piece = np.array(list(self.piece.values()), np.int32)[which]
-        single = codes != 0
+        single = letters[codes] != 0
         single[start[length == 1]] = False
         alone = np.flatnonzero(single).astype(np.int32)
         start = np.concatenate([start, alone])
@@ -176,48 +180,72 @@ class Vocabulary:
 
 def suffix_array(codes: np.ndarray, width: int) -> np.ndarray:
     """Positions in the order of the ``width`` characters that follow, by doubling the compared length."""
-    letters, dense = np.unique(codes, return_inverse=True)
-    base = len(letters) + 1
-    rank = dense.astype(np.int64) + 1
-    compared, largest = 1, base
+    rank, compared = codes.astype(np.int64) + 1, 1
+    largest = int(rank.max()) + 1
     while compared < width:
-        after = np.zeros_like(rank)
-        after[:-compared] = rank[compared:]
         if largest * largest >= 2**62:
             rank = np.unique(rank, return_inverse=True)[1] + 1
             largest = len(rank) + 1
-            after[:-compared] = rank[compared:]
+        after = np.zeros_like(rank)
+        after[:-compared] = rank[compared:]
         rank = rank * largest + after
         largest *= largest
         compared *= 2
     return np.argsort(rank).astype(np.int32)
 
 
-def find_ranges(codes: np.ndarray, order: np.ndarray, pieces: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each piece, the range of the suffix array whose suffixes begin with it."""
-    padded = np.concatenate([codes, np.zeros(width, np.uint32)]).astype(np.int64)
+def find_ranges(
+    letters: np.ndarray, codes: np.ndarray, order: np.ndarray, pieces: list[str], width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each piece, the range of the suffix array whose suffixes begin with it, by binary search.
+
+    The first characters are compared as one number, the rest of longer pieces
+    one by one within the range that is left.
+    """
+    base = len(letters) + 2
+    head = min(width, int(62 / np.log2(base)))
     lengths = np.array([len(p) for p in pieces])
+    used = np.arange(width) < lengths[:, None]
     own = np.zeros((len(pieces), width), np.int64)
-    own[np.arange(width) < lengths[:, None]] = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
-    inside = np.arange(width) < lengths[:, None]
-    rows, steps = np.arange(len(pieces)), np.arange(width)
+    points = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
+    place = np.minimum(np.searchsorted(letters, points), len(letters) - 1)
+    own[used] = np.where(letters[place] == points, place + 1, -1)  # -1: not in the text
+    padded = np.concatenate([codes + 1, np.zeros(width, np.int64)])
+    number, first, last = np.zeros(len(codes), np.int64), np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
+    for k in range(head):
+        number = number * base + padded[k : k + len(codes)]
+        first = first * base + own[:, k]
+        last = last * base + np.where(used[:, k], own[:, k], base - 1)
+    number = number[order]
+    low, high = np.searchsorted(number, first, "left"), np.searchsorted(number, last, "right")
+    low = np.where((own < 0).any(axis=1), high, np.minimum(low, high))
+
+    long = np.flatnonzero((lengths > head) & (low < high))
+    tails, steps, rows = own[long], np.arange(width), np.arange(len(long))
 
     def bound(after_equal: bool) -> np.ndarray:
-        low, high = np.zeros(len(pieces), np.int64), np.full(len(pieces), len(order))
-        while (open_ := low < high).any():
-            middle = (low + high) // 2
-            difference = np.where(inside, padded[order[np.minimum(middle, len(order) - 1)][:, None] + steps] - own, 0)
-            first = difference[rows, (difference != 0).argmax(axis=1)]
-            below = (first < 0) | (after_equal & (first == 0))
-            low, high = np.where(open_ & below, middle + 1, low), np.where(open_ & ~below, middle, high)
-        return low
-
-    return bound(False), bound(True)
-
-
-def encode_pieces(docs: DataFrame, model_file: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        a, b = low[long], high[long]
+        while (unsettled := a < b).any():
+            middle = (a + b) // 2
+            near = padded[order[np.minimum(middle, len(order) - 1)][:, None] + steps]
+            difference = np.where(used[long], near - tails, 0)
+            sign = difference[rows, (difference != 0).argmax(axis=1)]
+            below = (sign < 0) | (after_equal & (sign == 0))
+            a, b = np.where(unsettled & below, middle + 1, a), np.where(unsettled & ~below, middle, b)
+        return a
+
+    low[long], high[long] = bound(False), bound(True)
+    return low, high
+
+
+def encode_pieces(
+    docs: DataFrame, model_file: str, *, id_col: str = "doc_id", text_col: str = "text", decode: bool = False
+) -> DataFrame:
     """One row per document: its id and ``pieces``, the ids that the SentencePiece model gives its text.
 
+    With ``decode`` there is a third column, ``text``, with what these ids
+    spell, as :func:`decode_pieces` gives it.
+
     Works for byte-pair models with byte fallback and without normalization
     (others raise ValueError). Begin and end marks are not added. A null or
     empty text has no pieces; repeated rows are encoded each.
@@ -226,31 +254,38 @@ def encode_pieces(docs: DataFrame, model_file: str, *, id_col: str = "doc_id", t
         vocabulary = Vocabulary(file.read())
     word = re.compile(vocabulary.word)
 
+    null = np.int32(vocabulary.bytes[0]).tobytes()
+
     def task(batches: Iterator) -> Iterator[list]:
-        known: dict[str, array] = {}
-        for batch in by_bytes(batches, 4 << 20):
+        known: dict[str, bytes] = {}
+        for batch in by_bytes(batches, 2 << 20):
             marked = [SPACE + x.replace(" ", SPACE) if x else "" for x in batch.column(1).to_pylist()]
-            # the joining character is not in the vocabulary; a text may have it all the same
-            cut = [[w for part in word.findall(x) for w in (part.split("\0") if "\0" in part else (part,))] for x in marked]
+            # the zero character separates words in the index, so it is encoded apart
+            cut = [word.findall(x) if "\0" not in x else _around_nulls(x, word) for x in marked]
             if len(known) > KNOWN_WORDS:
                 known.clear()
+            known["\0"] = null
             for new in _groups(set().union(*cut).difference(known)):
                 known.update(zip(new, vocabulary.encode_words(new), strict=True))
-            ids, ends = array("i"), [0]
-            for text, words in zip(marked, cut, strict=True):
-                if "\0" in text:
-                    words = _with_nulls(text, word)
-                for w in words:
-                    ids += known[w] if w != "\0" else array("i", [vocabulary.bytes[0]])
-                ends.append(len(ids))
-            yield [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))]
+            encoded = [b"".join(map(known.__getitem__, words)) for words in cut]
+            ends = np.cumsum([0, *map(len, encoded)]) // 4
+            ids = np.frombuffer(b"".join(encoded), np.int32)
+            columns = [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))]
+            if decode:
+                columns.append([spell(np.frombuffer(x, np.int32), vocabulary.written) for x in encoded])
+            yield columns
+
+    return map_texts(texts(docs, id_col, text_col), task, "pieces array<int>" + ", text string" * decode)
+
 
-    return map_texts(texts(docs, id_col, text_col), task, "pieces array<int>")
+def spell(ids: np.ndarray, written: list[bytes]) -> str:
+    """The text of a list of ids."""
+    return b"".join(map(written.__getitem__, ids.tolist())).removeprefix(b" ").decode("utf-8", "replace")
 
 
-def _with_nulls(text: str, word: re.Pattern) -> list[str]:
+def _around_nulls(text: str, word: re.Pattern) -> list[str]:
     """The words of a text, with each zero character on its own."""
-    return [w for part in word.findall(text) for w in re.split("(\0)", part) if w]
+    return [w for part in re.split("(\0)", text) for w in ([part] if part == "\0" else word.findall(part))]
 
 
 def _groups(words: Iterable[str]) -> Iterator[list[str]]:
@@ -278,10 +313,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, *, id_col: str = "doc_id"
 
     def task(batches: Iterator) -> Iterator[list]:
         for batch in batches:
-            found = []
-            for ids in batch.column(1):
-                spelled = b"".join([written[i] for i in ids.values.to_numpy().tolist()]) if ids.is_valid else b""
-                found.append(spelled.removeprefix(b" ").decode("utf-8", "replace"))
+            found = [spell(x.values.to_numpy(), written) if x.is_valid else "" for x in batch.column(1)]
             yield [batch.column(0), batch.column(1), found]
 
     return map_texts(encoded.select(named(id_col), named(pieces_col)), task, f"`{pieces_col}` array<int>, text string")
