@@ -6,7 +6,8 @@ profiled table, so it is metadata-sized, but the algorithms are still rounds
 of joins and grouped aggregates that Spark distributes. Each round's result is
 checkpointed to the shared folder, which keeps the plan short and lets a
 restarted task read the previous round instead of recomputing all of them.
-The number of rounds is bounded by the longest chain (or the diameter).
+Rounds go on until nothing changes, at most as many as the longest chain (or the
+diameter) has tables.
 """
 
 from __future__ import annotations
@@ -14,16 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyscope.operators.link import table_edges
+from keyscope.operators.link import table_edges, table_node
 from keyscope.schemas import T3
 from keyscope.session import cut_lineage
 
 
 def _tables(profile: DataFrame) -> DataFrame:
-    return profile.select(*T3).distinct().withColumn("node", F.concat_ws(".", *T3))
+    return profile.select(*T3).distinct().withColumn("node", table_node(*T3))
 
 
-def reference_chain_depth(profile: DataFrame, lookup: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def reference_chain_depth(profile: DataFrame, lookup: DataFrame) -> DataFrame:
     """Depth of each table: 0 when it points nowhere, else 1 + the deepest
     table it points to; NULL when a cycle can be reached from it."""
     nodes = _tables(profile)
@@ -33,7 +34,7 @@ def reference_chain_depth(profile: DataFrame, lookup: DataFrame, max_rounds: int
         nodes.join(out_deg, nodes.node == out_deg.src, "left")
         .select("node", F.when(F.col("deg").isNull(), F.lit(0)).cast("bigint").alias("level"))
     )
-    for _ in range(max_rounds):
+    while True:
         known = level.filter(F.col("level").isNotNull())
         # for each source: how many of its targets have a level, and the deepest
         reach = edges.join(known.select(F.col("node").alias("dst"), "level"), "dst", "left").groupBy("src").agg(
@@ -56,7 +57,7 @@ def reference_chain_depth(profile: DataFrame, lookup: DataFrame, max_rounds: int
     return nodes.join(level, "node", "inner").select(*T3, "level")
 
 
-def table_reference_components(profile: DataFrame, lookup: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def table_reference_components(profile: DataFrame, lookup: DataFrame) -> DataFrame:
     """Connected clusters of tables, ignoring edge direction; each is named by
     its smallest table name."""
     nodes = _tables(profile)
@@ -67,7 +68,7 @@ def table_reference_components(profile: DataFrame, lookup: DataFrame, max_rounds
         ).distinct()
     )
     label = cut_lineage(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         pushed = undirected.join(label.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b").groupBy(
             F.col("a").alias("node")
         ).agg(F.min("nl").alias("nl"))
@@ -82,15 +83,14 @@ def table_reference_components(profile: DataFrame, lookup: DataFrame, max_rounds
         label = nxt
         if changed == 0:
             break
-    sizes = label.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (
-        nodes.join(label, "node")
-        .join(sizes, "label")
-        .select(*T3, F.col("label").alias("component"), F.col("size").cast("bigint"))
+    members = nodes.join(label, "node")
+    clusters = members.groupBy("label").agg(
+        F.min(F.concat_ws(".", *T3)).alias("component"), F.count(F.lit(1)).cast("bigint").alias("size")
     )
+    return members.join(clusters, "label").select(*T3, "component", "size")
 
 
-def transitive_reference_closure(lookup: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def transitive_reference_closure(lookup: DataFrame) -> DataFrame:
     """Every (from_table, to_table) pair joined by a chain of references, with
     the fewest hops. Breadth-first: each round extends only the new pairs."""
     edges = cut_lineage(table_edges(lookup))
@@ -100,7 +100,7 @@ def transitive_reference_closure(lookup: DataFrame, max_rounds: int = 10_000) ->
         )
     )
     frontier = known
-    for _ in range(max_rounds):
+    while True:
         step = frontier.join(edges, frontier.to_table == edges.src).select(
             "from_table", F.col("dst").alias("to_table"), (F.col("hops") + 1).alias("hops")
         ).filter(F.col("from_table") != F.col("to_table"))
@@ -110,4 +110,5 @@ def transitive_reference_closure(lookup: DataFrame, max_rounds: int = 10_000) ->
             break
         known = cut_lineage(known.unionByName(fresh))
         frontier = fresh
-    return known
+    dotted = {c: F.translate(c, "\0", ".") for c in ("from_table", "to_table")}
+    return known.withColumns(dotted)

@@ -14,7 +14,7 @@ many primary keys share a popular name such as ``id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyscope.schemas import K4, PK_POINTER, PROFILE_COLUMNS, T3
@@ -146,10 +146,15 @@ def unresolved_key_columns(profile: DataFrame) -> DataFrame:
     )
 
 
+def table_node(*names: str) -> Column:
+    """The three names of a table in one text that keeps them apart, whatever dots they have."""
+    return F.concat_ws("\0", *names)
+
+
 def table_edges(lookup: DataFrame) -> DataFrame:
-    """Table-level reference edges (src -> dst) from linked non-PK rows."""
-    name = F.concat_ws(".", *T3)
-    dst = F.concat_ws(".", *[c + "_pk" for c in T3])
+    """Table-level reference edges (src -> dst) from linked non-PK rows, as :func:`table_node` names tables."""
+    name = table_node(*T3)
+    dst = table_node(*[c + "_pk" for c in T3])
     return (
         lookup.filter((F.col("is_pk") != 1) & F.col("table_name_pk").isNotNull())
         .select(name.alias("src"), dst.alias("dst"))

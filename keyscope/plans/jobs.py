@@ -299,6 +299,11 @@ def inherit_table_pk_names(spark: SparkSession, folder: str, with_column: bool =
     return fill.inherit_table_pk_names(_lookup(spark, folder), with_column)
 
 
+def repair_pk_pointers(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill missing key pointers, bring every row's key figures up to date and classify again."""
+    return fill.repair_pk_pointers(inherit_table_pk_names(spark, folder, with_column=True))
+
+
 def inherit_table_pk_full(spark: SparkSession, folder: str) -> DataFrame:
     """Optional fill: non-key columns missing PK fields copy all twelve."""
     return fill.inherit_table_pk_full(_lookup(spark, folder))
@@ -424,12 +429,19 @@ def _value_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_value_top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The most frequent values of every key column of the exports."""
-    return _union([quality.top_k_values(df, name, k) for name, df in _sources(spark, folder).items()])
+    return _union(
+        [quality.key_value_top_k(quality.key_value_counts(df, name), k) for name, df in _sources(spark, folder).items()]
+    )
 
 
 def key_skew_report(spark: SparkSession, folder: str, threshold: float = 0.01) -> DataFrame:
     """Key values holding at least ``threshold`` of their column's rows."""
-    return _union([quality.skewed_values(df, name, threshold) for name, df in _sources(spark, folder).items()])
+    return _union(
+        [
+            quality.key_skew_report(quality.key_value_counts(df, name), quality.non_null_rows(df, name), threshold)
+            for name, df in _sources(spark, folder).items()
+        ]
+    )
 
 
 def key_functional_dependencies(spark: SparkSession, folder: str) -> DataFrame:
@@ -440,13 +452,11 @@ def key_functional_dependencies(spark: SparkSession, folder: str) -> DataFrame:
 def composite_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of key columns of each export tested as a two-column key.
 
-    On large tables a first pass finds the columns that are unique on their
-    own, whose pairs then need no distinct count (they are the costliest);
-    small tables skip that pass.
+    A first pass finds the columns that are unique on their own, whose pairs
+    then need no distinct count (they are the costliest).
     """
     src = _sources(spark, folder)
-    large = {name: df for name, df in src.items() if df.count() >= quality.CANDIDATE_MIN_ROWS}
-    stats = _union([profile.key_column_stats(df, name) for name, df in large.items()]).collect() if large else []
+    stats = _union([profile.key_column_stats(df, name) for name, df in src.items()]).collect()
     parts = []
     for name, df in src.items():
         mine = [r for r in stats if r["table_name"] == name]

@@ -15,6 +15,7 @@ store (configure the RocksDB provider for large states).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,12 +41,39 @@ def read_stream(
     files_per_batch: int | None = None,
     pattern: str | None = None,
 ) -> DataFrame:
-    """Files named ``name.parquet*`` (or matching ``pattern``) arriving in
-    ``folder``, read as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern or f"{name}.parquet*")
+    """The table ``name`` of ``folder`` as a stream of files.
+
+    If ``name.parquet`` is a folder of part files, these are read. Otherwise
+    files named ``name.parquet*`` (or matching ``pattern``) arrive in ``folder``.
+    """
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    table = f"{folder}/{name}.parquet"
+    if pattern is None and _is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", pattern or f"{name}.parquet*").parquet(folder)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the first file under a path lies deeper than the path itself."""
+    try:
+        first = spark.read.format("binaryFile").load(path).select("path").first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return first is not None and not first.path.endswith("/" + path.rstrip("/").rsplit("/", 1)[-1])
+
+
+def _read_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """What a stream has written so far; nothing if it has not written yet. Other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -90,7 +118,9 @@ def start_key_profile(
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
-    distinct = long_form.filter(F.col("value").isNotNull()).dropDuplicates(["column_name", "value"])
+    # a value that most rows hold leaves each Arrow batch once, not once per row
+    fewer = long_form.filter(F.col("value").isNotNull()).mapInArrow(_distinct_in_batches, "column_name string, value string")
+    distinct = fewer.dropDuplicates(["column_name", "value"])
     q_distinct = (
         distinct.writeStream.outputMode("append")
         .format("parquet")
@@ -102,17 +132,20 @@ def start_key_profile(
     return [q_counts, q_distinct]
 
 
+def _distinct_in_batches(batches):
+    import pyarrow as pa
+
+    for batch in batches:
+        yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
+
+
 def key_profile_result(spark: SparkSession, table_name: str, out_dir: str) -> DataFrame:
     """The profile so far: total, NULL and distinct counts per key column."""
     counts = read_current(spark, out_dir + "/counts")
     if counts is None:
         counts = spark.createDataFrame([], "column_name string, total_rows bigint, null_rows bigint")
-    try:
-        distinct = spark.read.parquet(out_dir + "/distinct").groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("distinct_values")
-        )
-    except Exception:
-        distinct = spark.createDataFrame([], "column_name string, distinct_values bigint")
+    written = _read_written(spark, out_dir + "/distinct", "column_name string, value string")
+    distinct = written.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
     return counts.join(distinct, "column_name", "left").select(
         F.lit(table_name).alias("table_name"),
         "column_name",
@@ -172,10 +205,7 @@ def start_worklist(
 
 
 def worklist_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    try:
-        return spark.read.schema(WORKLIST_SCHEMA).parquet(out_dir + "/worklist")
-    except Exception:
-        return spark.createDataFrame([], WORKLIST_SCHEMA)
+    return _read_written(spark, out_dir + "/worklist", WORKLIST_SCHEMA)
 
 
 # -- change-aware upsert of a stream of profile rows ------------------------------

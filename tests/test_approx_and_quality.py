@@ -94,21 +94,12 @@ def test_dedupe_keeps_one_row_per_copy_group_and_quarantines_the_rest(spark):
     assert quality.extra_copies(dd).count() == 2
 
 
-def test_skewed_values_equal_the_full_count(spark, tables):
-    for name, df in tables.items():
-        counts = quality.key_value_counts(df, name)
-        totals = quality.non_null_rows(df, name)
-        full = sorted(tuple(r) for r in quality.key_skew_report(counts, totals, 0.01).collect())
-        fast = sorted(tuple(r) for r in quality.skewed_values(df, name, 0.01, min_rows=0).collect())
-        assert fast == full
-
-
 def test_skewed_values_on_made_up_hot_key(spark):
     rnd = random.Random(9)
     # made-up column: value 7 holds a third of the rows, the rest are spread thin
     rows = [(7 if rnd.random() < 1 / 3 else rnd.randint(100, 100000), rnd.choice([None, "a", "b"])) for _ in range(30000)]
     df = spark.createDataFrame(rows, "k_id long, s_id string").repartition(6)
-    got = {(r.column_name, r.value): r.rows for r in quality.skewed_values(df, "t", 0.01, min_rows=0).collect()}
+    got = {(r.column_name, r.value): r.rows for r in quality.key_skew_report(quality.key_value_counts(df, "t"), quality.non_null_rows(df, "t"), 0.01).collect()}
     from collections import Counter
 
     want = {}
@@ -118,20 +109,3 @@ def test_skewed_values_on_made_up_hot_key(spark):
             if n >= 0.01 * len(vals):
                 want[(col, str(v))] = n
     assert got == want
-
-
-def test_top_k_from_candidates_equals_the_full_count(spark, tables):
-    for name, df in tables.items():
-        full = sorted(tuple(r) for r in quality.key_value_top_k(quality.key_value_counts(df, name), 10).collect())
-        fast = sorted(tuple(r) for r in quality.top_k_values(df, name, 10, min_rows=0).collect())
-        assert fast == full, name
-
-
-def test_top_k_from_candidates_on_made_up_skew(spark):
-    rnd = random.Random(4)
-    # made-up column: ten hot values over a thin tail, plus a flat id column
-    rows = [(rnd.choice(range(10)) if rnd.random() < 0.6 else rnd.randint(100, 50000), i) for i in range(20000)]
-    df = spark.createDataFrame(rows, "hot_id long, row_id long").repartition(5)
-    full = sorted(tuple(r) for r in quality.key_value_top_k(quality.key_value_counts(df, "t"), 5).collect())
-    fast = sorted(tuple(r) for r in quality.top_k_values(df, "t", 5, counters=100, min_rows=0).collect())
-    assert fast == full

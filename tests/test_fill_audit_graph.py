@@ -111,7 +111,7 @@ def test_graph_jobs_against_brute_force(spark):
     assert depth == {"C": 0, "B": 1, "A": 2, "D": 2, "E": None, "F": None, "G": 0}
     comp = {r.table_name: (r.component, r.size) for r in graph.table_reference_components(prof, lk).collect()}
     assert comp["A"] == comp["D"] == ("d.s.A", 4) and comp["E"] == ("d.s.E", 2) and comp["G"] == ("d.s.G", 1)
-    edges = {(r.src, r.dst) for r in graph.table_edges(lk).collect()}
+    edges = {(r.src.replace("\0", "."), r.dst.replace("\0", ".")) for r in graph.table_edges(lk).collect()}
     closure = {(r.from_table, r.to_table): r.hops for r in graph.transitive_reference_closure(lk).collect()}
     assert closure == {k: v for k, v in _brute_closure(edges).items() if k[0] != k[1]}
 
@@ -137,3 +137,38 @@ def test_seed_leaves_partly_filled_pk_pointers_and_propagate_copies_nulls(spark)
     ).select(*LOOKUP_COLUMNS)
     kept = {r.table_name: r for r in fill.propagate_pk_metrics(other_case).collect()}
     assert kept["Order"].table_name_pk == "STATUS" and kept["Order"].pk_num_fk_columns == 2
+
+
+def test_repair_gives_borrowed_pointers_their_keys_figures(spark, sf001):
+    from keyscope.operators import fill
+    from keyscope.plans import jobs
+
+    before = jobs.inherit_table_pk_names(spark, sf001, with_column=True).cache()
+    after = fill.repair_pk_pointers(before).cache()
+    assert after.count() == before.count()
+    keys = {tuple(r)[:4]: r for r in after.filter("is_pk = 1").collect()}
+    pointed = 0
+    for r in after.collect():
+        key = keys.get((r.database_name_pk, r.schema_name_pk, r.table_name_pk, r.column_name_pk))
+        if key is not None:
+            pointed += 1
+            assert (r.is_pk_pk, r.total_rows_pk, r.distinct_values_pk, r.load_ts_pk) == (1, key.total_rows, key.distinct_values, key.load_ts)
+            assert (r.pk_lookup_score, r.lookup_class) == (key.pk_lookup_score, key.lookup_class)
+    assert pointed > 0
+    assert fill.repair_pk_pointers(after).exceptAll(after).count() == 0
+
+
+def test_names_with_dots_stay_apart(spark):
+    from keyscope.operators import graph
+    from keyscope.schemas import T3
+
+    # made-up tables: a.b + c and a + b.c read the same once joined by dots
+    tables = [("d", "a.b", "c"), ("d", "a", "b.c"), ("d", "a", "z")]
+    profile = spark.createDataFrame(tables, T3)
+    links = [("d", "a", "b.c", 0, "d", "a", "z")]
+    lookup = spark.createDataFrame(links, [*T3, "is_pk", *(c + "_pk" for c in T3)])
+    depth = {tuple(r)[:3]: r.level for r in graph.reference_chain_depth(profile, lookup).collect()}
+    assert depth == {tables[0]: 0, tables[1]: 1, tables[2]: 0}
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in graph.table_reference_components(profile, lookup).collect()}
+    assert found == {tables[0]: ("d.a.b.c", 1), tables[1]: ("d.a.b.c", 2), tables[2]: ("d.a.b.c", 2)}
+    assert [tuple(r) for r in graph.transitive_reference_closure(lookup).collect()] == [("d.a.b.c", "d.a.z", 1)]

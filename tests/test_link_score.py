@@ -107,43 +107,23 @@ def test_one_output_row_per_key_and_shared_scores(spark, sf001):
     assert lookup.filter((F.col("lookup_class") == "STRONG") & ~F.col("is_lookup_flag")).count() == 0
 
 
-def test_three_large_tables_without_shared_names(spark):
-    """Three tables of one database, each in its own schema: no column names a
-    primary key of another table, so only the keys link, to themselves."""
-    rows = [
-        ("db", "geo", "Site", "SiteId", 1, 19_211_293, 19_211_293),
-        ("db", "geo", "Site", "CityId", 0, 19_211_293, 34_785),
-        ("db", "geo", "Site", "StateId", 0, 19_211_293, 247),
-        ("db", "geo", "Site", "ZipId", 0, 19_211_293, 75_718),
-        ("db", "geo", "Site", "CountryId", 0, 19_211_293, 62),
-        ("db", "geo", "Site", "CellId", 0, 19_211_293, 0),
-        ("db", "trips", "History", "HistoryId", 1, 7_210_807, 7_210_807),
-        ("db", "trips", "History", "TripId", 0, 7_210_807, 94_076),
-        ("db", "trips", "History", "OrderId", 0, 7_210_807, 96_648),
-        ("db", "billing", "Bill", "BillId", 1, 496_334, 496_334),
-        ("db", "billing", "Bill", "UUID", 0, 496_334, 7_501),
-        ("db", "billing", "Bill", "TripId", 0, 496_334, 449_266),
-        ("db", "billing", "Bill", "PayeeId", 0, 496_334, 47_003),
-        ("db", "billing", "Bill", "CurrencyId", 0, 496_334, 3),
-        ("db", "billing", "Bill", "OrderId", 0, 496_334, 449_043),
-        ("db", "billing", "Bill", "StatusId", 0, 496_334, 7),
-        ("db", "billing", "Bill", "BatchId", 0, 496_334, 1),
-        ("db", "billing", "Bill", "TermsId", 0, 496_334, 16),
-    ]
+def test_keys_nobody_refers_to(spark):
+    """A key without any reference links to itself only, whatever its size, and is no lookup."""
+    sizes = {"SMALL": 40, "MEDIUM": 60_000, "LARGE": 3_000_000}
+    rows = [("db", size, "Leaf", "LeafNo", 1, n, n) for size, n in sizes.items()]
+    rows += [("db", size, "Leaf", "Colour", 0, n, 7) for size, n in sizes.items()]
     got = by_key(discover_lookups(profile(spark, rows)))
-    assert len(got) == 18
-    for (schema, table, column), r in got.items():
-        assert r.is_lookup_flag is False and r.lookup_class == "OTHER"
-        if r.is_pk == 1:
-            assert (r.table_name_pk, r.column_name_pk, r.pk_num_fk_columns) == (table, column, 1)
-            assert r.pk_name_score == 0.0 and r.pk_avg_fk_ratio == 1.0
-            assert r.pk_lookup_score == 0.19030899869919438
-            assert r.pk_size_class == ("MEDIUM" if table == "Bill" else "LARGE")
-        else:
-            assert all(getattr(r, c) is None for c in (
-                "database_name_pk", "schema_name_pk", "table_name_pk", "column_name_pk", "is_pk_pk",
-                "total_rows_pk", "distinct_values_pk", "load_ts_pk", "pk_num_fk_columns", "pk_size_class",
-                "pk_name_score", "pk_avg_fk_ratio", "pk_lookup_score"))
+    # the names repeat between schemas, so each schema is looked at alone
+    for size, n in sizes.items():
+        alone = by_key(discover_lookups(profile(spark, [r for r in rows if r[1] == size])))
+        key, other = alone[(size, "Leaf", "LeafNo")], alone[(size, "Leaf", "Colour")]
+        assert (key.table_name_pk, key.column_name_pk, key.pk_num_fk_columns) == ("Leaf", "LeafNo", 1)
+        assert (key.pk_size_class, key.pk_avg_fk_ratio, key.pk_name_score) == (size, 1.0, 0.0)
+        assert key.is_lookup_flag is False and key.total_rows_pk == n
+        assert other.table_name_pk is None and other.pk_lookup_score is None and other.lookup_class == "OTHER"
+        if size != "SMALL":
+            assert key.pk_lookup_score == 0.19030899869919438 and key.lookup_class == "OTHER"
+    assert len(got) == len(rows)
 
 
 def test_link_scope_and_name_prefix_are_options(spark):

@@ -87,3 +87,16 @@ def test_preview_rows_are_input_rows(spark, sf001):
     shown = Counter(tuple(r) for r in jobs.preview_rows(spark, sf001, n=7).collect())
     assert sum(shown.values()) == min(7, sum(source.values()))
     assert all(source[row] >= n for row, n in shown.items())
+
+
+def test_streams_read_folder_exports_like_single_files(spark, sf001, tmp_path):
+    from keyscope.plans import jobs
+
+    names = ("trip_history", "job_registry", "key_profile")
+    for name in names:
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (jobs.streaming_key_profile, jobs.late_history_rows, jobs.streaming_worklist, jobs.streaming_profile_upsert):
+        whole, parts = (job(spark, folder) for folder in (sf001, str(tmp_path)))
+        assert whole.count() == parts.count() > 0
+        if job is not jobs.streaming_profile_upsert:  # equal load times can be applied in either order there
+            assert whole.exceptAll(parts).count() == 0
