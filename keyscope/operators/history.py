@@ -116,5 +116,6 @@ def update_history(spark: SparkSession, history_path: str, profile: DataFrame) -
     versions = cut_lineage(profile_versions(rows))
     versions.filter(~F.col("is_current")).write.mode("append").parquet(closed_path)
     publish(versions.filter(F.col("is_current")), current_path)
-    closed = spark.read.schema(HISTORY_SCHEMA).parquet(closed_path)
+    # a run that stopped before it published has appended the same closed versions already
+    closed = spark.read.schema(HISTORY_SCHEMA).parquet(closed_path).dropDuplicates([*K4, "valid_from"])
     return closed.unionByName(read_current(spark, current_path, closed.schema))

@@ -280,3 +280,36 @@ def test_exact_row_counts_come_from_the_counting_scan(spark, sf001):
         assert {v for (t, _), v in got.items() if t == name} == {n}
     df = spark.range(5).select(F.col("id").alias("a_id"), (F.lit(1) / (F.col("id") - F.col("id"))).alias("b_id"))
     assert count_table(df, ["a_id", "b_id"]) == (5, {"a_id": 5, "b_id": None})
+
+
+def test_row_checks_read_plain_table_names_and_refuse_writes(spark, tmp_path):
+    from keyscope.plans.checks import run_checks
+
+    spark.range(3).write.mode("overwrite").saveAsTable("check_target")
+    tables = {"check_source": spark.range(5)}
+    queries = ["SELECT * FROM check_source WHERE id > 1", "SELECT * FROM {check_source}", "WITH s AS (SELECT 9L AS id) INSERT INTO check_target SELECT id FROM s"]
+    results, failures = run_checks(spark, [RowCheck(str(i), "db", q, 3) for i, q in enumerate(queries)], tables)
+    assert [r[3] for r in results.collect()] == [3, 3, 0] and len(failures) == 1
+    assert spark.table("check_target").count() == 3 and not spark.catalog.tableExists("check_source")
+    spark.sql("DROP TABLE check_target")
+
+
+def test_history_run_stopped_between_its_writes_leaves_no_repeats(spark, tmp_path, monkeypatch):
+    import datetime as dt
+
+    from keyscope.operators import history
+
+    def load(day, rows):
+        return ("d", "s", "t", "XId", 1, rows, rows, dt.datetime(2025, 1, day))
+
+    def profile(*rows):
+        return spark.createDataFrame(list(rows), history.HISTORY_SCHEMA.split(", valid_from")[0] + ", load_ts timestamp")
+
+    path = str(tmp_path / "history")
+    history.update_history(spark, path, profile(load(1, 10)))
+    both = profile(load(1, 10), load(2, 20))
+    with monkeypatch.context() as patch:
+        patch.setattr(history, "publish", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            history.update_history(spark, path, both)
+    assert history.update_history(spark, path, both).count() == 2
