@@ -166,28 +166,32 @@ def catalog_inventory(spark: SparkSession, folder: str) -> DataFrame:
 # -- profiling and the stored profile --------------------------------------------
 
 
-def profile_keys(spark: SparkSession, folder: str, load_ts=EXPORT_AS_OF) -> DataFrame:
-    """The profile batch of one run, staged for the merge."""
+def profile_keys(spark: SparkSession, folder: str, load_ts=EXPORT_AS_OF, manifest: dict | None = None) -> DataFrame:
+    """The profile batch of one run, staged for the merge.
+
+    ``manifest`` names the export that holds each catalog table, by database,
+    schema and table; so do the two jobs below.
+    """
     run = ProfileRun(spark, new_run_dir(spark, "profile_keys"), load_ts)
     return run.run(
-        _worklist(spark, folder), read_catalog(spark, folder), read_exports(spark, folder)
+        _worklist(spark, folder), read_catalog(spark, folder), read_exports(spark, folder, manifest)
     )
 
 
-def store_profile(spark: SparkSession, folder: str, load_ts=EXPORT_AS_OF) -> DataFrame:
+def store_profile(spark: SparkSession, folder: str, load_ts=EXPORT_AS_OF, manifest: dict | None = None) -> DataFrame:
     """Profile the worklist and merge the batch into the stored profile."""
     state = new_run_dir(spark, "store_profile")
     run = ProfileRun(spark, run_folder(state, load_ts), load_ts)
     return run.profile_and_merge(
         _worklist(spark, folder),
         read_catalog(spark, folder),
-        read_exports(spark, folder),
+        read_exports(spark, folder, manifest),
         state + "/key_profile",
         seed=_profile(spark, folder),
     )
 
 
-def full_lookup_refresh(spark: SparkSession, folder: str, load_ts=EXPORT_AS_OF) -> DataFrame:
+def full_lookup_refresh(spark: SparkSession, folder: str, load_ts=EXPORT_AS_OF, manifest: dict | None = None) -> DataFrame:
     """Worklist, profile, merge, discovery, publish and audit in one run."""
     state = new_run_dir(spark, "full_lookup_refresh")
     return refresh_run(
@@ -195,7 +199,7 @@ def full_lookup_refresh(spark: SparkSession, folder: str, load_ts=EXPORT_AS_OF)
         state,
         read_registry(spark, folder),
         read_catalog(spark, folder),
-        read_exports(spark, folder),
+        read_exports(spark, folder, manifest),
         read_table(spark, folder, "lookup_registrations"),
         load_ts,
         profile_seed=_profile(spark, folder),

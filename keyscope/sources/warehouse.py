@@ -9,8 +9,10 @@ a catalog view's key are copies of one another and are collapsed on read.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from keyscope.schemas import REGISTRY_SCHEMA
@@ -32,6 +34,9 @@ CATALOG_KEYS: dict[str, list[str]] = {
 }
 
 
+LOG = logging.getLogger(__name__)
+
+
 def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:
     """Read one exported dataset; a declared schema skips inference."""
     reader = spark.read
@@ -75,6 +80,15 @@ def read_exports(
     folder: str,
     manifest: dict[tuple[str, str, str], str] | None = None,
 ) -> dict[tuple[str, str, str], DataFrame]:
-    """Exported source tables keyed by the catalog table they hold."""
-    manifest = DEFAULT_EXPORTS if manifest is None else manifest
-    return {t3: read_table(spark, folder, name) for t3, name in manifest.items()}
+    """Exported source tables keyed by the catalog table they hold.
+
+    An export that cannot be opened is logged and left out, so that a profile
+    run goes on and its columns get no distinct count.
+    """
+    exports = {}
+    for t3, name in (DEFAULT_EXPORTS if manifest is None else manifest).items():
+        try:
+            exports[t3] = read_table(spark, folder, name)
+        except PySparkException as error:
+            LOG.warning("export %s of %s cannot be read: %s", name, ".".join(t3), error.getCondition() or error)
+    return exports

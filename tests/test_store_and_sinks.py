@@ -313,3 +313,15 @@ def test_history_run_stopped_between_its_writes_leaves_no_repeats(spark, tmp_pat
         with pytest.raises(ZeroDivisionError):
             history.update_history(spark, path, both)
     assert history.update_history(spark, path, both).count() == 2
+
+
+def test_a_missing_export_gets_no_counts_and_the_run_goes_on(spark, sf001):
+    from keyscope.plans import jobs
+    from keyscope.sources.warehouse import DEFAULT_EXPORTS
+
+    lost, *kept = DEFAULT_EXPORTS
+    manifest = {**DEFAULT_EXPORTS, lost: "no_such_export"}
+    rows = jobs.profile_keys(spark, sf001, manifest=manifest).collect()
+    counted = {t3: {r.distinct_values is not None for r in rows if tuple(r)[:3] == t3} for t3 in DEFAULT_EXPORTS}
+    assert counted[lost] <= {False} and any(True in counted[t3] for t3 in kept)
+    assert len(rows) == jobs.profile_keys(spark, sf001).count()
