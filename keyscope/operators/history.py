@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyscope.config import DiscoveryConfig
+from keyscope.functions.scores import size_class
 from keyscope.schemas import K4, TRACKED_COUNTS
 from keyscope.session import cut_lineage
 from keyscope.sinks.merge import changed
@@ -86,6 +88,26 @@ def profile_coverage(key_columns: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+def lookup_growth(lookup: DataFrame, loads: DataFrame, cfg: DiscoveryConfig = DiscoveryConfig()) -> DataFrame:
+    """Row counts of each lookup or candidate key, load by load, with the change since the load before.
+
+    ``loads`` holds profile rows of any number of loads. Those without a row
+    count are left out; of several at one time the largest count is taken.
+    """
+    keys = lookup.filter((F.col("is_pk") == 1) & F.col("lookup_class").isin("STRONG", "CANDIDATE"))
+    counts = loads.filter(F.col("total_rows").isNotNull()).groupBy(*K4, "load_ts").agg(F.max("total_rows").alias("total_rows"))
+    before = F.lag("total_rows").over(Window.partitionBy(*K4).orderBy("load_ts"))
+    return keys.select(*K4, "lookup_class").join(counts, K4).withColumn("previous_rows", before).select(
+        *K4,
+        "lookup_class",
+        F.col("load_ts").alias("loaded_at"),
+        "total_rows",
+        "previous_rows",
+        (F.col("total_rows") - F.col("previous_rows")).alias("row_change"),
+        size_class(F.col("total_rows"), cfg).alias("pk_size_class"),
+    )
+
+
 def stale_profile_rows(profile: DataFrame, columns: DataFrame) -> DataFrame:
     """Stored profile rows whose column the catalog no longer has (exact names)."""
     names = columns.select(*K4).distinct()

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyscope.functions.names import KEY_NAME_SUFFIX, is_key_name, key_name_matches
-from keyscope.schemas import K4, PROFILE_COLUMNS, PROFILE_SCHEMA, T3
+from keyscope.functions.names import KEY_NAME_SUFFIX, is_key_name, key_name_matches, strip_space
+from keyscope.schemas import K4, PROFILE_COLUMNS, PROFILE_SCHEMA, T3, TRACKED_COUNTS
 from keyscope.session import table_concurrency
 from keyscope.sources.catalog import catalog_columns, pk_members, table_row_counts
 from keyscope.sources.warehouse import Catalog
@@ -259,14 +259,36 @@ def conform_profile(df: DataFrame, renames: dict[str, str] | None = None) -> Dat
 
 
 def coerce_counts(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Counts as nullable 64-bit integers; text that is not a whole number
-    becomes NULL (through decimal, so '7.0' gives 7 and '7.5' gives NULL)."""
-    out = {}
-    for c in columns:
-        text = F.trim(F.col(c).cast("string"))
-        dec = text.try_cast("decimal(38,10)")
-        out[c] = F.when(dec == F.floor(dec), dec.try_cast("bigint"))
-    return df.withColumns(out)
+    """Counts as nullable 64-bit integers; text that is not a whole decimal
+    number becomes NULL ('7.0' gives 7; '7.5', '7,000' and '7e3' give NULL)."""
+    whole = r"^([+-]?[0-9]+)(\.0*)?$"
+    return df.withColumns({c: F.regexp_extract(strip_space(c), whole, 1).try_cast("bigint") for c in columns})
+
+
+# Columns of a delivered profile batch, and what the profile calls them.
+LOAD_NAMES = {
+    "source_db": "database_name",
+    "source_schema": "schema_name",
+    "source_table": "table_name",
+    "source_column": "column_name",
+    "loaded_at": "load_ts",
+}
+
+
+def conform_loads(loads: DataFrame) -> DataFrame:
+    """Delivered profile rows under the profile's names, with counts as numbers."""
+    return conform_profile(coerce_counts(loads, TRACKED_COUNTS), LOAD_NAMES)
+
+
+def latest_loads(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of each key's latest load: the keys with one set of counts, and the rows
+    of those with several. Equal rows count once."""
+    rows = rows.select(*PROFILE_COLUMNS).distinct()
+    per_load = rows.groupBy(*K4, "load_ts").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct(*TRACKED_COUNTS)).alias("counts"))
+    last = per_load.groupBy(*K4).agg(F.max(F.struct("load_ts", "n", "counts")).alias("last"))
+    settled = last.where("last.n = 1").select(*K4, "last.counts.*", "last.load_ts").select(*PROFILE_COLUMNS)
+    conflicts = rows.join(last.where("last.n > 1").select(*K4, "last.load_ts"), [*K4, "load_ts"], "left_semi")
+    return settled, conflicts
 
 
 def union_profiles(parts: list[DataFrame], spark: SparkSession | None = None) -> DataFrame:

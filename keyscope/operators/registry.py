@@ -98,3 +98,29 @@ def unregistered_source_tables(
         .join(rows, ["database_name", "object_id"], "left")
         .select(*T3, "total_rows")
     )
+
+
+def missing_lookup_jobs(
+    registrations: DataFrame, registry: DataFrame, tables: DataFrame, updated_at, cfg: RegistryConfig = RegistryConfig()
+) -> DataFrame:
+    """New registry jobs for tables registered as lookups (decision YES) that no job ingests yet.
+
+    Registrations name catalog tables in any letter case; the jobs take the
+    catalog's spelling. Job ids follow the largest one in use, with gaps.
+    """
+    wanted = registrations.filter(F.upper(strip_space("decision")) == "YES").select(
+        *(F.lower(c).alias("l_" + n) for n, c in zip(T3, ("database_pk", "schema_pk", "table_pk"), strict=True))
+    )
+    named = tables.select(*T3, *(F.lower(c).alias("l_" + c) for c in T3))
+    found = named.join(wanted.distinct(), ["l_" + c for c in T3], "left_semi").select(*(strip_space(c).alias(c) for c in T3))
+    missing = found.distinct().join(build_worklist(registry, cfg), T3, "left_anti")
+    last = registry.agg(F.max("job_id")).first()[0] or 0
+    return missing.select(
+        *T3,
+        (F.lit(last + 1).cast("bigint") + F.monotonically_increasing_id()).alias("job_id"),
+        F.lit(cfg.source_type).alias("source_type"),
+        F.lit(cfg.table_type).alias("table_type"),
+        F.lit(True).alias("enabled"),
+        F.to_json(F.struct(*T3)).alias("source_config"),
+        F.lit(updated_at).cast("timestamp").alias("updated_at"),
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyscope.config import DiscoveryConfig
+from keyscope.functions.names import strip_space
 from keyscope.functions.scores import (
     capped_ratio,
     lookup_class,
@@ -90,3 +91,34 @@ def score_primary_keys(lookup: DataFrame) -> DataFrame:
         "pk_lookup_score",
         "lookup_class",
     )
+
+
+def evaluate_cutoffs(reviews: DataFrame, cutoffs: tuple[float, ...], cfg: DiscoveryConfig = DiscoveryConfig()) -> DataFrame:
+    """Precision and recall of the lookup score against people's decisions, one row per cut-off.
+
+    Each review (YES or NO; others are left out) is scored from the figures it
+    was made on. One scan serves all cut-offs.
+    """
+    size, name = size_class(F.col("total_rows"), cfg), name_score(F.col("table_name"), cfg)
+    judged = reviews.select(
+        F.upper(strip_space("decision")).alias("decision"),
+        F.coalesce(size.isin(*cfg.eligible_sizes) & (F.col("num_fk_columns") >= 1), F.lit(False)).alias("eligible"),
+        lookup_score(F.col("num_fk_columns"), F.col("avg_fk_ratio"), name, size, cfg).alias("score"),
+    )
+    yes, no = F.col("decision") == "YES", F.col("decision") == "NO"
+    rows, counts = [], [F.count_if(yes).alias("n_yes"), F.count_if(no).alias("n_no")]
+    for i, cutoff in enumerate(sorted(set(cutoffs))):
+        flagged = F.col("eligible") & (F.col("score") >= cutoff)
+        counts += [F.count_if(yes & flagged).alias(f"yes{i}"), F.count_if(no & flagged).alias(f"no{i}")]
+        rows.append(
+            F.struct(
+                F.lit(float(cutoff)).alias("cutoff"),
+                "n_yes",
+                "n_no",
+                F.col(f"yes{i}").alias("flagged_yes"),
+                F.col(f"no{i}").alias("flagged_no"),
+                F.try_divide(F.col(f"yes{i}"), F.col(f"yes{i}") + F.col(f"no{i}")).alias("precision"),
+                F.try_divide(F.col(f"yes{i}"), F.col("n_yes")).alias("recall"),
+            )
+        )
+    return judged.agg(*counts).select(F.inline(F.array(*rows)))

@@ -20,9 +20,10 @@ from pyspark.sql import types as T
 
 from keyscope.config import DiscoveryConfig, RegistryConfig
 from keyscope.functions.names import dotted, is_key_name
-from keyscope.operators import approx, audit, fill, graph, history, learn, link, profile, quality, registry, score
+from keyscope.operators import approx, audit, exports, fill, graph, history, learn, link, profile, quality, registry, score
 from keyscope.plans import checks as row_checks
-from keyscope.plans.refresh import ProfileRun, full_lookup_refresh as refresh_run, run_folder
+from keyscope.plans.refresh import ProfileRun, full_lookup_refresh as refresh_run, replace_databases, run_folder
+from keyscope.plans.refresh import store_profile as merge_batch
 from keyscope.schemas import K4, LOOKUP_SCHEMA, PROFILE_COLUMNS, PROFILE_SCHEMA, REGISTRY_SCHEMA, T3
 from keyscope.session import new_run_dir
 from keyscope.sinks.files import write_text_lines as write_lines
@@ -52,6 +53,27 @@ DEFAULT_REFERENCES = [
     ("bills", "order_id", "trip_history", "order_id"),
 ]
 
+# Exported tables searched for lookups by default, with their primary keys.
+EXPORT_PRIMARY_KEYS = {
+    "customer": ("c_custkey",),
+    "supplier": ("s_suppkey",),
+    "part": ("p_partkey",),
+    "orders": ("o_orderkey",),
+    "nation": ("n_nationkey",),
+    "region": ("r_regionkey",),
+    "events": ("event_id",),
+    "documents": ("doc_id",),
+    "embeddings": ("vec_id",),
+    "pages": ("page_id",),
+    "benchmark": ("item_id",),
+    "conversations": ("conv_id", "turn"),
+    "lineitem": (),
+    "labels": (),
+}
+
+# Tables searched by default for references that only their values show.
+VALUE_TABLES = ("sites", "trip_history", "bills", "customer", "supplier", "part", "orders", "lineitem", "nation", "region")
+
 # Site columns whose functional dependencies are tested.
 SITE_KEYS = ["city_id", "state_id", "zip_id", "country_id"]
 
@@ -90,9 +112,20 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 # -- registry and catalog --------------------------------------------------------
 
 
-def build_worklist(spark: SparkSession, folder: str) -> DataFrame:
+def build_worklist(spark: SparkSession, folder: str, cfg: RegistryConfig = RegistryConfig()) -> DataFrame:
     """The clean, distinct list of tables that enabled extraction jobs ingest."""
-    return _worklist(spark, folder)
+    return _worklist(spark, folder, cfg)
+
+
+def register_lookup_jobs(spark: SparkSession, folder: str, updated_at=EXPORT_AS_OF) -> DataFrame:
+    """Ingestion jobs for registered lookup tables that have none, appended to the registry; returns the new ones."""
+    run = new_run_dir(spark, "register_lookup_jobs")
+    reg = read_registry(spark, folder)
+    registrations = read_table(spark, folder, "lookup_registrations")
+    new = registry.missing_lookup_jobs(registrations, reg, read_catalog(spark, folder).tables, updated_at)
+    new = write_dataset(new, run + "/new_jobs")
+    publish(reg.unionByName(new.select(*reg.columns)), run + "/job_registry")
+    return new
 
 
 def registry_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,6 +239,36 @@ def full_lookup_refresh(spark: SparkSession, folder: str, load_ts=EXPORT_AS_OF,
     )
 
 
+def rebuild_database_profile(
+    spark: SparkSession,
+    folder: str,
+    cfg: RegistryConfig = RegistryConfig(databases=("fleet_ops",)),
+    load_ts=EXPORT_AS_OF,
+    manifest: dict | None = None,
+) -> DataFrame:
+    """Profile the databases of ``cfg`` afresh and replace their part of the stored profile.
+
+    Stale and repeated rows of these databases go; a database without new rows keeps its own.
+    """
+    state = new_run_dir(spark, "rebuild_database_profile")
+    run = ProfileRun(spark, run_folder(state, load_ts), load_ts)
+    batch = run.run(_worklist(spark, folder, cfg), read_catalog(spark, folder), read_exports(spark, folder, manifest))
+    return replace_databases(spark, state + "/key_profile", batch, seed=_profile(spark, folder))
+
+
+def import_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge profile batches delivered from outside into the stored profile.
+
+    Keys whose latest load holds different counts are written to a quarantine table instead.
+    """
+    state = new_run_dir(spark, "import_profile")
+    settled, conflicts = profile.latest_loads(profile.conform_loads(read_table(spark, folder, "profile_loads")))
+    write_dataset(conflicts, state + "/quarantine")
+    table = state + "/key_profile"
+    ensure_table(spark, table, PROFILE_SCHEMA, seed=_profile(spark, folder))
+    return merge_batch(spark, table, write_dataset(settled, state + "/batch"), only_newer=True)
+
+
 def profile_drift(spark: SparkSession, folder: str) -> DataFrame:
     """A fresh batch against the stored profile: new, gone, changed or same."""
     return history.profile_drift(_latest(spark, folder), profile_keys(spark, folder))
@@ -323,6 +386,17 @@ def table_lookup_dependencies(spark: SparkSession, folder: str) -> DataFrame:
     return audit.table_lookup_dependencies(_lookup(spark, folder))
 
 
+def lookup_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the lookup tables load by load: one that grows may stop being a lookup."""
+    loads = profile.conform_loads(read_table(spark, folder, "profile_loads"))
+    return history.lookup_growth(_lookup(spark, folder), loads)
+
+
+def evaluate_lookup_scores(spark: SparkSession, folder: str, cutoffs: tuple[float, ...] = (0.5, 0.6, 0.75)) -> DataFrame:
+    """How well cut-offs of the lookup score agree with people's decisions."""
+    return score.evaluate_cutoffs(read_table(spark, folder, "lookup_reviews"), cutoffs)
+
+
 def _audit(spark: SparkSession, folder: str, ignore_case: bool) -> DataFrame:
     regs = read_table(spark, folder, "lookup_registrations")
     return audit.unregistered_lookups(audit.lookup_candidates(_lookup(spark, folder)), regs, ignore_case)
@@ -517,6 +591,26 @@ def key_value_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return quality.key_value_overlap(_sources(spark, folder))
 
 
+def _open(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
+    """The named exports; one that cannot be read is logged and left out."""
+    return {name: df for (name,), df in read_exports(spark, folder, {(n,): n for n in names}).items()}
+
+
+def discover_export_lookups(
+    spark: SparkSession, folder: str, primary_keys: dict[str, tuple[str, ...]] | None = None
+) -> DataFrame:
+    """Lookup tables, and the columns that refer to them, among exported tables alone."""
+    primary_keys = EXPORT_PRIMARY_KEYS if primary_keys is None else primary_keys
+    return exports.export_lookups(exports.export_profile(spark, _open(spark, folder, primary_keys), primary_keys))
+
+
+def discover_value_references(
+    spark: SparkSession, folder: str, min_containment: float = 0.95, names: tuple[str, ...] = VALUE_TABLES
+) -> DataFrame:
+    """References between tables found from their values, whatever the columns are called."""
+    return exports.value_references({n: read_table(spark, folder, n) for n in names}, min_containment)
+
+
 def orphan_fk_values(spark: SparkSession, folder: str) -> DataFrame:
     """Referring values the referenced column lacks, with their row counts."""
     return quality.orphan_fk_values(DEFAULT_REFERENCES, _sources(spark, folder))
