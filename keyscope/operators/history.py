@@ -3,6 +3,8 @@ history, and rows whose column has left the catalog."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,13 +53,13 @@ def profile_versions(rows: DataFrame) -> DataFrame:
     The window runs per key over that key's loads, one row per run of the
     profiler, which stays small however large the profiled tables are.
     """
-    w = Window.partitionBy(*K4).orderBy("load_ts")
+    w = Window.partitionBy(*K4).orderBy("load_ts", *TRACKED_COUNTS)
     prev = {c: F.lag(c).over(w) for c in TRACKED_COUNTS}
     first = F.lag("load_ts").over(w).isNull()
     starts = rows.withColumn(
         "starts", first | changed(prev, {c: F.col(c) for c in TRACKED_COUNTS}, TRACKED_COUNTS)
     ).filter("starts")
-    wv = Window.partitionBy(*K4).orderBy("load_ts")
+    wv = Window.partitionBy(*K4).orderBy("load_ts", *TRACKED_COUNTS)
     return starts.select(
         *K4,
         *TRACKED_COUNTS,
@@ -115,6 +117,7 @@ def stale_profile_rows(profile: DataFrame, columns: DataFrame) -> DataFrame:
 
 
 HISTORY_SCHEMA = "database_name string, schema_name string, table_name string, column_name string, is_pk bigint, total_rows bigint, distinct_values bigint, valid_from timestamp, valid_to timestamp, is_current boolean"
+STORED_SCHEMA = HISTORY_SCHEMA + ", generation string"
 
 
 def update_history(spark: SparkSession, history_path: str, profile: DataFrame) -> DataFrame:
@@ -122,22 +125,32 @@ def update_history(spark: SparkSession, history_path: str, profile: DataFrame) -
 
     Closed versions are appended and never rewritten; the open (current)
     version of each key is a small published snapshot replaced on each run.
-    Only rows newer than a key's current version are read into the update,
-    so a run costs the new loads, not the whole history.
+    A load that arrives late can change versions that are already closed: the
+    key then starts a new generation, to which all its versions are appended,
+    and the snapshot says which generation of each key counts.
     """
     closed_path = history_path + "/closed"
     current_path = history_path + "/current"
     current = read_current(spark, current_path)
     if current is None:
-        current = spark.createDataFrame([], HISTORY_SCHEMA)
-    open_rows = current.select(*K4, *TRACKED_COUNTS, F.col("valid_from").alias("load_ts"))
-    newer = profile.join(current.select(*K4, "valid_from"), K4, "left").filter(
-        F.col("valid_from").isNull() | (F.col("load_ts") > F.col("valid_from"))
+        current = spark.createDataFrame([], STORED_SCHEMA)
+        closed = current
+    else:
+        closed = spark.read.schema(STORED_SCHEMA).parquet(closed_path)
+    of_key = current.select(*K4, "generation")
+    closed = closed.join(of_key, [*K4, "generation"], "left_semi")
+    known = closed.unionByName(current).select(*K4, *TRACKED_COUNTS, F.col("valid_from").alias("load_ts"))
+    versions = cut_lineage(profile_versions(known.unionByName(profile.select(*known.columns)).distinct()))
+
+    columns = versions.columns
+    outdated = closed.select(*columns).subtract(versions).select(*K4).distinct().withColumn("outdated", F.lit(True))
+    kept = F.when(F.col("outdated").isNull(), F.col("generation"))
+    versions = cut_lineage(
+        versions.join(of_key, K4, "left")
+        .join(outdated, K4, "left")
+        .select(*columns, F.coalesce(kept, F.lit(uuid.uuid4().hex)).alias("generation"))
     )
-    rows = open_rows.unionByName(newer.select(*K4, *TRACKED_COUNTS, "load_ts"))
-    versions = cut_lineage(profile_versions(rows))
-    versions.filter(~F.col("is_current")).write.mode("append").parquet(closed_path)
-    publish(versions.filter(F.col("is_current")), current_path)
-    # a run that stopped before it published has appended the same closed versions already
-    closed = spark.read.schema(HISTORY_SCHEMA).parquet(closed_path).dropDuplicates([*K4, "valid_from"])
-    return closed.unionByName(read_current(spark, current_path, closed.schema))
+    new = versions.filter(~F.col("is_current")).subtract(closed.select(*versions.columns))
+    new.write.mode("append").parquet(closed_path)
+    publish(versions.filter("is_current"), current_path)
+    return versions.select(*columns)

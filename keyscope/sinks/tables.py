@@ -99,14 +99,18 @@ def ensure_table(spark: SparkSession, table_path: str, schema: T.StructType, see
     return read_current(spark, table_path, schema)
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that Spark writes ``path`` with, and the path in it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def drop_own_folder(spark: SparkSession, path: str) -> bool:
     """Delete a folder this process wrote in the current run, through the
     Hadoop file system that Spark writes with. Callers pass only folders they
     created themselves; returns False when the file system is out of reach."""
     try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs, hpath = hadoop_path(spark, path)
         return bool(fs.delete(hpath, True))
     except Exception:
         return False

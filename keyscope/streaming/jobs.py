@@ -212,14 +212,14 @@ def worklist_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def upsert_sequence(state: DataFrame, rows: DataFrame) -> DataFrame:
-    """The profile after applying ``rows`` in load_ts order to ``state``.
+    """The profile after applying the rows of ``state`` and ``rows`` in load_ts order.
 
     For each key the final counts are those of its last row; the final
     load_ts is where the closing run of rows with those counts began (rows
     equal to the current state change nothing). Found with two grouped
     aggregates and one join, so a key with many rows is combined map-side.
     """
-    seq = F.struct(F.col("seq"), F.col("load_ts"))
+    seq = F.struct(F.col("load_ts"), F.col("seq"))
     all_rows = state.select(*PROFILE_COLUMNS, F.lit(0).alias("seq")).unionByName(
         rows.select(*PROFILE_COLUMNS, F.lit(1).alias("seq"))
     ).withColumn("pos", seq)
@@ -243,7 +243,13 @@ def upsert_sequence(state: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def start_profile_upsert(stream: DataFrame, table_path: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Apply each micro-batch of profile rows to the stored profile."""
+    """Apply each micro-batch of profile rows to the stored profile.
+
+    All rows are kept in a log beside it, so that one that arrives late takes
+    its place by load_ts. Only keys that the batch has are worked out again; a
+    batch logged twice changes nothing.
+    """
+    log = table_path + "/loads"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -253,7 +259,11 @@ def start_profile_upsert(stream: DataFrame, table_path: str, checkpoint_dir: str
         state = read_current(spark, table_path, PROFILE_SCHEMA)
         if state is None:
             state = spark.createDataFrame([], PROFILE_SCHEMA)
-        publish(upsert_sequence(state, batch), table_path, version=version)
+        batch.select(*PROFILE_COLUMNS).write.mode("append").parquet(log)
+        rows = spark.read.schema(PROFILE_SCHEMA).parquet(log)
+        keys = batch.select(*K4).distinct()
+        renewed = upsert_sequence(state.join(keys, K4, "left_semi"), rows.join(keys, K4, "left_semi"))
+        publish(state.join(keys, K4, "left_anti").unionByName(renewed), table_path, version=version)
 
     return (
         stream.writeStream.foreachBatch(apply)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 import os
 
 import pytest
@@ -102,16 +103,25 @@ def test_text_lines_go_to_exactly_the_requested_files_and_replace_earlier_ones(s
     assert len(glob.glob(text_folder(spark, folder).replace("file:", "") + "/part-*")) == 2
 
 
+@pytest.mark.parametrize(("rows", "tasks", "shards"), [(6, 6, 6), (2, 2, 5), (0, 1, 3), (40, 16, 8), (3, 1, 1)])
+def test_text_files_are_as_many_as_asked_for_few_rows_and_many_tasks(spark, rows, tasks, shards):
+    from keyscope.sinks.files import text_folder
+
+    folder = new_run_dir(spark, "test-text") + "/out"
+    lines = spark.range(0, rows, 1, tasks).select(F.col("id").cast("string").alias("line"))
+    assert sorted(int(r.line) for r in write_text_lines(lines, folder, shards).collect()) == list(range(rows))
+    assert len(glob.glob(text_folder(spark, folder).replace("file:", "") + "/part-*")) == shards
+
+
 def test_row_checks_cap_counts_write_json_and_fail_on_short_tables(spark):
     tables = {"big": spark.range(100).toDF("id"), "empty": spark.range(0).toDF("id")}
     out = new_run_dir(spark, "test-checks")
     ok = source_row_checks(spark, [RowCheck("big", "db", "big", 1)], tables, out + "/ok.jsonl")
     assert [(r.name, r.rows_returned) for r in ok.collect()] == [("big", 1)]
-    for path in glob.glob(out.replace("file:", "") + "/ok.jsonl/*.json"):
-        import json
-
-        for line in open(path):
-            json.loads(line)
+    with open(out.replace("file:", "") + "/ok.jsonl") as written:
+        assert [json.loads(line)["name"] for line in written] == ["big"]
+    with pytest.raises(FileExistsError):
+        source_row_checks(spark, [RowCheck("big", "db", "big", 1)], tables, out + "/ok.jsonl")
     with pytest.raises(CheckFailed):
         source_row_checks(spark, [RowCheck("empty", "db", "empty", 1)], tables, out + "/bad.jsonl")
 
@@ -132,6 +142,22 @@ def test_history_appends_versions_without_rewriting_closed_ones(spark):
     assert closed_files <= set(glob.glob(path.replace("file:", "") + "/closed/*.parquet"))
 
 
+def test_history_places_a_late_load_without_rewriting_closed_files(spark):
+    days = [dt.datetime(2026, 1, d, tzinfo=dt.timezone.utc) for d in range(1, 7)]
+    other = [("d", "s", "t", "other", 0, 1, 1, days[0]), ("d", "s", "t", "other", 0, 2, 1, days[1])]
+    on_time = [("d", "s", "t", "c", 0, n, 5, days[i]) for i, n in ((0, 10), (2, 20), (4, 30))]
+    late = [("d", "s", "t", "c", 0, 10, 5, days[3]), ("d", "s", "t", "c", 0, 10, 5, days[1])]
+    path = new_run_dir(spark, "test-history") + "/h"
+    update_history(spark, path, prof(spark, other + on_time))
+    files = {f: open(f, "rb").read() for f in glob.glob(path.replace("file:", "") + "/closed/*.parquet")}
+    rebuilt = update_history(spark, new_run_dir(spark, "test-history") + "/h", prof(spark, other + on_time + late))
+    for _ in range(2):
+        got = update_history(spark, path, prof(spark, other + on_time + late))
+        assert sorted(map(str, got.collect())) == sorted(map(str, rebuilt.collect()))
+        assert got.where("column_name = 'c'").count() == 4
+    assert files and all(open(f, "rb").read() == data for f, data in files.items())
+
+
 def test_hot_copy_groups_are_split_across_tasks(spark):
     from keyscope.operators.quality import dedupe_exact, extra_copies
 

@@ -100,3 +100,21 @@ def test_streams_read_folder_exports_like_single_files(spark, sf001, tmp_path):
         assert whole.count() == parts.count() > 0
         if job is not jobs.streaming_profile_upsert:  # equal load times can be applied in either order there
             assert whole.exceptAll(parts).count() == 0
+
+
+def test_upsert_stream_places_rows_that_arrive_in_a_later_batch(spark):
+    day = [dt.datetime(2026, 1, d, tzinfo=dt.timezone.utc) for d in range(1, 7)]
+    key, other = ("d", "s", "t", "a"), ("d", "s", "t", "b")
+    arrivals = [
+        [(*key, 0, 10, 5, day[0]), (*key, 0, 10, 5, day[4]), (*other, 0, 1, 1, day[0])],
+        [(*key, 0, 20, 5, day[2])],
+        [(*key, 0, 20, 5, day[1])],
+    ]
+    run = new_run_dir(spark, "test-upsert")
+    for rows in arrivals:
+        spark.createDataFrame(rows, PROFILE_SCHEMA).coalesce(1).write.mode("append").parquet(run + "/in")
+        stream = streams.read_stream(spark, run + "/in", "t", PROFILE_SCHEMA, pattern="part-*")
+        streams.run_available(streams.start_profile_upsert(stream, run + "/table", run + "/cp"))
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in streams.read_current(spark, run + "/table").collect()}
+    want = replay([r for rows in arrivals for r in rows])
+    assert got == {k: (*r[4:7], r[7].replace(tzinfo=None)) for k, r in want.items()}
