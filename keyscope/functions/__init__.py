@@ -6,7 +6,6 @@ from keyscope.functions.names import (
     json_scalar,
     key_name_matches,
     strip_space,
-    value_text,
 )
 from keyscope.functions.scores import (
     capped_ratio,
@@ -29,5 +28,4 @@ __all__ = [
     "name_score",
     "size_class",
     "strip_space",
-    "value_text",
 ]

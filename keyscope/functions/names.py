@@ -59,9 +59,3 @@ def key_name_matches(name: str, suffix: str = KEY_NAME_SUFFIX) -> bool:
 def dotted(*cols: str | Column) -> Column:
     """Join names with dots, e.g. database.schema.table.column."""
     return F.concat_ws(".", *[F.col(c) if isinstance(c, str) else c for c in cols])
-
-
-def value_text(col: Column | str) -> Column:
-    """The text of a key value: digits for integers, true/false, strings as is."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast(T.StringType())

@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 
 from keyscope.functions.names import KEY_NAME_SUFFIX, is_key_name, key_name_matches, strip_space
 from keyscope.schemas import K4, PROFILE_COLUMNS, PROFILE_SCHEMA, T3, TRACKED_COUNTS
-from keyscope.session import table_concurrency
 from keyscope.sources.catalog import catalog_columns, pk_members, table_row_counts
 from keyscope.sources.warehouse import Catalog
 
@@ -183,29 +182,6 @@ DISTINCT_SCHEMA = T.StructType(
 )
 
 
-def exported_distinct_counts(
-    spark: SparkSession,
-    keys: DataFrame,
-    exports: dict[tuple[str, str, str], DataFrame],
-    parallelism: int | None = None,
-) -> DataFrame:
-    """Distinct counts of the key columns of every exported worklist table.
-
-    Only the key columns of exported tables come to the driver (metadata);
-    each table is counted by its own job, several tables at a time.
-    """
-    if not exports:
-        return spark.createDataFrame([], DISTINCT_SCHEMA)
-    manifest = spark.createDataFrame([list(t) for t in exports], ",".join(f"{c} string" for c in T3))
-    wanted = keys.join(F.broadcast(manifest), T3, "left_semi").select(*K4).collect()
-    by_table: dict[tuple[str, str, str], list[str]] = {}
-    for r in wanted:
-        by_table.setdefault((r[0], r[1], r[2]), []).append(r[3])
-    return spark.createDataFrame(
-        count_tables(exports, by_table, table_concurrency(spark, parallelism)), DISTINCT_SCHEMA
-    )
-
-
 def count_tables(
     exports: dict[tuple[str, str, str], DataFrame],
     by_table: dict[tuple[str, str, str], list[str]],
@@ -228,20 +204,6 @@ def count_tables(
         return [row for rows in pool.map(one, items) for row in rows]
 
 
-def profile_keys(
-    spark: SparkSession,
-    worklist: DataFrame,
-    cat: Catalog,
-    exports: dict[tuple[str, str, str], DataFrame],
-    load_ts,
-    parallelism: int | None = None,
-) -> DataFrame:
-    """The profile batch: one row per key column of the worklist tables."""
-    keys = worklist_key_columns(worklist, cat)
-    counts = exported_distinct_counts(spark, keys, exports, parallelism)
-    return assemble_profile(keys, counts, load_ts)
-
-
 def conform_profile(df: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:
     """Rename source columns to the profile's names and keep them in order.
 

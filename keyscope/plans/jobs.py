@@ -416,8 +416,8 @@ def lookup_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """Unregistered or undecided lookup candidates; logs the alert message."""
-    # logged and returned: computed once, a lost block is recomputed
-    found = _audit(spark, folder, ignore_case=True).persist()
+    # logged and returned, computed once
+    found = write_dataset(_audit(spark, folder, ignore_case=True), new_run_dir(spark, "audit_lookups") + "/missing")
     audit.log_alert(audit.missing_lookup_report(found))
     return found
 
@@ -429,7 +429,8 @@ def unregistered_exact(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_lookup_report(spark: SparkSession, folder: str) -> DataFrame:
     """The one-line alert naming every unregistered lookup candidate."""
-    report = audit.missing_lookup_report(_audit(spark, folder, ignore_case=True)).persist()
+    report = audit.missing_lookup_report(_audit(spark, folder, ignore_case=True))
+    report = write_dataset(report, new_run_dir(spark, "missing_lookup_report") + "/report")
     audit.log_alert(report)
     return report
 
@@ -546,7 +547,8 @@ def declared_pk_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the declared PK columns of the exports hold unique, set values."""
     cat = read_catalog(spark, folder)
     src = _sources(spark, folder)
-    members = catalog_views.catalog_primary_keys(cat).select(*T3, "column_name").collect()
+    exported = spark.createDataFrame(list(DEFAULT_EXPORTS), ",".join(f"{c} string" for c in T3))
+    members = catalog_views.catalog_primary_keys(cat).select(*T3, "column_name").join(exported, T3, "left_semi").collect()
     parts = []
     for t3, name in DEFAULT_EXPORTS.items():
         cols = sorted({r["column_name"] for r in members if (r[0], r[1], r[2]) == t3})

@@ -13,10 +13,10 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -36,13 +36,20 @@ def new_version() -> str:
     return _now().strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def _commits(spark: SparkSession, table_path: str) -> DataFrame | None:
+def read_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None if nothing has been written there. Other errors are raised."""
     try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(table_path + "/_commits")
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def _commits(spark: SparkSession, table_path: str) -> DataFrame | None:
+    return read_written(spark, table_path + "/_commits", COMMIT_SCHEMA)
+
+
 def current_snapshot(spark: SparkSession, table_path: str) -> str | None:
     """Path of the newest committed snapshot, or None for a new table."""
     commits = _commits(spark, table_path)
@@ -52,12 +59,10 @@ def current_snapshot(spark: SparkSession, table_path: str) -> str | None:
     return row[0]["p"] if row else None
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> set[str]:
-    """Versions recorded in the table's commit log."""
+def is_committed(spark: SparkSession, table_path: str, version: str) -> bool:
+    """Whether the table's commit log has this version."""
     commits = _commits(spark, table_path)
-    if commits is None:
-        return set()
-    return {r[0] for r in commits.select("version").collect()}
+    return commits is not None and not commits.filter(F.col("version") == version).isEmpty()
 
 
 def publish(df: DataFrame, table_path: str, rows: int | None = None, version: str | None = None) -> str:

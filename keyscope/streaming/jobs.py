@@ -26,7 +26,7 @@ from keyscope.operators.profile import key_columns_of, quoted
 from keyscope.operators.quality import late_flag, utc_date
 from keyscope.operators.registry import worklist_rows
 from keyscope.schemas import K4, PROFILE_COLUMNS, PROFILE_SCHEMA, T3, TRACKED_COUNTS, WORKLIST_SCHEMA
-from keyscope.sinks.tables import committed_versions, publish, read_current
+from keyscope.sinks.tables import is_committed, publish, read_current, read_written
 
 # Process what has arrived, then stop; pass e.g. {"processingTime": "1 minute"}
 # to keep a job running as a service.
@@ -66,16 +66,6 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return first is not None and not first.path.endswith("/" + path.rstrip("/").rsplit("/", 1)[-1])
 
 
-def _read_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """What a stream has written so far; nothing if it has not written yet. Other errors are raised."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def run_available(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -87,7 +77,7 @@ def _publish_once(table_path: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         version = f"batch-{batch_id:012d}"
-        if version in committed_versions(batch.sparkSession, table_path):
+        if is_committed(batch.sparkSession, table_path, version):
             return
         publish(batch, table_path, version=version)
 
@@ -144,7 +134,10 @@ def key_profile_result(spark: SparkSession, table_name: str, out_dir: str) -> Da
     counts = read_current(spark, out_dir + "/counts")
     if counts is None:
         counts = spark.createDataFrame([], "column_name string, total_rows bigint, null_rows bigint")
-    written = _read_written(spark, out_dir + "/distinct", "column_name string, value string")
+    schema = "column_name string, value string"
+    written = read_written(spark, out_dir + "/distinct", schema)
+    if written is None:
+        written = spark.createDataFrame([], schema)
     distinct = written.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
     return counts.join(distinct, "column_name", "left").select(
         F.lit(table_name).alias("table_name"),
@@ -205,7 +198,8 @@ def start_worklist(
 
 
 def worklist_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_written(spark, out_dir + "/worklist", WORKLIST_SCHEMA)
+    written = read_written(spark, out_dir + "/worklist", WORKLIST_SCHEMA)
+    return spark.createDataFrame([], WORKLIST_SCHEMA) if written is None else written
 
 
 # -- change-aware upsert of a stream of profile rows ------------------------------
@@ -254,7 +248,7 @@ def start_profile_upsert(stream: DataFrame, table_path: str, checkpoint_dir: str
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = f"batch-{batch_id:012d}"
-        if version in committed_versions(spark, table_path):
+        if is_committed(spark, table_path, version):
             return
         state = read_current(spark, table_path, PROFILE_SCHEMA)
         if state is None:
