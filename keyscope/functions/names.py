@@ -20,6 +20,10 @@ UNICODE_SPACE_CLASS = (
 )
 _STRIP_PATTERN = f"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$"
 
+# What lies between the last match and the next number of a JSON text, strings
+# taken as a whole, and that number.
+_JSON_NUMBER = r'\G([^"\-0-9]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"\-0-9]*+)*+)(-?[0-9][-+.0-9eE]*+)'
+
 # A key-like column name ends in "id", in any letter case.
 KEY_NAME_SUFFIX = "id"
 
@@ -36,12 +40,18 @@ def json_scalar(config: Column | str, key: str) -> Column:
     Strings give themselves, numbers and booleans their JSON text. A missing
     key, JSON null, an object, an array, a NULL or an unparsable document
     gives NULL.
+
+    A parsed number no longer has its text (1.50 becomes 1.5), so numbers are
+    read from a copy of the document in which they stand in quotes.
     """
     c = F.col(config) if isinstance(config, str) else config
     value = F.try_variant_get(F.try_parse_json(c), f"$.{key}", "variant")
     kind = F.schema_of_variant(value)
     is_scalar = ~(kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "VOID"))
-    return F.when(is_scalar, value.cast(T.StringType()))
+    numbers_quoted = F.regexp_replace(c, F.lit(_JSON_NUMBER), F.lit('$1"$2"'))
+    return F.when(kind.isin("STRING", "BOOLEAN"), value.cast(T.StringType())).when(
+        is_scalar, F.try_variant_get(F.try_parse_json(numbers_quoted), f"$.{key}", "string")
+    )
 
 
 def is_key_name(col: Column | str, suffix: str = KEY_NAME_SUFFIX) -> Column:

@@ -17,6 +17,12 @@ def test_json_scalar_keeps_scalars_only(spark):
     rows = [
         ('{"a": "x"}', "x"),
         ('{"a": 12}', "12"),
+        ('{"a": 1.50}', "1.50"),
+        ('{"b": [2, "1 \\" 3"], "a": -10.0}', "-10.0"),
+        ('{"b": {"a": 7}, "a":1e3, "c": "4"}', "1e3"),
+        ('{"a": 12345678901234567890123456789012345678901234.50}', "12345678901234567890123456789012345678901234.50"),
+        ('{"a": "1.50"}', "1.50"),
+        ('{"a": 01}', None),
         ('{"a": true}', "true"),
         ('{"a": null}', None),
         ('{"a": {"b": 1}}', None),
