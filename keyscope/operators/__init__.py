@@ -8,7 +8,7 @@ fill      optional pointer fills and pointer repairs of the lookup table
 audit     candidates, unregistered lookups, alert message, registration checks
 graph     table reference graph: chain depth, clusters, reachability
 quality   checks over exported tables: counts, top-k, skew, containment, keys
-approx    HLL distinct counts, Misra-Gries heavy hitters, sampled containment
+approx    sketched distinct counts and heavy hitters, sampled containment
 history   drift, version history and coverage of the stored profile
 learn     MLlib classifiers for lookup tables and primary-key columns
 """

@@ -3,11 +3,9 @@
 * Distinct counts use Spark's HyperLogLog sketch aggregate (Apache
   DataSketches, 2^14 buckets, about 0.8% standard error), merged map-side:
   one small binary sketch per column and task crosses the shuffle.
-* Heavy hitters use a Misra-Gries summary of ``counters`` entries per column,
-  built per partition over Arrow batches (``mapInArrow``) and merged by
-  summation. Every count
-  is under-estimated by at most N / (counters + 1), so with the default 2,000
-  counters a share is known to within 0.0005 and memory per task is bounded.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``), one per
+  column and task, merged into one. With the default 2,000 counters a share is
+  known to within 0.0005 and memory per task is bounded.
 * Containment of a child column in a parent column uses coordinated hash
   samples: both columns keep the distinct values whose hash falls below the
   same cut, so a sampled child value is present in the parent exactly when it
@@ -17,10 +15,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +22,9 @@ from keyscope.operators.profile import key_columns_of, quoted
 
 # log2 of the HLL sketch's bucket count: 14 gives about 0.8% standard error.
 HLL_LG_BUCKETS = 14
+# The frequent-items sketch errs by at most 3.5 / (4/3 of the items it tracks) of all
+# rows, so three items for each counter keep the error below one part in ``counters``.
+TRACKED_PER_COUNTER = 3
 
 
 def hll_distinct(col) -> F.Column:
@@ -60,104 +57,46 @@ def approx_distinct_counts(df: DataFrame, table_name: str, columns: list[str] |
     return df.agg(*aggs).select(F.lit(table_name).alias("table_name"), F.inline(rows))
 
 
-SUMMARY_SCHEMA = "column_name string, value string, cnt long, is_total boolean"
-
-
-def _misra_gries(columns: list[str], counters: int):
-    """Per-partition summaries of each column, over typed Arrow batches.
-
-    The returned function and its helpers are self-contained: tasks run it
-    without importing this package.
-    """
-
-    def reduce(counts, limit):
-        # Misra-Gries reduction: subtract the (limit+1)-th largest count
-        if len(counts) <= limit:
-            return counts
-        cut = counts.nlargest(limit + 1).iloc[-1]
-        counts = counts - cut
-        return counts[counts > 0]
-
-    def text(v):
-        # a value's text as Spark casts it: digits, true/false, strings as is
-        if isinstance(v, (bool, np.bool_)):
-            return "true" if v else "false"
-        return str(v)
-
-    def summarize(batches):
-        kept = {}
-        seen = dict.fromkeys(columns, 0)
-        for batch in batches:
-            for c in columns:
-                values = batch.column(c).drop_null()
-                if len(values) == 0:
-                    continue
-                seen[c] += len(values)
-                vc = pc.value_counts(values)
-                counts = pd.Series(vc.field("counts").to_numpy(), index=vc.field("values").to_pandas())
-                merged = counts if c not in kept else kept[c].add(counts, fill_value=0)
-                kept[c] = reduce(merged, counters)
-        names, texts, cnts, totals = [], [], [], []
-        for c, s in kept.items():
-            names += [c] * len(s)
-            texts += [text(v) for v in s.index]
-            cnts += [int(x) for x in s.values]
-            totals += [False] * len(s)
-        for c, n in seen.items():
-            if n:
-                names.append(c)
-                texts.append(None)
-                cnts.append(n)
-                totals.append(True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(names, pa.string()), pa.array(texts, pa.string()), pa.array(cnts, pa.int64()), pa.array(totals, pa.bool_())],
-            names=["column_name", "value", "cnt", "is_total"],
-        )
-
-    return summarize
-
-
 def approx_heavy_hitters(
     df: DataFrame, table_name: str, min_share: float = 0.01, counters: int = 2000, columns: list[str] | None = None
 ) -> DataFrame:
-    """Values with at least ``min_share`` of a column's non-NULL rows.
+    """Values with at least ``min_share`` of a column's non-NULL rows, one scan.
 
     Every such value is reported; nothing below min_share - 1/(counters+1) is.
-    ``share`` is the midpoint of the Misra-Gries bounds. Values reach Python
-    in their own type, column by column, without widening the rows.
+    ``share`` is at most 1/(counters+1) above the exact one and never below it.
     """
     columns = key_columns_of(df) if columns is None else columns
-    items, totals = heavy_candidates(df, columns, counters)
-    slack = 1.0 / (counters + 1)
-    low = F.col("cnt").cast("double") / F.col("n").cast("double")
+    typed = df.select(*[_countable(df, c).alias(f"c{i}") for i, c in enumerate(columns)])
+    items = TRACKED_PER_COUNTER * (counters + 1)
+    aggs = []
+    for i in range(len(columns)):
+        aggs.append(F.count(f"c{i}").alias(f"n{i}"))
+        aggs.append(F.expr(f"approx_top_k(c{i}, {items}, {items}) FILTER (WHERE c{i} IS NOT NULL)").alias(f"top{i}"))
+    found = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"n{i}").alias("n"),
+                F.transform(
+                    f"top{i}", lambda t: F.struct(t["item"].cast("string").alias("value"), t["count"].alias("cnt"))
+                ).alias("top"),
+            )
+            for i, c in enumerate(columns)
+        ]
+    )
+    share = F.col("cnt").cast("double") / F.col("n").cast("double")
     return (
-        items.join(F.broadcast(totals), "column_name")
-        .filter(low >= F.lit(min_share - slack))
-        .select(
-            F.lit(table_name).alias("table_name"),
-            "column_name",
-            "value",
-            (low + F.lit(slack / 2)).alias("share"),
-        )
+        typed.agg(*aggs)
+        .select(F.inline(found))
+        .select("column_name", "n", F.inline("top"))
+        .filter(share >= F.lit(min_share))
+        .select(F.lit(table_name).alias("table_name"), "column_name", "value", share.alias("share"))
     )
 
 
-def heavy_candidates(df: DataFrame, columns: list[str], counters: int) -> tuple[DataFrame, DataFrame]:
-    """Misra-Gries candidates and exact non-NULL row totals per column.
-
-    Every value holding more than 1/(counters+1) of its column's non-NULL
-    rows is among the candidates, and there are at most ``counters`` per
-    column, so the candidate table has a known size bound.
-    """
-    typed = df.select(
-        *[quoted(c) if df.schema[c].dataType.typeName() in ("integer", "long", "short", "byte", "string", "boolean")
-          else quoted(c).cast("string").alias(c) for c in columns]
-    )
-    summaries = typed.mapInArrow(_misra_gries(columns, counters), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("column_name", "value", "is_total").agg(F.sum("cnt").alias("cnt"))
-    totals = merged.filter("is_total").select("column_name", F.col("cnt").alias("n"))
-    items = merged.filter(~F.col("is_total")).select("column_name", "value", "cnt")
-    return items, totals
+def _countable(df: DataFrame, name: str):
+    kind = df.schema[name].dataType.typeName()
+    return quoted(name) if kind in ("integer", "long", "short", "byte", "string", "boolean") else quoted(name).cast("string")
 
 
 def _unit_hash(col) -> F.Column:
