@@ -6,8 +6,8 @@ profiled table, so it is metadata-sized, but the algorithms are still rounds
 of joins and grouped aggregates that Spark distributes. Each round's result is
 checkpointed to the shared folder, which keeps the plan short and lets a
 restarted task read the previous round instead of recomputing all of them.
-Rounds go on until nothing changes, at most as many as the longest chain (or the
-diameter) has tables.
+Rounds go on until nothing changes. Depth and reachability take as many as the
+longest chain has tables; clusters take fewer, as their paths shorten each round.
 """
 
 from __future__ import annotations
@@ -59,7 +59,11 @@ def reference_chain_depth(profile: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def table_reference_components(profile: DataFrame, lookup: DataFrame) -> DataFrame:
     """Connected clusters of tables, ignoring edge direction; each is named by
-    its smallest table name."""
+    its smallest table name.
+
+    A table takes the smallest label among its neighbours, then the label of
+    the table that this label names, which doubles the reach of each round.
+    """
     nodes = _tables(profile)
     e = table_edges(lookup)
     undirected = cut_lineage(
@@ -72,11 +76,9 @@ def table_reference_components(profile: DataFrame, lookup: DataFrame) -> DataFra
         pushed = undirected.join(label.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b").groupBy(
             F.col("a").alias("node")
         ).agg(F.min("nl").alias("nl"))
-        nxt = cut_lineage(
-            label.join(pushed, "node", "left").select(
-                "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-            )
-        )
+        near = cut_lineage(label.join(pushed, "node", "left").select("node", F.least("label", "nl").alias("label")))
+        named = near.select(F.col("node").alias("label"), F.col("label").alias("further"))
+        nxt = cut_lineage(near.join(named, "label").select("node", F.least("label", "further").alias("label")))
         changed = nxt.join(label.withColumnRenamed("label", "old"), "node").filter(
             F.col("label") != F.col("old")
         ).count()
@@ -108,7 +110,7 @@ def transitive_reference_closure(lookup: DataFrame) -> DataFrame:
         fresh = cut_lineage(step.join(known, ["from_table", "to_table"], "left_anti"))
         if fresh.isEmpty():
             break
-        known = cut_lineage(known.unionByName(fresh))
+        known = known.unionByName(fresh)
         frontier = fresh
     dotted = {c: F.translate(c, "\0", ".") for c in ("from_table", "to_table")}
     return known.withColumns(dotted)
