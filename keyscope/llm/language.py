@@ -125,7 +125,8 @@ def detect_language(docs: DataFrame, filters: Filters, *, id_col: str = "doc_id"
 
     def task(batches: Iterator) -> Iterator[list]:
         for batch in by_bytes(batches, 1 << 20):
-            packed, counts = sequences(batch.column(1).to_pylist())
+            found_texts = batch.column(1).to_pylist()
+            packed, counts = sequences(found_texts)
             answers = []
             found = places(packed, slots.shape[1])
             for row in slots:
@@ -142,7 +143,7 @@ def detect_language(docs: DataFrame, filters: Filters, *, id_col: str = "doc_id"
                 hits = np.maximum(hits - counts[:, None] * wrong, 0) / (1 - np.minimum(wrong, 0.99))
             best, total = hits.argmax(axis=1), hits.sum(axis=1)
             score = np.divide(hits.max(axis=1), total, out=np.zeros(len(counts)), where=total > 0)
-            letters = counts > 0
+            letters = np.array([any(map(str.isalpha, text)) for text in found_texts], bool)  # ½ and Ⅷ are none
             predicted = [languages[b] if ok and languages else UNKNOWN for b, ok in zip(best, letters, strict=True)]
             yield [batch.column(0), predicted, np.where(letters, score, 0.0)]
 

@@ -108,6 +108,8 @@ def blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
         if tag in INLINE:
             continue
         end_block()
+        if tag == "br":  # the paragraph goes on
+            continue
         paragraph_frame = False
         if closing:
             for i in range(len(within) - 1, -1, -1):
