@@ -13,10 +13,13 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from keyscope.llm.common import TEXT, by_bytes, map_texts, named, stored, texts
 
@@ -32,8 +35,10 @@ IDENTIFIER = re.compile(r"(?<![\w@.+-])[A-Za-z]{0,4}[/-]?[0-9][A-Za-z0-9/-]{3,30
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]")
 #: How far back the words of a pattern are looked for.
 REACH = 48
-#: A pattern must precede so many different identifiers, and this share of all that were seen.
-SUPPORT, LEAST_SHARE = 5, 1e-6
+#: A pattern must precede so many different identifiers.
+SUPPORT = 5
+#: Hash values by which words that are no pattern are passed over, a power of two.
+SLOTS = 1 << 22
 #: The share of personal data among all that follows a pattern from which on it is trusted, and rounds of scoring.
 TRUSTED, ROUNDS = 0.5, 4
 
@@ -48,53 +53,57 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     text has none; repeated rows are searched each.
     """
     rows = texts(docs, id_col, text_col)
-    found = stored(map_texts(rows, _find, f"spans {SPANS}, near {NEAR}"), "personal-data")
+    found = map_texts(rows, _find, f"spans {SPANS}, near {NEAR}")
+    # numbered before they are written, so that repeated rows stay apart
+    found = stored(found.select(F.struct(named(id_col)).alias("id"), "spans", "near", F.monotonically_increasing_id().alias("row")), "personal-data")
     trusted = trusted_patterns(rows, found)
-    if not trusted:
-        return found.select(named(id_col), "spans")
-
-    def task(batches: Iterator) -> Iterator[list]:
-        for batch in batches:
-            spans = [
-                own + [{"kind": "context", "start": x["start"], "end": x["end"]} for x in near if not x["seed"] and trusted & set(x["patterns"])]
-                for own, near in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)
-            ]
-            yield [batch.column(0), spans]
-
-    return map_texts(found, task, f"spans {SPANS}")
+    if trusted is None:
+        return found.select("id.*", "spans")
+    near = found.select("row", F.explode(F.filter("near", lambda x: ~x["seed"])).alias("near"))
+    near = near.select("row", "near.start", "near.end", F.explode("near.patterns").alias("pattern"))
+    span = F.struct(F.lit("context").alias("kind"), "start", "end")
+    context = near.join(trusted, "pattern", "left_semi").groupBy("row").agg(F.sort_array(F.collect_set(span)).alias("context"))
+    spans = F.when(F.col("context").isNull(), F.col("spans")).otherwise(F.concat("spans", "context"))
+    return found.select("id", "spans", "row").join(context, "row", "left").select("id.*", spans.alias("spans"))
 
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 NEAR = "array<struct<patterns: array<string>, identifier: string, seed: boolean, start: int, end: int>>"
 
 
-def trusted_patterns(rows: DataFrame, found: DataFrame) -> set[str]:
-    """Score the graph of patterns and identifiers; their number is bounded by LEAST_SHARE."""
+def trusted_patterns(rows: DataFrame, found: DataFrame) -> DataFrame | None:
+    """Score the graph of patterns and identifiers; one row per trusted ``pattern``, or None if no pattern has SUPPORT."""
     near = found.select(F.explode("near").alias("near")).select(
         F.explode("near.patterns").alias("pattern"), "near.identifier", "near.seed"
     )
     links = near.groupBy("pattern", "identifier").agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed"))
     links = stored(links, "personal-data")
-    total = links.agg(F.sum("n")).first()[0] or 0
-    frequent = links.groupBy("pattern").agg(F.count(F.lit(1)).alias("identifiers"), F.sum("n").alias("n"))
-    frequent = frequent.where((F.col("identifiers") >= SUPPORT) & (F.col("n") >= LEAST_SHARE * total))
-    patterns = {r.pattern for r in frequent.select("pattern").collect()}
-    if not patterns:
-        return set()
+    frequent = links.groupBy("pattern").agg(F.count(F.lit(1)).alias("identifiers")).where(F.col("identifiers") >= SUPPORT)
+    frequent = stored(frequent.select("pattern"), "personal-data")
+    sieve = sieve_of(frequent)
+    if not sieve.any():
+        return None
+
+    def passing(seen: Counter) -> dict[str, int]:
+        slots = np.fromiter((xxh64_intdigest(x, 42) & (SLOTS - 1) for x in seen), np.int64, len(seen))
+        return dict(compress(seen.items(), sieve[slots].tolist()))
 
     def count(batches: Iterator) -> Iterator[list]:
-        seen: Counter = Counter()
         for batch in by_bytes(batches):
-            for text in batch.column(1).to_pylist():
-                tokens = TOKEN.findall(text.lower())
-                seen.update(filter(patterns.__contains__, tokens))
-                seen.update(filter(patterns.__contains__, map(" ".join, zip(tokens, tokens[1:], strict=False))))
-        yield [pa.array(list(seen), pa.string()), list(seen.values())]
+            words, pairs = Counter(), Counter()
+            split = [TOKEN.findall(text.lower()) for text in batch.column(1).to_pylist()]
+            for tokens in split:
+                words.update(tokens)
+            single = passing(words)
+            for tokens in split:  # the last word of a frequent pair is frequent itself
+                pairs.update([f"{a} {b}" for a, b in zip(tokens, tokens[1:], strict=False) if b in single])
+            seen = single | passing(pairs)
+            yield [pa.array(list(seen), pa.string()), list(seen.values())]
 
     # how often each pattern occurs at all, whatever follows it
     occurrences = map_texts(rows.select(F.lit("").alias("pattern"), TEXT), count, "times long")
-    followed = occurrences.groupBy("pattern").agg(F.sum("times").alias("times"))
-    links = stored(links.join(F.broadcast(followed), "pattern"), "personal-data")
+    followed = occurrences.groupBy("pattern").agg(F.sum("times").alias("times")).join(frequent, "pattern", "left_semi")
+    links = stored(links.join(stored(followed, "personal-data"), "pattern"), "personal-data")
     scores = links.select("identifier", F.when(F.col("seed"), 1.0).otherwise(0.0).alias("score")).distinct()
     for _ in range(ROUNDS):
         by_pattern = (
@@ -104,11 +113,25 @@ def trusted_patterns(rows: DataFrame, found: DataFrame) -> set[str]:
         )
         by_pattern = stored(by_pattern, "personal-data")
         scores = (
-            links.join(F.broadcast(by_pattern), "pattern")
+            links.join(by_pattern, "pattern")
             .groupBy("identifier")
             .agg(F.max(F.when(F.col("seed"), 1.0).otherwise(F.col("trust"))).alias("score"))
         )
-    return {r.pattern for r in by_pattern.where(F.col("trust") >= TRUSTED).collect()}
+    return by_pattern.where(F.col("trust") >= TRUSTED).select("pattern")
+
+
+def sieve_of(patterns: DataFrame) -> np.ndarray:
+    """Which of SLOTS hash values the patterns have.
+
+    It has the same size for any number of patterns. What else passes it is
+    left out by a join, so it only saves counting most other words.
+    """
+    slot = F.xxhash64("pattern").bitwiseAND(F.lit(SLOTS - 1))
+    words = patterns.select(slot.alias("slot")).groupBy(F.expr("shiftright(slot, 6)").alias("word"))
+    table = words.agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow()
+    packed = np.zeros(SLOTS // 64, "<i8")
+    packed[table.column("word").to_numpy()] = table.column("bits").to_numpy()
+    return np.unpackbits(packed.view(np.uint8), bitorder="little").astype(bool)
 
 
 def _find(batches: Iterator) -> Iterator[list]:
