@@ -6,6 +6,7 @@ return documents with the columns they came with; the last returns token ids.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +15,15 @@ from keyscope.llm.common import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without a letter."""
+    """Drop documents without a language: null texts and texts without a letter.
+
+    This also holds where no document says its language, so that none can be learned.
+    """
     rows = docs.select(F.struct("*").alias("row"), "text")
-    found = language.detect_language(rows, language.train_language(docs), id_col="row")
+    filters = language.train_language(docs)
+    if not filters.languages:
+        filters = language.Filters(["any"], filters.slots, np.zeros(1))
+    found = language.detect_language(rows, filters, id_col="row")
     return found.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 

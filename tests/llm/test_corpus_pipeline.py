@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -43,5 +44,14 @@ def test_each_stage_keeps_what_it_should(spark, folder):
     assert kept[3] == kept[4] == [5, 6, 9, None]
 
 
+@pytest.mark.parametrize("column", ["lang", "doc_id"])
+def test_unlabelled_documents_stay(spark, folder, column):
+    rows = [(1, "A note on rivers", "en"), (2, None, "en"), (3, "12 34", "de"), (4, "Ein Satz", "de"), (5, "", "de")]  # made up
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs = docs.withColumn(column, F.lit(None).cast(docs.schema[column].dataType))
+    found = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert found.columns == docs.columns and sorted(r.text for r in found.collect()) == ["A note on rivers", "Ein Satz"]
+
+
 def test_no_documents(spark, folder):
     assert run_stages(spark, spark.createDataFrame([], COLUMNS), folder) == [[]] * 5
