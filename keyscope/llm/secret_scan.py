@@ -19,7 +19,13 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Strings that could be keys: long, unbroken, with a letter and a digit.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: What stands between the parts of one secret: the dot of a token, or a line break, also a quoted or written-out one.
+JOINT = re.compile(r"""\.|\\(?:r\\)?|["'\\n,+\x20\t]*\r?\n[\x20\t>#*"']*""")
+#: The short last line of a key, up to the line that ends it.
+LAST_LINE = re.compile(r"""((?:\\r)?\\n|["'\\n,+\x20\t]*\r?\n[\x20\t>#*"']*)([A-Za-z0-9+/]{1,15}={0,2})(?=["'\\rn,+\s>#*]*-----END)""")
 MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
+#: Part of a longer secret can have no digit.
+CASES = re.compile(r"[a-z][A-Z]")
 #: Words that say a secret is near, looked for this many characters before a candidate.
 SENSITIVE = re.compile(
     r"key|secret|token|passw|passphrase|pwd|credential|auth|bearer|private|signature|certificate", re.ASCII | re.IGNORECASE
@@ -50,10 +56,11 @@ def find_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
 
     ``assign`` is a value given to a password, secret, token or key; ``access``
     a cloud access key id; ``hex`` a long hexadecimal string. ``novel`` strings
-    stand near a sensitive word and overlap none of those; compressed together
-    with the text around them and a dictionary of common identifiers, they
-    still cost nearly their full length, as random keys do. Spans are in order
-    of start, then kind. A null or empty text has none; repeated rows are
+    stand near a sensitive word, or directly follow a string that does, as the
+    lines of a key and the parts of a token do, and overlap none of those;
+    compressed together with the text around them and a dictionary of common
+    identifiers, they still cost nearly their full length, as random keys do.
+    Spans are in order of start, then kind. A null or empty text has none; repeated rows are
     searched each.
     """
 
@@ -81,18 +88,34 @@ def spans_of(text: str, cost) -> list[tuple[int, str, int]]:
     found += [(m.start(), "access", m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
     known = sorted((a, b) for a, _, b in found)
-    at = 0
+    runs: list[list[tuple[int, int]]] = []  # strings in a sensitive context, with those that directly follow
     for m in CANDIDATE.finditer(text) if SENSITIVE.search(text) else ():
-        start, end = m.span()
-        while at < len(known) and known[at][1] <= start:
-            at += 1
-        if any(a < end and b > start for a, b in known[at : at + 3]) or not MIXED.search(m[0]):
-            continue
-        if not SENSITIVE.search(text, max(0, start - REACH), start):
-            continue
-        before, after = text[max(0, start - AROUND) : start], text[end : end + AROUND]
-        if cost(before + after + m[0]) - cost(before + after) >= NOVELTY * len(m[0]):
-            found.append((start, "novel", end))
+        start = m.start()
+        if runs and start - runs[-1][-1][1] <= REACH and JOINT.fullmatch(text, runs[-1][-1][1], start):
+            runs[-1].append(m.span())
+        elif SENSITIVE.search(text, max(0, start - REACH), start):
+            runs.append([m.span()])
+
+    def novel(string: str, start: int, end: int) -> bool:
+        around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
+        return cost(around + string) - cost(around) >= NOVELTY * len(string)
+
+    at = 0
+    for run in runs:
+        parts = []
+        for start, end in run:
+            while at < len(known) and known[at][1] <= start:
+                at += 1
+            if not any(a < end and b > start for a, b in known[at : at + 3]):
+                parts.append((start, end))
+        # the lines of a key resemble each other in their letters, so they are also judged as one string
+        whole = len(parts) > 1 and novel("".join([text[a:b] for a, b in parts]), run[0][0], run[-1][1])
+        for start, end in parts:
+            string = text[start:end]
+            if whole and (MIXED.search(string) or CASES.search(string)) or MIXED.search(string) and novel(string, start, end):
+                found.append((start, "novel", end))
+                if last := LAST_LINE.match(text, end):
+                    found.append((last.start(2), "novel", last.end(2)))
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[1])))
 
 
