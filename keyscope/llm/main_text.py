@@ -35,15 +35,28 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 UNCLOSED = frozenset("li dt dd tr td th".split())
 #: Elements, roles and words in class or id that mark the frame of a page.
 FRAME_TAGS = frozenset("nav footer aside form menu dialog".split())
-FRAME_WORDS = re.compile(
-    r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"[^"]*?|'[^']*?|)(?<![a-z])"""
-    r"(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo(?:tion)?s?|banners?|cookies?|consent|gdpr|notices?|alerts?|"
-    r"popups?|modals?|overlays?|paywall|newsletters?|subscribe|subscription|signup|login|search|share|sharing|social|"
-    r"related|recommended|trending|widgets?|side-?bars?|complementary|nav|navbar|navigation|menus?|menubar|breadcrumbs?|"
-    r"pagination|pager|foot|footer|contentinfo|masthead|site-?header|page-?header|top-?bar|skip-?link|"
-    r"comments?|comment-?list|discussion|disqus|replies|reply|responses|copyright|legal|disclaimer|tags)(?![a-z])",
-    re.I,
+#: Of these words, the ones for parts that can hold articles of their own, such as comments.
+SIDE = (
+    r"ads?|adverts?|advertisements?|sponsor(?:ed)?|promo(?:tion)?s?|related|recommended|trending|complementary|navigation|"
+    r"contentinfo|comments?|comment-?list|discussion|disqus|replies|reply|responses"
 )
+FRAME = (
+    rf"{SIDE}|banners?|cookies?|consent|gdpr|notices?|alerts?|popups?|modals?|overlays?|paywall|newsletters?|subscribe|"
+    r"subscription|signup|login|search|share|sharing|social|widgets?|side-?bars?|nav|navbar|menus?|menubar|breadcrumbs?|"
+    r"pagination|pager|foot|footer|masthead|site-?header|page-?header|top-?bar|skip-?link|copyright|legal|disclaimer|tags"
+)
+
+
+def _marked_by(words: str) -> re.Pattern:
+    """Any of the words in class, id or role, but not what says whether a page has such a part (no-sidebar, comments-open)."""
+    return re.compile(
+        r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"[^"]*?|'[^']*?|)(?<![a-z])(?<!\bno[-_])(?<!\bhas[-_])(?<!\bwith[-_])"""
+        rf"(?<!\bwithout[-_])(?:{words})(?![a-z])(?![-_](?:open|closed|enabled|disabled|on|off)(?![a-z]))",
+        re.I,
+    )
+
+
+FRAME_WORDS, SIDE_WORDS = _marked_by(FRAME), _marked_by(SIDE)
 ARTICLE_WORDS = re.compile(r"""\b(?:role\s*=\s*["']?(?:main|article)|itemprop\s*=\s*["']?articleBody)\b""", re.I)
 FEATURES = 8
 
@@ -71,7 +84,9 @@ def extract_main_text(pages: DataFrame, *, id_col: str = "page_id", html_col: st
 def blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
     """The text blocks of a page in order: text, words, share of linked words, in an article, in the frame."""
     found, parts, linked, links = [], [], [], 0
-    within: list[tuple[str, bool, bool]] = []  # open elements: tag, in an article, in the frame
+    within: list[tuple[str, bool, bool, int]] = []  # open elements: tag, in an article, in the frame by a tag, number
+    elements = Elements()
+    owners: list[int] = []  # the element of each block
     paragraph_frame = False
 
     def end_block() -> None:
@@ -79,8 +94,10 @@ def blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
         text = unescape("".join(parts)).split()
         if text:
             share = min(1.0, len(unescape(" ".join(linked)).split()) / len(text))
-            article, frame = within[-1][1:] if within else (False, False)
+            article, frame, element = within[-1][1:] if within else (False, False, 0)
             found.append((" ".join(text), len(text), share, article, frame or paragraph_frame))
+            owners.append(element)
+            elements.words[element] += len(text)
         parts.clear()
         linked.clear()
 
@@ -124,12 +141,59 @@ def blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
         elif tag not in VOID:
             if tag in UNCLOSED and within and within[-1][0] == tag:
                 within.pop()
-            article, frame = within[-1][1:] if within else (False, False)
+            article, frame, parent = within[-1][1:] if within else (False, False, 0)
             own = tag in ("article", "main") or bool(ARTICLE_WORDS.search(attributes))
-            frame = frame or tag in FRAME_TAGS or tag == "header" and not article or marked and tag not in ("html", "body", "main")
-            within.append((tag, article or own, frame))
+            frame = frame or tag in FRAME_TAGS or tag == "header" and not article
+            side = marked and bool(SIDE_WORDS.search(attributes))
+            element = elements.add(parent, marked and tag not in ("html", "body", "main"), side, own and not frame)
+            within.append((tag, article or own, frame, element))
     end_block()
-    return found
+    framed = elements.framed()
+    return [(*block[:4], block[4] or framed[element]) for block, element in zip(found, owners, strict=True)]
+
+
+class Elements:
+    """The elements of a page by number, to tell which ones their class, id or role puts in the frame.
+
+    Such words often stand on what surrounds the whole article, so they don't
+    count for an article and for what contains one. Comments and other parts
+    with articles of their own stay in the frame, unless all articles are in
+    such parts: then the longest is freed if it has most of the page's text.
+    """
+
+    def __init__(self):
+        self.parents, self.marked, self.side, self.words = [0], [False], [False], [0]
+        self.articles: list[int] = []
+
+    def add(self, parent: int, marked: bool, side: bool, article: bool) -> int:
+        number = len(self.parents)
+        self.parents.append(parent)
+        self.marked.append(marked)
+        self.side.append(marked and side or self.side[parent])
+        self.words.append(0)
+        if article:
+            self.articles.append(number)
+        return number
+
+    def framed(self) -> list[bool]:
+        if not any(self.marked):
+            return self.marked
+        free = [x for x in self.articles if not self.side[x]]
+        if self.articles and not free:
+            words = self.words[:]
+            for x in range(len(words) - 1, 0, -1):
+                words[self.parents[x]] += words[x]
+            longest = max(self.articles, key=words.__getitem__)
+            free = [longest] if 2 * words[longest] > words[0] else []
+        seen = {0}
+        for x in free:
+            while x not in seen:
+                seen.add(x)
+                self.marked[x] = False
+                x = self.parents[x]
+        for x in range(1, len(self.parents)):
+            self.marked[x] = self.marked[x] or self.marked[self.parents[x]]
+        return self.marked
 
 
 _ENDS: dict[str, re.Pattern] = {}
