@@ -42,11 +42,14 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id; those without an id share one fate."""
-    found = simhash.near_duplicates(docs, words=3, most=3)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(kept, F.col("row.doc_id").eqNullSafe(F.col("kept_id")), "left_semi").select("row.*")
+    """Of each group of near copies keep the document with the smallest id; texts that share it, or have none, are told apart."""
+    sha = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    # documents without an id come last
+    key = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", sha.alias("sha"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("row_key"), "text")
+    found = simhash.near_duplicates(rows, words=3, most=3, id_col="row_key")
+    kept = found.where(F.col("row_key") == F.col("component_id")).select(F.col("row_key").alias("kept_key"))
+    return rows.drop("text").join(kept, F.col("row_key") == F.col("kept_key"), "left_semi").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

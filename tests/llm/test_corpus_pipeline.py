@@ -53,5 +53,14 @@ def test_unlabelled_documents_stay(spark, folder, column):
     assert found.columns == docs.columns and sorted(r.text for r in found.collect()) == ["A note on rivers", "Ein Satz"]
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark, folder):
+    story = " ".join(f"word{i} of a long tale" for i in range(400))  # made up
+    copies = [story.replace(f"word{i} ", "deed ") for i in (100, 200, 300)]
+    for ids, kept in (([None] * 3, None), ([7, 7, 7], 7), ([None, 10, 9], 9), ([9, 9, 10], 9)):
+        docs = spark.createDataFrame([*zip(ids, copies, strict=True), (7, "Another text")], "doc_id long, text string")
+        found = corpus_pipeline.drop_near_duplicates(spark, docs, folder).collect()
+        assert sorted((r.doc_id for r in found), key=str) == sorted([kept, 7], key=str)
+
+
 def test_no_documents(spark, folder):
     assert run_stages(spark, spark.createDataFrame([], COLUMNS), folder) == [[]] * 5
