@@ -1,6 +1,6 @@
 """Documents that contain items of a benchmark, also in another order, by greedy string tiling.
 
-Documents and items that share a run of a few words are compared word by word:
+Documents and items that share enough runs of a few words are compared word by word:
 the longest run of words that both still have unmarked is marked as a tile,
 again and again. An item whose words are covered by tiles to a large part has
 leaked into the document, whatever order its passages stand in.
@@ -20,10 +20,14 @@ from pyspark.sql.types import StructField, StructType
 
 from keyscope.llm.common import TEXT, by_bytes, named, stored, texts
 
-WORD = re.compile(r"[^\W_]+")
-#: Words that a document and an item must share in a row before they are compared.
-SEED_WORDS = 5
-#: The shortest tile, and the part of an item's words that tiles must cover.
+#: Letters of scripts that put no spaces between words: Thai to Burmese, Khmer, Japanese and Chinese.
+SPACELESS = (
+    "\u0e00-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+    "\ua9e0-\ua9ff\uaa60-\uaadf\uf900-\ufaff\uff66-\uff9f\U0001aff0-\U0001b16f\U00020000-\U0003ffff"
+)
+#: A word, or one letter of those scripts.
+WORD = re.compile(rf"[^\W_{SPACELESS}]+|(?=[^\W_])[{SPACELESS}]")
+#: The shortest tile, and the part of an item's words that tiles must cover. A shorter item is one tile.
 TILE_WORDS = 3
 COVERAGE = 0.7
 #: Text of benchmark items that every task holds at once; a larger benchmark is searched in blocks of this size.
@@ -31,31 +35,40 @@ BLOCK_CHARS = 16 << 20
 
 
 class Items:
-    """Benchmark items as word numbers, and where their seeds are."""
+    """Benchmark items as word numbers, and where each run of words as long as the shortest tile stands in them."""
 
     def __init__(self, rows: list[tuple[object, str]]):
         self.number: dict[str, int] = {}  # 0 stands for words that no item has
         self.items: list[tuple[object, np.ndarray]] = []
-        owners, seeds = [], []
         for item, text in rows:
             words = np.array([self.number.setdefault(w, len(self.number) + 1) for w in WORD.findall(text.lower())], np.int64)
-            if len(words) >= SEED_WORDS:
-                own = np.unique(window_hashes(words, SEED_WORDS))
-                seeds.append(own)
-                owners.append(np.full(len(own), len(self.items)))
+            if len(words):
                 self.items.append((item, words))
-        seed, owner = (np.concatenate(x) if x else np.zeros(0, np.uint64) for x in (seeds, owners))
-        order = np.argsort(seed, kind="stable")
-        self.seeds, self.owners = seed[order], owner[order].astype(np.int64)
-
-    def candidates(self, words: np.ndarray) -> list[int]:
-        """The items that share a seed with a text."""
-        own = np.unique(window_hashes(words, SEED_WORDS))
-        low, high = np.searchsorted(self.seeds, own, "left"), np.searchsorted(self.seeds, own, "right")
-        found = set()
-        for a, b in zip(low[high > low].tolist(), high[high > low].tolist(), strict=True):
-            found.update(self.owners[a:b].tolist())
-        return sorted(found)
+        self.lengths = np.array([len(words) for _, words in self.items], np.int64)
+        self.owners = np.repeat(np.arange(len(self.items)), self.lengths)  # of each word of all items in a row
+        starts = np.cumsum(self.lengths) - self.lengths
+        self.runs = []  # length, sorted hashes, and the place of each
+        for length in range(1, TILE_WORDS + 1):
+            own = np.flatnonzero(np.minimum(self.lengths, TILE_WORDS) == length)
+            if len(own):
+                hashes = np.concatenate([window_hashes(self.items[k][1], length) for k in own.tolist()])
+                where = np.concatenate([starts[k] + np.arange(self.lengths[k] - length + 1) for k in own.tolist()])
+                order = np.argsort(hashes, kind="stable")
+                self.runs.append((length, hashes[order], where[order]))
+
+    def candidates(self, words: np.ndarray, least: float) -> list[int]:
+        """The items of whose words a share of ``least`` stands in runs that a text has too; tiles can't cover more."""
+        covered = []
+        for length, hashes, where in self.runs:
+            own = np.unique(window_hashes(words, length))
+            low, high = np.searchsorted(hashes, own, "left"), np.searchsorted(hashes, own, "right")
+            sizes = high - low
+            at = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            covered += [where[at] + k for k in range(length)]
+        if not covered:
+            return []
+        found, counts = np.unique(self.owners[np.unique(np.concatenate(covered))], return_counts=True)
+        return found[counts / self.lengths[found] >= least].tolist()
 
 
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -115,9 +128,10 @@ def find_leaks(
     """One row per document and benchmark item that it contains: both ids, ``n_words`` (of the item) and ``coverage``.
 
     ``coverage`` is the share of the item's words that tiles cover, at least the
-    given one. Case and punctuation don't count. Null or empty texts, and items
-    shorter than a seed, which could stand anywhere by chance, match nothing;
-    repeated documents and items are reported each. Every task holds the benchmark, in blocks if it is large.
+    given one. Case and punctuation don't count. In scripts without spaces each
+    letter is a word. An item shorter than a tile must stand in the document as
+    a whole. Null or empty texts match nothing; repeated documents and items are
+    reported each. Every task holds the benchmark, in blocks if it is large.
     """
     items = texts(benchmark, item_col, item_text_col)
     rows = texts(docs, id_col, text_col)
@@ -153,9 +167,9 @@ def _search(held: list[tuple], least: float, schema: StructType):
             found = []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 words = np.array([get(w, 0) for w in WORD.findall(text.lower())], np.int64)
-                for k in items.candidates(words):
+                for k in items.candidates(words, least):
                     item, own = items.items[k]
-                    share = tile(own, words) / len(own)
+                    share = tile(own, words, min(TILE_WORDS, len(own))) / len(own)
                     if share >= least:
                         found.append((row, item, len(own), share))
             which, *columns = zip(*found, strict=True) if found else ((), (), (), ())
