@@ -11,6 +11,7 @@ from keyscope.llm import (
     decontaminate,
     exact_dedup,
     language,
+    line_dedup,
     main_text,
     personal_data,
     pieces,
@@ -104,6 +105,12 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def drop_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document stand in an earlier one too, and a digest of what is left without them."""
+    kept = line_dedup.drop_repeated_lines(table(spark, folder, "documents"), min_chars=10)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def scan_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document, to mask or drop it before training."""
     found = personal_data.find_personal_data(table(spark, folder, "documents"))
