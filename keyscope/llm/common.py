@@ -73,3 +73,21 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def remainder(id_col: str, parts: int) -> Column:
     """crc32 of the id written as text, modulo ``parts``: which fold a row is in."""
     return F.crc32(F.coalesce(named(id_col).cast("string"), F.lit("")).cast("binary")) % parts
+
+
+def is_set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which places of a bit table, packed into bytes, are set."""
+    return (bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def bitmap(hashes: DataFrame, bits: int) -> np.ndarray:
+    """A table of ``bits`` bits (a power of two), packed into bytes, in which the last bits of every ``hash`` are set.
+
+    Its size does not depend on how many hashes there are; it tells most others apart from them.
+    """
+    slot = F.col("hash").bitwiseAND(F.lit(bits - 1))
+    words = hashes.select(slot.alias("slot")).groupBy(F.expr("shiftright(slot, 6)").alias("word"))
+    table = words.agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow()
+    packed = np.zeros(bits // 64, "<i8")
+    packed[table.column("word").to_numpy()] = table.column("bits").to_numpy()
+    return packed.view(np.uint8)

@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyscope.llm.common import TEXT, by_bytes, map_texts, named, stored, texts
+from keyscope.llm.common import TEXT, by_bytes, is_set, map_texts, named, stored, texts
 
 SPACE = " \t\n\x0b\x0c\r"
 #: Bits of each filter: about this many per line, a power of two within these limits.
@@ -86,10 +86,6 @@ def filter_places(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (halves & np.uint64(bits - 1)).astype(np.int64)
 
 
-def is_set(bloom: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return (bloom[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
-
-
 def set_bits(bloom: np.ndarray, places: np.ndarray) -> None:
     """Set bits given in ascending order."""
     if len(places):
