@@ -2,14 +2,16 @@
 
 A page is cut into flat blocks of text. Each block is described by its word
 count and the share of its words inside links, the same of the blocks before
-and after it, and whether it lies in an article or in a part that frames pages
-(menu, footer, advert, comments). A small decision tree, trained on the
-labelled blocks of ``main_text_labels.csv``, says which blocks are main text.
+and after it, and whether it lies in an article, in a part that frames pages
+(menu, footer, advert, comments), or in one whose name leaves that open. A
+small decision tree, trained on the labelled blocks of
+``main_text_labels.csv``, says which blocks are main text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from importlib import resources
@@ -22,29 +24,41 @@ from keyscope.llm.common import by_bytes, map_texts, texts
 #: Elements whose content is never shown as text of the page.
 HIDDEN = "script|style|head|title|noscript|template|textarea|select|button|svg|math|iframe|object|canvas|audio|video"
 ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+"""
-MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<({HIDDEN})(?=[\s/>]){ATTRIBUTES}>|<(/?)([a-zA-Z][^\s/>]*+)({ATTRIBUTES})>", re.S | re.I
-)
+
+
+def _markup(attributes: str) -> re.Pattern:
+    """Comments, hidden elements and tags; the last group marks one that never ends."""
+    return re.compile(
+        rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<({HIDDEN})(?=[\s/>]){attributes}>|<(/?)([a-zA-Z][^\s/>]*+)({attributes})>|(<)(?=[!?/a-zA-Z])", re.S | re.I
+    )
+
+
+#: Where a quote leaves a tag without an end, quotes are no longer heeded.
+MARKUP, PLAIN_MARKUP = _markup(ATTRIBUTES), _markup("[^>]*+")
 #: Elements that stay within a line of text; all others end a block.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end where the next of their kind begins.
 UNCLOSED = frozenset("li dt dd tr td th".split())
-#: Elements, roles and words in class or id that mark the frame of a page.
-FRAME_TAGS = frozenset("nav footer aside form menu dialog".split())
-#: Of these words, the ones for parts that can hold articles of their own, such as comments.
+#: Elements, and words in class, id or role, that mark the frame of a page.
+FRAME_TAGS = frozenset("nav footer aside form label legend menu dialog".split())
+#: Those that can surround a whole page.
+AROUND = frozenset("form dialog header".split())
+#: Parts that can hold articles of their own, such as comments.
 SIDE = (
-    r"ads?|adverts?|advertisements?|sponsor(?:ed)?|promo(?:tion)?s?|related|recommended|trending|complementary|navigation|"
-    r"contentinfo|comments?|comment-?list|discussion|disqus|replies|reply|responses"
+    r"ads?|adverts?|advertisements?|sponsor(?:ed)?|promo(?:tion)?s?|complementary|navigation|contentinfo|comments?|comment-?list|disqus|replies"
 )
 FRAME = (
-    rf"{SIDE}|banners?|cookies?|consent|gdpr|notices?|alerts?|popups?|modals?|overlays?|paywall|newsletters?|subscribe|"
-    r"subscription|signup|login|search|share|sharing|social|widgets?|side-?bars?|nav|navbar|menus?|menubar|breadcrumbs?|"
-    r"pagination|pager|foot|footer|masthead|site-?header|page-?header|top-?bar|skip-?link|copyright|legal|disclaimer|tags"
+    rf"{SIDE}|cookies?|consent|gdpr|popups?|modals?|overlays?|paywall|newsletters?|subscribe|subscription|signup|login|share|sharing|social|"
+    r"widgets?|side-?bars?|nav|navbar|menus?|menubar|breadcrumbs?|pagination|pager|footer|masthead|site-?header|page-?header|top-?bar|"
+    r"skip-?link|copyright"
 )
+#: Words that also name parts of an article, such as its discussion of related work.
+OPEN_SIDE = r"related|recommended|trending|discussion|reply|responses"
+OPEN = rf"{OPEN_SIDE}|banners?|notices?|alerts?|search|foot|legal|disclaimer|tags"
 
 
 def _marked_by(words: str) -> re.Pattern:
@@ -56,9 +70,9 @@ def _marked_by(words: str) -> re.Pattern:
     )
 
 
-FRAME_WORDS, SIDE_WORDS = _marked_by(FRAME), _marked_by(SIDE)
+FRAME_WORDS, SIDE_WORDS, OPEN_WORDS = _marked_by(FRAME), _marked_by(f"{SIDE}|{OPEN_SIDE}"), _marked_by(OPEN)
 ARTICLE_WORDS = re.compile(r"""\b(?:role\s*=\s*["']?(?:main|article)|itemprop\s*=\s*["']?articleBody)\b""", re.I)
-FEATURES = 8
+FEATURES = 9
 
 
 def extract_main_text(pages: DataFrame, *, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
@@ -81,29 +95,34 @@ def extract_main_text(pages: DataFrame, *, id_col: str = "page_id", html_col: st
     return map_texts(texts(pages, id_col, html_col), task, "text string, n_chars long")
 
 
-def blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
-    """The text blocks of a page in order: text, words, share of linked words, in an article, in the frame."""
+def blocks(html: str) -> list[tuple[str, int, float, bool, bool, bool]]:
+    """The text blocks of a page in order: text, words, share of linked words, in an article, in the frame, in a part named ambiguously."""
     found, parts, linked, links = [], [], [], 0
-    within: list[tuple[str, bool, bool, int]] = []  # open elements: tag, in an article, in the frame by a tag, number
+    within: list[tuple[str, int]] = []  # open elements: tag and number
+    opened: Counter[str] = Counter()
     elements = Elements()
     owners: list[int] = []  # the element of each block
-    paragraph_frame = False
+    paragraph = (False, False)  # marks of the paragraph itself
 
     def end_block() -> None:
-        nonlocal paragraph_frame
         text = unescape("".join(parts)).split()
         if text:
-            share = min(1.0, len(unescape(" ".join(linked)).split()) / len(text))
-            article, frame, element = within[-1][1:] if within else (False, False, 0)
-            found.append((" ".join(text), len(text), share, article, frame or paragraph_frame))
+            n_linked = min(len(text), len(unescape(" ".join(linked)).split()))
+            element = within[-1][1] if within else 0
+            found.append((" ".join(text), len(text), n_linked / len(text), *paragraph))
             owners.append(element)
-            elements.words[element] += len(text)
+            elements.words[element] += len(text) - n_linked
         parts.clear()
         linked.clear()
 
-    position = 0
+    position, markup = 0, MARKUP
     while True:
-        mark = MARKUP.search(html, position)
+        mark = markup.search(html, position)
+        if mark and mark[5]:  # a tag without end
+            if markup is MARKUP:
+                markup = PLAIN_MARKUP
+                continue
+            mark = None
         text = html[position : mark.start() if mark else len(html)]
         if text:
             parts.append(text)
@@ -112,7 +131,7 @@ def blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
         if not mark:
             break
         position = mark.end()
-        hidden, closing, tag, attributes = mark.groups()
+        hidden, closing, tag, attributes = mark.groups()[:4]
         if hidden:
             end = _end_of(hidden.lower()).search(html, position)
             position = end.end() if end else len(html)
@@ -127,73 +146,96 @@ def blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
         end_block()
         if tag == "br":  # the paragraph goes on
             continue
-        paragraph_frame = False
+        paragraph = (False, False)
         if closing:
-            for i in range(len(within) - 1, -1, -1):
-                if within[i][0] == tag:
-                    del within[i:]
-                    links = 0
+            while opened[tag]:
+                last, _ = within.pop()
+                opened[last] -= 1
+                links = 0
+                if last == tag:
                     break
             continue
         marked = bool(FRAME_WORDS.search(attributes))
+        ambiguous = not marked and bool(OPEN_WORDS.search(attributes))
         if tag == "p":  # its end tag may be missing
-            paragraph_frame = marked
+            paragraph = (marked, ambiguous)
         elif tag not in VOID:
             if tag in UNCLOSED and within and within[-1][0] == tag:
-                within.pop()
-            article, frame, parent = within[-1][1:] if within else (False, False, 0)
-            own = tag in ("article", "main") or bool(ARTICLE_WORDS.search(attributes))
-            frame = frame or tag in FRAME_TAGS or tag == "header" and not article
-            side = marked and bool(SIDE_WORDS.search(attributes))
-            element = elements.add(parent, marked and tag not in ("html", "body", "main"), side, own and not frame)
-            within.append((tag, article or own, frame, element))
+                opened[within.pop()[0]] -= 1
+            parent = within[-1][1] if within else 0
+            article = tag in ("article", "main") or bool(ARTICLE_WORDS.search(attributes))
+            framing = tag in FRAME_TAGS or tag == "header" and not elements.article[parent]
+            whole = tag in ("html", "body", "main")
+            framing = framing and (2 if tag in AROUND else 1)
+            within.append((tag, elements.add(parent, framing, marked and not whole, ambiguous and not whole, bool(SIDE_WORDS.search(attributes)), article)))
+            opened[tag] += 1
     end_block()
-    framed = elements.framed()
-    return [(*block[:4], block[4] or framed[element]) for block, element in zip(found, owners, strict=True)]
+    elements.judge()
+    return [
+        (*block[:3], elements.article[x], block[3] or elements.framed[x], block[4] or elements.ambiguous[x])
+        for block, x in zip(found, owners, strict=True)
+    ]
 
 
 class Elements:
-    """The elements of a page by number, to tell which ones their class, id or role puts in the frame.
-
-    Such words often stand on what surrounds the whole article, so they don't
-    count for an article and for what contains one. Comments and other parts
-    with articles of their own stay in the frame, unless all articles are in
-    such parts: then the longest is freed if it has most of the page's text.
+    """The elements of a page by number, to tell which of them belong to its frame.
+
+    Tags such as form, and words in class, id or role, often stand on what
+    surrounds the whole article. So an article and what contains one is no
+    frame, nor is an element with most of the page's text outside links, unless
+    there are articles of some length beside it. Comments
+    and other parts with articles of their own stay in the frame, unless the
+    page has hardly any other text. Words that can also name a part of an
+    article say nothing certain within one, or on a page that has none.
     """
 
     def __init__(self):
-        self.parents, self.marked, self.side, self.words = [0], [False], [False], [0]
-        self.articles: list[int] = []
+        self.parents, self.words = [0], [0]
+        self.tagged = [0]  # by tag: 1 for a frame, 2 for one that can surround the whole page
+        self.marked, self.ambiguous, self.side, self.article = [False], [False], [False], [False]
+        self.own_article: list[int] = []
+        self.framed: list[bool] = []
 
-    def add(self, parent: int, marked: bool, side: bool, article: bool) -> int:
+    def add(self, parent: int, tagged: int, marked: bool, ambiguous: bool, side: bool, article: bool) -> int:
         number = len(self.parents)
         self.parents.append(parent)
-        self.marked.append(marked)
-        self.side.append(marked and side or self.side[parent])
         self.words.append(0)
+        self.tagged.append(tagged)
+        self.marked.append(marked)
+        self.ambiguous.append(ambiguous)
+        self.side.append(side and (marked or ambiguous))
+        self.article.append(article or self.article[parent])
         if article:
-            self.articles.append(number)
+            self.own_article.append(number)
         return number
 
-    def framed(self) -> list[bool]:
-        if not any(self.marked):
-            return self.marked
-        free = [x for x in self.articles if not self.side[x]]
-        if self.articles and not free:
-            words = self.words[:]
-            for x in range(len(words) - 1, 0, -1):
-                words[self.parents[x]] += words[x]
-            longest = max(self.articles, key=words.__getitem__)
-            free = [longest] if 2 * words[longest] > words[0] else []
-        seen = {0}
+    def judge(self) -> None:
+        """Settle ``framed`` and ``ambiguous`` for every element, once all are known."""
+        numbers, total = range(1, len(self.parents)), self.words[:]
+        for x in reversed(numbers):
+            total[self.parents[x]] += total[x]
+        most = [2 * n > total[0] for n in total]
+        beside = [False]  # within comments and the like, or in a part that is framed by its tag
+        for x in numbers:
+            beside.append(beside[self.parents[x]] or self.side[x] or self.tagged[x] == 1 or self.tagged[x] and not most[x])
+        free = [x for x in self.own_article if not beside[x]]
+        if not free and self.own_article:
+            longest = max(self.own_article, key=total.__getitem__)
+            free = [longest] if most[longest] else []
+        articles = sum(total[x] for x in free)
+        holds = [False] * len(total)
         for x in free:
-            while x not in seen:
-                seen.add(x)
-                self.marked[x] = False
+            while not holds[x]:
+                holds[x] = True
                 x = self.parents[x]
-        for x in range(1, len(self.parents)):
-            self.marked[x] = self.marked[x] or self.marked[self.parents[x]]
-        return self.marked
+        self.framed = [False]
+        for x in numbers:
+            parent = self.parents[x]
+            nearly_all = not free and 10 * total[x] > 9 * total[0]
+            whole = holds[x] or most[x] and total[x] > 4 * articles and (not self.side[x] or nearly_all)
+            certain = self.marked[x] or self.ambiguous[x] and free and not self.article[parent]
+            self.framed.append(self.framed[parent] or self.tagged[x] == 1 or bool(self.tagged[x] or certain) and not whole)
+            self.ambiguous[x] = self.ambiguous[parent] or self.ambiguous[x] and not whole
 
 
 _ENDS: dict[str, re.Pattern] = {}
@@ -202,7 +244,7 @@ _ENDS: dict[str, re.Pattern] = {}
 def _end_of(tag: str) -> re.Pattern:
     """The end of a hidden element; a head without end tag ends where the body begins."""
     if tag not in _ENDS:
-        _ENDS[tag] = re.compile(rf"</{tag}\s*>" + (r"|(?=<body[\s>])" if tag == "head" else ""), re.I)
+        _ENDS[tag] = re.compile(rf"</{tag}\s*+>" + (r"|(?=<body[\s>])" if tag == "head" else ""), re.I)
     return _ENDS[tag]
 
 
