@@ -37,8 +37,10 @@ IDENTITY_TERMS = """
 """
 #: Labelled documents that the model learns from at most, a sample by hash of the id.
 MAX_LABELLED = 20_000
-#: Features kept: those most clearly tied to one label.
+#: Features that a model has at most: those most clearly tied to one label.
 MAX_FEATURES = 5_000
+#: Words that are scored together.
+PASSAGE = 200
 #: A feature counts if its likelihood ratio is at least this (a chance of about one in ten thousand).
 CLEAR = 15.0
 RIDGE, COUNTERFACTUAL = 0.02, 1.0
@@ -72,11 +74,13 @@ def train_toxicity(
     text_col: str = TEXT,
     label_col: str = "toxic",
     max_labelled: int = MAX_LABELLED,
+    max_features: int = MAX_FEATURES,
 ) -> Model:
     """Fit the model to documents with a label of 0 or 1.
 
     ``labels`` holds ids and labels; rows without either are left out. At most
-    ``max_labelled`` of them are used. Without labelled documents the score is
+    ``max_labelled`` of them are used, and the ``max_features`` words and word
+    beginnings that tell the labels apart best. Without labelled documents the score is
     the same for every text.
     """
     label = named(label_col).cast("int")
@@ -113,7 +117,7 @@ def train_toxicity(
     counted = found.groupBy("feature").agg(
         F.count(F.when(F.col("label") == 0, 1)).alias("n0"), F.count(F.when(F.col("label") == 1, 1)).alias("n1")
     )
-    best = counted.withColumn("ratio", ratio).where(F.col("ratio") >= CLEAR).orderBy(F.desc("ratio"), "feature").limit(MAX_FEATURES)
+    best = counted.withColumn("ratio", ratio).where(F.col("ratio") >= CLEAR).orderBy(F.desc("ratio"), "feature").limit(max_features)
     index = {r.feature: i for i, r in enumerate(best.collect())}
     terms = {t for line in IDENTITY_TERMS.split() for t in features({line})}
 
@@ -165,10 +169,14 @@ def fit(own: list, labels: list, swapped: list, size: int, rounds: int = 300) ->
 def score_toxicity(docs: DataFrame, model: Model, *, id_col: str = "doc_id", text_col: str = TEXT) -> DataFrame:
     """One row per document: its id and ``score``, from 0 to 1, higher where the text is likelier toxic.
 
-    The whole text counts. A null or empty text gets the score of a text
-    without any known feature; repeated rows are scored each.
+    The whole text is scored in passages of ``PASSAGE`` words, each half of
+    which belongs to the next one too. The score is that of the worst passage,
+    so that it doesn't rise with a text's length alone. A null or empty text
+    gets the score of a text without any known feature; repeated rows are
+    scored each.
     """
     weights, constant = model
+    half = PASSAGE // 2
 
     def task(batches: Iterator) -> Iterator[list]:
         known: dict[str, tuple[str, ...]] = {}  # the features with a weight of words met so far
@@ -177,13 +185,15 @@ def score_toxicity(docs: DataFrame, model: Model, *, id_col: str = "doc_id", tex
                 known.clear()
             scores = []
             for text in batch.column(1).to_pylist():
-                words, found = set(WORD.findall(text.lower())), set()
-                for w in words.difference(known):
+                words = WORD.findall(text.lower())
+                for w in set(words).difference(known):
                     known[w] = tuple(f for f in features({w}) if f in weights)
-                for hit in map(known.__getitem__, words):
+                parts = [set() for _ in range(max(1, -(-len(words) // half)))]
+                for i, hit in enumerate(map(known.__getitem__, words)):
                     if hit:
-                        found.update(hit)
-                total = constant + sum(weights[f] for f in sorted(found))
+                        parts[i // half].update(hit)
+                passages = [a | b for a, b in zip(parts, parts[1:], strict=False)] or parts
+                total = constant + max(sum(weights[f] for f in sorted(found)) for found in passages)
                 scores.append(1 / (1 + math.exp(-max(-30.0, min(30.0, total)))))
             yield [batch.column(0), scores]
 
