@@ -18,7 +18,8 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Strings that could be keys: long, unbroken, with a letter and a digit.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+SHORTEST = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{SHORTEST},}}={{0,2}}")
 #: What stands between the parts of one secret: the dot of a token, or a line break, also a quoted or written-out one.
 JOINT = re.compile(r"""\.|\\(?:r\\)?|["'\\n,+\x20\t]*\r?\n[\x20\t>#*"']*""")
 #: The short last line of a key, up to the line that ends it.
@@ -26,6 +27,11 @@ LAST_LINE = re.compile(r"""((?:\\r)?\\n|["'\\n,+\x20\t]*\r?\n[\x20\t>#*"']*)([A-
 MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
 #: Part of a longer secret can have no digit.
 CASES = re.compile(r"[a-z][A-Z]")
+#: What stands between the names in a path, link or build name, and what such names look like.
+SEPARATOR = re.compile(r"[/_+=-]+")
+NAME = re.compile(
+    r"(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}(?![a-z]))*[0-9]{0,4}|[0-9]+|[A-Za-z][0-9]{0,2}|(?=.*[a-z]{3})(?:(?:[A-Z]?[a-z]{3,}|[A-Z]{3,}(?![a-z]))[0-9]{0,4}|[A-Z][0-9](?=[A-Z][a-z]))+"
+)
 #: Words that say a secret is near, looked for this many characters before a candidate.
 SENSITIVE = re.compile(
     r"key|secret|token|passw|passphrase|pwd|credential|auth|bearer|private|signature|certificate", re.ASCII | re.IGNORECASE
@@ -60,6 +66,7 @@ def find_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     lines of a key and the parts of a token do, and overlap none of those;
     compressed together with the text around them and a dictionary of common
     identifiers, they still cost nearly their full length, as random keys do.
+    A path, link or build name is no such string if it has no part as long as a key beside its names.
     Spans are in order of start, then kind. A null or empty text has none; repeated rows are
     searched each.
     """
@@ -96,6 +103,13 @@ def spans_of(text: str, cost) -> list[tuple[int, str, int]]:
         elif SENSITIVE.search(text, max(0, start - REACH), start):
             runs.append([m.span()])
 
+    def named(string: str) -> bool:
+        """Whether a string consists of names, each judged by itself, and of nothing else as long as a key."""
+        parts = SEPARATOR.split(string)
+        names = [part for part in parts if len(part) > 2 and NAME.fullmatch(part)]
+        rest = [part for part in parts if not NAME.fullmatch(part)]
+        return bool(names) and max(map(len, rest), default=0) < SHORTEST
+
     def novel(string: str, start: int, end: int) -> bool:
         around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
         return cost(around + string) - cost(around) >= NOVELTY * len(string)
@@ -112,6 +126,8 @@ def spans_of(text: str, cost) -> list[tuple[int, str, int]]:
         whole = len(parts) > 1 and novel("".join([text[a:b] for a, b in parts]), run[0][0], run[-1][1])
         for start, end in parts:
             string = text[start:end]
+            if named(string):
+                continue
             if whole and (MIXED.search(string) or CASES.search(string)) or MIXED.search(string) and novel(string, start, end):
                 found.append((start, "novel", end))
                 if last := LAST_LINE.match(text, end):
