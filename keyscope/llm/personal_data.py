@@ -2,10 +2,12 @@
 
 E-mail addresses, network addresses, card and phone numbers are found by their
 form. They are the seeds: the words before them are patterns, and each pattern
-is linked to everything with digits that follows it anywhere in the corpus.
-Scores go back and forth over this graph. A pattern is trusted if what follows
-it is mostly personal data, an identifier if trusted patterns precede it. What
-stands after a trusted pattern is then reported too, whatever its form.
+is linked to all numbers of that length that follow it anywhere in the corpus.
+Trust goes back and forth over this graph. A pattern is trusted for phone or
+card numbers if these are most of what follows it, a number if a trusted
+pattern precedes it. This goes on until no further pattern becomes trusted.
+What stands after a trusted pattern and is as long as such a number is then
+reported too, whatever its form.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ ADDRESS = re.compile(r"([0-9]++)(?:\.([0-9]++)\.([0-9]++)\.([0-9]++))?+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
-#: Anything that could be an identifier: a run with four digits or more.
+#: Anything that could be an identifier.
 IDENTIFIER = re.compile(r"(?<![\w@.+-])[A-Za-z]{0,4}[/-]?[0-9][A-Za-z0-9/-]{3,30}[A-Za-z0-9](?![\w@-])")
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]")
 #: How far back the words of a pattern are looked for.
@@ -39,8 +41,10 @@ REACH = 48
 SUPPORT = 5
 #: Hash values by which words that are no pattern are passed over, a power of two.
 SLOTS = 1 << 22
-#: The share of personal data among all that follows a pattern from which on it is trusted, and rounds of scoring.
-TRUSTED, ROUNDS = 0.5, 4
+#: The share of personal data among all that follows a pattern from which on it is trusted.
+TRUSTED = 0.5
+#: Kinds of numbers that also occur in other forms, and the digits that these have.
+LENGTHS = {"phone": (7, 15), "card": (12, 19)}
 
 
 def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = TEXT) -> DataFrame:
@@ -60,25 +64,25 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     if trusted is None:
         return found.select("id.*", "spans")
     near = found.select("row", F.explode(F.filter("near", lambda x: ~x["seed"])).alias("near"))
-    near = near.select("row", "near.start", "near.end", F.explode("near.patterns").alias("pattern"))
+    near = near.select("row", "near.start", "near.end", "near.patterns", F.explode("near.kinds").alias("like"))
+    near = near.select("row", "start", "end", "like", F.explode("patterns").alias("pattern"))
     span = F.struct(F.lit("context").alias("kind"), "start", "end")
-    context = near.join(trusted, "pattern", "left_semi").groupBy("row").agg(F.sort_array(F.collect_set(span)).alias("context"))
+    context = near.join(trusted, ["pattern", "like"], "left_semi").groupBy("row").agg(F.sort_array(F.collect_set(span)).alias("context"))
     spans = F.when(F.col("context").isNull(), F.col("spans")).otherwise(F.concat("spans", "context"))
     return found.select("id", "spans", "row").join(context, "row", "left").select("id.*", spans.alias("spans"))
 
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
-NEAR = "array<struct<patterns: array<string>, identifier: string, seed: boolean, start: int, end: int>>"
+NEAR = "array<struct<patterns: array<string>, kinds: array<string>, identifier: string, seed: boolean, start: int, end: int>>"
 
 
 def trusted_patterns(rows: DataFrame, found: DataFrame) -> DataFrame | None:
-    """Score the graph of patterns and identifiers; one row per trusted ``pattern``, or None if no pattern has SUPPORT."""
-    near = found.select(F.explode("near").alias("near")).select(
-        F.explode("near.patterns").alias("pattern"), "near.identifier", "near.seed"
-    )
-    links = near.groupBy("pattern", "identifier").agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed"))
+    """Trusted patterns: ``pattern`` and ``like``, the kind of number it is trusted for. None if no pattern has SUPPORT."""
+    near = found.select(F.explode("near").alias("near")).select("near.*", F.explode("near.kinds").alias("like"))
+    near = near.select(F.explode("patterns").alias("pattern"), "like", "identifier", "seed")
+    links = near.groupBy("pattern", "like", "identifier").agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed"))
     links = stored(links, "personal-data")
-    frequent = links.groupBy("pattern").agg(F.count(F.lit(1)).alias("identifiers")).where(F.col("identifiers") >= SUPPORT)
+    frequent = links.groupBy("pattern").agg(F.countDistinct("identifier").alias("identifiers")).where(F.col("identifiers") >= SUPPORT)
     frequent = stored(frequent.select("pattern"), "personal-data")
     sieve = sieve_of(frequent)
     if not sieve.any():
@@ -104,20 +108,16 @@ def trusted_patterns(rows: DataFrame, found: DataFrame) -> DataFrame | None:
     occurrences = map_texts(rows.select(F.lit("").alias("pattern"), TEXT), count, "times long")
     followed = occurrences.groupBy("pattern").agg(F.sum("times").alias("times")).join(frequent, "pattern", "left_semi")
     links = stored(links.join(stored(followed, "personal-data"), "pattern"), "personal-data")
-    scores = links.select("identifier", F.when(F.col("seed"), 1.0).otherwise(0.0).alias("score")).distinct()
-    for _ in range(ROUNDS):
-        by_pattern = (
-            links.join(scores, "identifier")
-            .groupBy("pattern")
-            .agg(F.least(F.lit(1.0), F.sum(F.col("n") * F.col("score")) / F.max("times")).alias("trust"))
-        )
-        by_pattern = stored(by_pattern, "personal-data")
-        scores = (
-            links.join(by_pattern, "pattern")
-            .groupBy("identifier")
-            .agg(F.max(F.when(F.col("seed"), 1.0).otherwise(F.col("trust"))).alias("score"))
-        )
-    return by_pattern.where(F.col("trust") >= TRUSTED).select("pattern")
+    seeds = links.where("seed").select("identifier", "like").distinct()
+    trusted, n_trusted = None, 0
+    while True:
+        known = seeds if trusted is None else seeds.union(links.join(trusted, ["pattern", "like"], "left_semi").select("identifier", "like")).distinct()
+        trust = F.sum("n") / F.max("times")
+        scored = links.join(known, ["identifier", "like"], "left_semi").groupBy("pattern", "like").agg(trust.alias("trust"))
+        trusted = stored(scored.where(F.col("trust") >= TRUSTED).select("pattern", "like"), "personal-data")
+        before, n_trusted = n_trusted, trusted.count()
+        if n_trusted == before:  # none is ever lost again
+            return trusted
 
 
 def sieve_of(patterns: DataFrame) -> np.ndarray:
@@ -181,17 +181,19 @@ def luhn(digits: str) -> bool:
 def identifiers_of(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
     """The seeds and the other identifiers of a text, each with the patterns before it: the last word and the last two."""
     taken = sorted((a, b) for _, a, b in spans)
-    places, at = [(a, b, True) for a, b in taken], 0
+    places, at = [(a, b, [kind], True) for kind, a, b in spans if kind in LENGTHS], 0
     for m in IDENTIFIER.finditer(text):
         start, end = m.span()
         while at < len(taken) and taken[at][1] <= start:
             at += 1
-        if not any(a < end and b > start for a, b in taken[at : at + 4]) and sum(map(str.isdigit, m[0])) >= 4:
-            places.append((start, end, False))
+        n = sum(map(str.isdigit, m[0]))
+        kinds = [kind for kind, (least, most) in LENGTHS.items() if least <= n <= most]
+        if kinds and not any(a < end and b > start for a, b in taken[at : at + 4]):
+            places.append((start, end, kinds, False))
     found = []
-    for start, end, seed in places:
+    for start, end, kinds, seed in sorted(places):
         before = TOKEN.findall(text[max(0, start - REACH) : start].lower())[-2:]
         if before:
             patterns = list(dict.fromkeys([before[-1], " ".join(before)]))
-            found.append({"patterns": patterns, "identifier": text[start:end].lower(), "seed": seed, "start": start, "end": end})
+            found.append({"patterns": patterns, "kinds": kinds, "identifier": text[start:end].lower(), "seed": seed, "start": start, "end": end})
     return found
