@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keyscope.config import DiscoveryConfig
 from keyscope.functions.scores import size_class
+from keyscope.operators.score import discover_lookups
 from keyscope.schemas import K4, TRACKED_COUNTS
 from keyscope.session import cut_lineage
 from keyscope.sinks.merge import changed
@@ -154,3 +155,38 @@ def update_history(spark: SparkSession, history_path: str, profile: DataFrame) -
     new.write.mode("append").parquet(closed_path)
     publish(versions.filter("is_current"), current_path)
     return versions.select(*columns)
+
+
+def replay_lookups(rows: DataFrame, cfg: DiscoveryConfig = DiscoveryConfig()) -> DataFrame:
+    """When each key's link or lookup class changed, over profile rows as they were delivered load by load.
+
+    Loads apply in order of ``load_ts``, each to the keys it holds. Rows without
+    all three counts are left out; a key with several counts in one load keeps
+    those it had. The profiles after all loads are linked and scored together,
+    told apart by a prefix of the database name, which linking never crosses.
+    """
+    if cfg.link_scope == "all":
+        raise ValueError("profiles of several loads can't be linked across databases")
+    rows = rows.dropna(subset=TRACKED_COUNTS).select(*K4, *TRACKED_COUNTS, "load_ts").distinct()
+    loads = sorted(r.load_ts for r in rows.select("load_ts").distinct().collect())  # one per load
+    number = rows.sparkSession.createDataFrame(list(enumerate(loads)), "load int, load_ts timestamp")
+    per_load = rows.groupBy(*K4, "load_ts").agg(F.count(F.lit(1)).alias("n"), *[F.max(c).alias(c) for c in TRACKED_COUNTS])
+    settled = per_load.where("n = 1").join(F.broadcast(number), "load_ts")
+    until = F.lead("load", 1, len(loads)).over(Window.partitionBy(*K4).orderBy("load")) - 1
+    states = settled.withColumn("until", until).select(*K4, *TRACKED_COUNTS, "load_ts", F.explode(F.sequence("load", "until")).alias("load"))
+    prefix = F.concat(F.lpad("load", 9, "0"), F.lit("|"))
+    profiles = states.withColumn("database_name", F.concat(prefix, "database_name")).drop("load")
+    pointer = [c + "_pk" for c in K4]
+    found = discover_lookups(profiles, cfg).select(
+        F.substring("database_name", 1, 9).cast("int").alias("load"),
+        F.expr("substring(database_name, 11)").alias("database_name"),
+        *K4[1:],
+        "lookup_class",
+        F.expr("substring(database_name_pk, 11)").alias("database_name_pk"),
+        *pointer[1:],
+    )
+    before = Window.partitionBy(*K4).orderBy("load")  # one row per load
+    now = F.struct("lookup_class", *pointer)
+    steps = found.select("*", F.lag("lookup_class").over(before).alias("previous_class"), F.lag(now).over(before).alias("before"))
+    changes = steps.where(~now.eqNullSafe(F.col("before"))).join(F.broadcast(number), "load")
+    return changes.select(*K4, F.col("load_ts").alias("loaded_at"), "lookup_class", "previous_class", *pointer)

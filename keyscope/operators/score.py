@@ -9,7 +9,8 @@ Size class, name score and combined score follow from the PK's own columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import IsotonicRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyscope.config import DiscoveryConfig
@@ -25,6 +26,9 @@ from keyscope.functions.scores import (
 from keyscope.operators.link import latest_profile, resolve_references
 from keyscope.schemas import K4, LOOKUP_COLUMNS, PK_POINTER
 
+#: Decimals that scores are compared by, so that the order of additions doesn't count.
+SCORE_DIGITS = 9
+
 
 def pk_fan_in_and_ratio(enriched: DataFrame) -> DataFrame:
     """pointer -> pk_num_fk_columns, pk_avg_fk_ratio."""
@@ -93,17 +97,50 @@ def score_primary_keys(lookup: DataFrame) -> DataFrame:
     )
 
 
+def _review_score(cfg: DiscoveryConfig) -> Column:
+    """The lookup score of a review, from the figures it was made on."""
+    size, name = size_class(F.col("total_rows"), cfg), name_score(F.col("table_name"), cfg)
+    return lookup_score(F.col("num_fk_columns"), F.col("avg_fk_ratio"), name, size, cfg)
+
+
+def lookup_probability(keys: DataFrame, reviews: DataFrame, cfg: DiscoveryConfig = DiscoveryConfig()) -> DataFrame:
+    """Scored keys with ``lookup_probability``: how often people called keys with such a score a lookup.
+
+    The probability is the non-decreasing function of the score that is nearest
+    to the decisions of all reviews (YES or NO; others are left out). Between
+    two reviewed scores the lower one counts. It is NULL without reviews and
+    for keys without a score.
+    """
+    decision = F.upper(strip_space("decision"))
+    judged = reviews.where(decision.isin("YES", "NO")).select(
+        F.round(_review_score(cfg), SCORE_DIGITS).alias("score"), F.when(decision == "YES", 1.0).otherwise(0.0).alias("outcome")
+    )
+    per_score = judged.groupBy("score").agg(F.avg("outcome").alias("outcome"), F.count(F.lit(1)).cast("double").alias("n"))
+    steps: list[tuple[float, float]] = []
+    if not per_score.isEmpty():
+        model = IsotonicRegression(featuresCol="score", labelCol="outcome", weightCol="n").fit(per_score)
+        for score, fitted in zip(model.boundaries.toArray().tolist(), model.predictions.toArray().tolist(), strict=True):
+            if not steps or fitted != steps[-1][1]:
+                steps.append((score, fitted))
+    score = F.round("pk_lookup_score", SCORE_DIGITS)
+    found = F.lit(None).cast("double")
+    if steps:  # as many as the function has steps
+        reached = F.filter(F.lit([s for s, _ in steps]), lambda s: s <= score)
+        found = F.when(score.isNotNull(), F.element_at(F.lit([p for _, p in steps]), F.greatest(F.size(reached), F.lit(1))))
+    return keys.select(*K4, "pk_lookup_score", found.alias("lookup_probability"))
+
+
 def evaluate_cutoffs(reviews: DataFrame, cutoffs: tuple[float, ...], cfg: DiscoveryConfig = DiscoveryConfig()) -> DataFrame:
     """Precision and recall of the lookup score against people's decisions, one row per cut-off.
 
     Each review (YES or NO; others are left out) is scored from the figures it
     was made on. One scan serves all cut-offs.
     """
-    size, name = size_class(F.col("total_rows"), cfg), name_score(F.col("table_name"), cfg)
+    size = size_class(F.col("total_rows"), cfg)
     judged = reviews.select(
         F.upper(strip_space("decision")).alias("decision"),
         F.coalesce(size.isin(*cfg.eligible_sizes) & (F.col("num_fk_columns") >= 1), F.lit(False)).alias("eligible"),
-        lookup_score(F.col("num_fk_columns"), F.col("avg_fk_ratio"), name, size, cfg).alias("score"),
+        _review_score(cfg).alias("score"),
     )
     yes, no = F.col("decision") == "YES", F.col("decision") == "NO"
     rows, counts = [], [F.count_if(yes).alias("n_yes"), F.count_if(no).alias("n_no")]

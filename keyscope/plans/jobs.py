@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from keyscope.config import DiscoveryConfig, RegistryConfig
 from keyscope.functions.names import dotted, is_key_name
-from keyscope.operators import approx, audit, exports, fill, graph, history, learn, link, profile, quality, registry, score
+from keyscope.operators import approx, audit, exports, fill, graph, growth, history, keys, learn, link, profile, quality, ranges, registrations, registry, score
 from keyscope.plans import checks as row_checks
 from keyscope.plans.refresh import ProfileRun, full_lookup_refresh as refresh_run, replace_databases, run_folder
 from keyscope.plans.refresh import store_profile as merge_batch
@@ -74,6 +74,15 @@ EXPORT_PRIMARY_KEYS = {
 # Tables searched by default for references that only their values show.
 VALUE_TABLES = ("sites", "trip_history", "bills", "customer", "supplier", "part", "orders", "lineitem", "nation", "region")
 
+# Tables searched by default for the columns that identify a row.
+KEYED_TABLES = (*VALUE_TABLES, "events", "documents", "embeddings", "pages", "labels", "conversations", "benchmark")
+
+# When a row of each growing table was added.
+TABLE_TIMES = {"sites": "updated_at", "trip_history": "ingest_ts", "bills": "created_at"}
+
+# Columns that the large tables are split on for a parallel read.
+RANGE_COLUMNS = {"sites": "city_id", "trip_history": "trip_id", "bills": "payee_id"}
+
 # Site columns whose functional dependencies are tested.
 SITE_KEYS = ["city_id", "state_id", "zip_id", "country_id"]
 
@@ -121,8 +130,8 @@ def register_lookup_jobs(spark: SparkSession, folder: str, updated_at=EXPORT_AS_
     """Ingestion jobs for registered lookup tables that have none, appended to the registry; returns the new ones."""
     run = new_run_dir(spark, "register_lookup_jobs")
     reg = read_registry(spark, folder)
-    registrations = read_table(spark, folder, "lookup_registrations")
-    new = registry.missing_lookup_jobs(registrations, reg, read_catalog(spark, folder).tables, updated_at)
+    registered = read_table(spark, folder, "lookup_registrations")
+    new = registry.missing_lookup_jobs(registered, reg, read_catalog(spark, folder).tables, updated_at)
     new = write_dataset(new, run + "/new_jobs")
     publish(reg.unionByName(new.select(*reg.columns)), run + "/job_registry")
     return new
@@ -269,6 +278,11 @@ def import_profile(spark: SparkSession, folder: str) -> DataFrame:
     return merge_batch(spark, table, write_dataset(settled, state + "/batch"), only_newer=True)
 
 
+def replay_lookup_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each key's link or lookup class changed, over all delivered profile batches."""
+    return history.replay_lookups(profile.conform_loads(read_table(spark, folder, "profile_loads")))
+
+
 def profile_drift(spark: SparkSession, folder: str) -> DataFrame:
     """A fresh batch against the stored profile: new, gone, changed or same."""
     return history.profile_drift(_latest(spark, folder), profile_keys(spark, folder))
@@ -397,6 +411,27 @@ def evaluate_lookup_scores(spark: SparkSession, folder: str, cutoffs: tuple[floa
     return score.evaluate_cutoffs(read_table(spark, folder, "lookup_reviews"), cutoffs)
 
 
+def estimate_lookup_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely people would call each primary key a lookup, by its score and past reviews."""
+    return score.lookup_probability(score.score_primary_keys(_lookup(spark, folder)), read_table(spark, folder, "lookup_reviews"))
+
+
+def consolidate_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """One current decision per registered key, stored; registrations of unknown keys go to a quarantine table."""
+    run = new_run_dir(spark, "consolidate_registrations")
+    keys_ = catalog_views.catalog_primary_keys(read_catalog(spark, folder))
+    settled, unknown = registrations.consolidate_registrations(read_table(spark, folder, "lookup_registrations"), keys_)
+    write_dataset(unknown, run + "/quarantine")
+    return write_dataset(settled, run + "/registrations")
+
+
+def near_catalog_names(spark: SparkSession, folder: str, max_distance: int = 3) -> DataFrame:
+    """Worklist tables and registered keys that the catalog lacks, with the names they nearly match."""
+    cat = read_catalog(spark, folder)
+    registered = read_table(spark, folder, "lookup_registrations")
+    return registrations.misspelt_names(_worklist(spark, folder), cat.tables, registered, catalog_views.catalog_primary_keys(cat), max_distance)
+
+
 def _audit(spark: SparkSession, folder: str, ignore_case: bool) -> DataFrame:
     regs = read_table(spark, folder, "lookup_registrations")
     return audit.unregistered_lookups(audit.lookup_candidates(_lookup(spark, folder)), regs, ignore_case)
@@ -599,10 +634,16 @@ def _open(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
 
 
 def discover_export_lookups(
-    spark: SparkSession, folder: str, primary_keys: dict[str, tuple[str, ...]] | None = None
+    spark: SparkSession, folder: str, primary_keys: dict[str, tuple[str, ...]] | None = None, find_keys: bool = False
 ) -> DataFrame:
-    """Lookup tables, and the columns that refer to them, among exported tables alone."""
+    """Lookup tables, and the columns that refer to them, among exported tables alone.
+
+    With ``find_keys`` the primary keys are worked out from the rows instead of given.
+    """
     primary_keys = EXPORT_PRIMARY_KEYS if primary_keys is None else primary_keys
+    if find_keys:
+        found = keys.table_keys(spark, _open(spark, folder, primary_keys)).where("is_proposed")
+        primary_keys = dict.fromkeys(primary_keys, ()) | {r.table_name: tuple(r.key_columns.split(",")) for r in found.collect()}
     return exports.export_lookups(exports.export_profile(spark, _open(spark, folder, primary_keys), primary_keys))
 
 
@@ -613,6 +654,30 @@ def discover_value_references(
     return exports.value_references({n: read_table(spark, folder, n) for n in names}, min_containment)
 
 
+def discover_table_keys(spark: SparkSession, folder: str, names: tuple[str, ...] = KEYED_TABLES) -> DataFrame:
+    """The columns, alone or together, that identify a row of each exported table."""
+    return keys.table_keys(spark, _open(spark, folder, names))
+
+
+def discover_composite_references(
+    spark: SparkSession, folder: str, min_containment: float = 0.75, min_coverage: float = 0.05, names: tuple[str, ...] = VALUE_TABLES
+) -> DataFrame:
+    """References that several columns make together, which single columns miss or get wrong."""
+    return keys.composite_references({n: read_table(spark, folder, n) for n in names}, min_containment, min_coverage)
+
+
+def key_growth_by_month(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """New values of each key column per month; with the ``store`` of an earlier run, only new months are read."""
+    store = store or new_run_dir(spark, "key_growth_by_month")
+    return _union([growth.key_growth(read_table(spark, folder, name), name, time, f"{store}/{name}") for name, time in TABLE_TIMES.items()])
+
+
+def balanced_read_ranges(spark: SparkSession, folder: str, columns: dict[str, str] | None = None, n: int = 16) -> DataFrame:
+    """Key ranges of similar size for a parallel read of each large table."""
+    columns = RANGE_COLUMNS if columns is None else columns
+    return _union([ranges.balanced_ranges(read_table(spark, folder, name), name, column, n) for name, column in columns.items()])
+
+
 def orphan_fk_values(spark: SparkSession, folder: str) -> DataFrame:
     """Referring values the referenced column lacks, with their row counts."""
     return quality.orphan_fk_values(DEFAULT_REFERENCES, _sources(spark, folder))

@@ -11,6 +11,7 @@ every Hadoop-compatible file system writes atomically.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+LOG = logging.getLogger(__name__)
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType()),
@@ -79,6 +82,18 @@ def publish(df: DataFrame, table_path: str, rows: int | None = None, version: st
     return snap
 
 
+def publish_after(df: DataFrame, table_path: str, before: str | None) -> str | None:
+    """Publish ``df`` if ``before`` is still the table's current snapshot once it is written; else return None."""
+    spark, version = df.sparkSession, new_version()
+    snap = f"{table_path}/snapshots/v={version}"
+    df.write.mode("errorifexists").parquet(snap)
+    if current_snapshot(spark, table_path) != before:
+        LOG.warning("%s was published by another run, merging again", table_path)
+        return None
+    commit_version(spark, table_path, snap, version)
+    return snap
+
+
 def commit_version(spark: SparkSession, table_path: str, data_path: str, version: str | None = None, rows: int | None = None) -> None:
     """Append the commit row that makes ``data_path`` the table's current data."""
     commit = spark.createDataFrame([(version or new_version(), data_path, _now(), rows)], COMMIT_SCHEMA)
@@ -113,11 +128,12 @@ def hadoop_path(spark: SparkSession, path: str):
 def drop_own_folder(spark: SparkSession, path: str) -> bool:
     """Delete a folder this process wrote in the current run, through the
     Hadoop file system that Spark writes with. Callers pass only folders they
-    created themselves; returns False when the file system is out of reach."""
+    created themselves; returns False, with a warning, when that fails."""
     try:
         fs, hpath = hadoop_path(spark, path)
         return bool(fs.delete(hpath, True))
-    except Exception:
+    except Exception as error:
+        LOG.warning("%s could not be dropped: %s", path, error)
         return False
 
 

@@ -31,6 +31,8 @@ from keyscope.sinks.tables import is_committed, publish, read_current, read_writ
 # Process what has arrived, then stop; pass e.g. {"processingTime": "1 minute"}
 # to keep a job running as a service.
 AVAILABLE_NOW = {"availableNow": True}
+# Parts of the log of profile rows; a batch reads those that its keys are in.
+LOG_PARTS = 64
 
 
 def read_stream(
@@ -236,14 +238,22 @@ def upsert_sequence(state: DataFrame, rows: DataFrame) -> DataFrame:
     ).select(*PROFILE_COLUMNS)
 
 
+def logged_rows(spark: SparkSession, log: str, parts: list[int]) -> DataFrame:
+    """The rows of some parts of the log of :func:`start_profile_upsert`; no other files are read."""
+    schema = T.StructType([*PROFILE_SCHEMA.fields, T.StructField("part", T.IntegerType())])
+    return spark.read.schema(schema).parquet(log).where(F.col("part").isin(parts)).select(*PROFILE_COLUMNS)
+
+
 def start_profile_upsert(stream: DataFrame, table_path: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Apply each micro-batch of profile rows to the stored profile.
 
     All rows are kept in a log beside it, so that one that arrives late takes
     its place by load_ts. Only keys that the batch has are worked out again; a
-    batch logged twice changes nothing.
+    batch logged twice changes nothing. The log is parted by a hash of the key,
+    and a batch reads only the parts that its own keys are in.
     """
     log = table_path + "/loads"
+    part = F.pmod(F.xxhash64(*K4), F.lit(LOG_PARTS)).cast("int")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -253,8 +263,10 @@ def start_profile_upsert(stream: DataFrame, table_path: str, checkpoint_dir: str
         state = read_current(spark, table_path, PROFILE_SCHEMA)
         if state is None:
             state = spark.createDataFrame([], PROFILE_SCHEMA)
-        batch.select(*PROFILE_COLUMNS).write.mode("append").parquet(log)
-        rows = spark.read.schema(PROFILE_SCHEMA).parquet(log)
+        parted = batch.select(*PROFILE_COLUMNS, part.alias("part"))
+        own = [r.part for r in parted.select("part").distinct().collect()]
+        parted.repartition("part").write.mode("append").partitionBy("part").parquet(log)
+        rows = logged_rows(spark, log, own)
         keys = batch.select(*K4).distinct()
         renewed = upsert_sequence(state.join(keys, K4, "left_semi"), rows.join(keys, K4, "left_semi"))
         publish(state.join(keys, K4, "left_anti").unionByName(renewed), table_path, version=version)

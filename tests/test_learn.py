@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from keyscope.operators import learn
 from keyscope.operators.score import discover_lookups
 from keyscope.schemas import PROFILE_SCHEMA
@@ -53,3 +55,19 @@ def test_pk_column_classifier_proposes_one_key_per_table(spark, sf001):
     for group in per_table.values():
         assert sum(1 for r in group if r.rank == 1) == 1
         assert sum(1 for r in group if r.proposed) <= 1
+
+
+def test_pk_column_classifier_finds_hidden_keys(spark, sf001):
+    """A third of the tables are treated as if they declared no key; their own key should be proposed."""
+    from keyscope.plans import jobs
+    from keyscope.schemas import K4, T3
+    from keyscope.sources import catalog
+    from keyscope.sources.warehouse import read_catalog
+
+    cat = read_catalog(spark, sf001)
+    flags = catalog.flag_primary_keys(cat)
+    hidden = flags.groupBy(*T3).agg(F.sum("is_pk").alias("keys")).where((F.col("keys") == 1) & (F.xxhash64(*T3) % 3 == 0)).select(*T3)
+    columns = catalog.catalog_columns(cat).join(flags.select(*K4), K4, "left_semi")
+    found = learn.pk_column_classifier(columns, flags, hidden, jobs._latest(spark, sf001)).where("rank = 1")
+    rows = found.join(flags.select(*K4, "is_pk"), K4).collect()
+    assert len(rows) >= 10 and sum(r.is_pk for r in rows) >= 0.85 * len(rows)

@@ -351,3 +351,24 @@ def test_a_missing_export_gets_no_counts_and_the_run_goes_on(spark, sf001):
     counted = {t3: {r.distinct_values is not None for r in rows if tuple(r)[:3] == t3} for t3 in DEFAULT_EXPORTS}
     assert counted[lost] <= {False} and any(True in counted[t3] for t3 in kept)
     assert len(rows) == jobs.profile_keys(spark, sf001).count()
+
+
+def test_a_merge_is_redone_over_what_another_run_published(spark, tmp_path, monkeypatch):
+    from keyscope.plans import refresh
+
+    def row(table, n):
+        return ("d", "s", table, "id", 1, n, n, dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc))
+
+    path, merges = str(tmp_path / "profile"), []
+    refresh.store_profile(spark, path, spark.createDataFrame([row("a", 1)], PROFILE_SCHEMA))
+    merge = refresh.merge_upsert
+
+    def interrupted(*args):
+        merges.append(1)
+        if len(merges) == 1:  # another run ends while this one merges
+            publish(spark.createDataFrame([row("a", 1), row("b", 2)], PROFILE_SCHEMA), path)
+        return merge(*args)
+
+    monkeypatch.setattr(refresh, "merge_upsert", interrupted)
+    stored = refresh.store_profile(spark, path, spark.createDataFrame([row("c", 3)], PROFILE_SCHEMA))
+    assert sorted(r.table_name for r in stored.collect()) == ["a", "b", "c"] and len(merges) == 2

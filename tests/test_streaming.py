@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from keyscope.plans import jobs
 from keyscope.schemas import PROFILE_SCHEMA
 from keyscope.session import new_run_dir
 from keyscope.streaming import jobs as streams
@@ -118,3 +119,15 @@ def test_upsert_stream_places_rows_that_arrive_in_a_later_batch(spark):
     got = {tuple(r)[:4]: tuple(r)[4:] for r in streams.read_current(spark, run + "/table").collect()}
     want = replay([r for rows in arrivals for r in rows])
     assert got == {k: (*r[4:7], r[7].replace(tzinfo=None)) for k, r in want.items()}
+
+
+def test_an_upsert_batch_reads_the_log_of_its_own_keys(spark, sf001, tmp_path):
+    schema = jobs._profile(spark, sf001).schema
+    stream = streams.read_stream(spark, sf001, "key_profile", schema)
+    table = str(tmp_path / "profile")
+    streams.run_available(streams.start_profile_upsert(stream, table, str(tmp_path / "checkpoint")))
+    every = streams.logged_rows(spark, table + "/loads", list(range(streams.LOG_PARTS)))
+    some = streams.logged_rows(spark, table + "/loads", [3])
+    assert every.count() == jobs._profile(spark, sf001).count() and 0 < some.count() < every.count() / 16
+    assert len(some.inputFiles()) <= len(every.inputFiles())
+    assert "PartitionFilters: [isnotnull(part" in some._jdf.queryExecution().toString()
