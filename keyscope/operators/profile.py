@@ -18,6 +18,7 @@ import logging
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,30 +123,56 @@ def count_distincts_isolated(
 def count_table(
     df: DataFrame, columns: list[str], collation: str | None = None
 ) -> tuple[int | None, dict[str, int | None]]:
-    """Row count and exact distinct counts of one table from one scan.
+    """Row count and exact distinct counts of one table from one scan, as ``count_and_match`` gives them."""
+    return count_and_match(df, columns, [], collation)[:2]
 
-    Isolated like ``count_distincts_isolated``: when the shared scan fails, the
-    row count and every column are retried on their own, and what still fails
-    gives None.
+
+def _row_condition(df: DataFrame, condition: str) -> bool:
+    """Whether ``condition`` can be asked of a row of the table."""
+    try:
+        return bool(df.filter(condition).columns)
+    except AnalysisException as exc:
+        log.warning("condition %s does not fit its table: %s", condition, exc)
+        return False
+
+
+def count_and_match(
+    df: DataFrame, columns: list[str], conditions: list[str], collation: str | None = None
+) -> tuple[int | None, dict[str, int | None], dict[str, int | None]]:
+    """Row count, exact distinct counts and the rows that meet each SQL condition, from one scan of a table.
+
+    The conditions are counted by the aggregate that counts the distinct values,
+    so a task that runs again after a loss counts no row twice. Isolated like
+    ``count_distincts_isolated``: when the shared scan fails, every count is
+    retried on its own, and what still fails gives None. A condition that does
+    not fit the table gives None without a retry.
     """
+    matching: dict[str, int | None] = dict.fromkeys(conditions)
+    asked = [c for c in matching if _row_condition(df, c)]
     first, rest = columns[:MAX_COLUMNS_PER_SCAN], columns[MAX_COLUMNS_PER_SCAN:]
     try:
         row = df.agg(
             F.count(F.lit(1)).alias("n"),
+            *[F.count_if(F.expr(c)).alias(f"m{i}") for i, c in enumerate(asked)],
             *[F.count_distinct(_compared(df, c, collation)).alias(f"d{i}") for i, c in enumerate(first)],
         ).collect()[0]
+        matching.update({c: int(row[f"m{i}"]) for i, c in enumerate(asked)})
         counts = {c: int(row[f"d{i}"]) for i, c in enumerate(first)}
         if rest:
             counts.update(count_distincts_isolated(df, rest, collation))
-        return int(row["n"]), counts
+        return int(row["n"]), counts, matching
     except Exception as exc:  # fall back to one count at a time
         log.warning("shared count failed for a table, retrying one by one: %s", exc)
-    try:
-        rows: int | None = df.count()
-    except Exception as exc:
-        log.warning("row count failed: %s", exc)
-        rows = None
-    return rows, count_distincts_isolated(df, columns, collation)
+
+    def count(rows: DataFrame) -> int | None:
+        try:
+            return rows.count()
+        except Exception as exc:
+            log.warning("row count failed: %s", exc)
+            return None
+
+    matching.update({c: count(df.filter(c)) for c in asked})
+    return count(df), count_distincts_isolated(df, columns, collation), matching
 
 
 def worklist_key_columns(worklist: DataFrame, cat: Catalog, suffix: str = KEY_NAME_SUFFIX) -> DataFrame:

@@ -83,6 +83,16 @@ TABLE_TIMES = {"sites": "updated_at", "trip_history": "ingest_ts", "bills": "cre
 # Columns that the large tables are split on for a parallel read.
 RANGE_COLUMNS = {"sites": "city_id", "trip_history": "trip_id", "bills": "payee_id"}
 
+# What must hold for the rows of the exported source tables.
+SOURCE_RULES = (
+    row_checks.RowRule("sites are there", ("fleet_ops", "geo", "sites"), min_rows=1),
+    row_checks.RowRule("sites have an address", ("fleet_ops", "geo", "sites"), "trim(address_line) = ''", max_rows=0),
+    row_checks.RowRule("trip events are there", ("fleet_ops", "trips", "trip_history"), min_rows=1),
+    row_checks.RowRule("trip events arrive after they happen", ("fleet_ops", "trips", "trip_history"), "ingest_ts < event_ts", max_rows=0),
+    row_checks.RowRule("bills are there", ("fleet_ops", "billing", "bills"), min_rows=1),
+    row_checks.RowRule("paid bills name their payee", ("fleet_ops", "billing", "bills"), "paid AND payee_id IS NULL", max_rows=0),
+)
+
 # Site columns whose functional dependencies are tested.
 SITE_KEYS = ["city_id", "state_id", "zip_id", "country_id"]
 
@@ -220,6 +230,19 @@ def profile_keys(spark: SparkSession, folder: str, load_ts=EXPORT_AS_OF, manifes
     )
 
 
+def check_profiled_tables(
+    spark: SparkSession,
+    folder: str,
+    rules: tuple[row_checks.RowRule, ...] = SOURCE_RULES,
+    load_ts=EXPORT_AS_OF,
+    manifest: dict | None = None,
+) -> DataFrame:
+    """Check the rows of the source tables in the scans that profile their keys; one row per rule."""
+    run = ProfileRun(spark, new_run_dir(spark, "check_profiled_tables"), load_ts, rules=rules)
+    run.run(_worklist(spark, folder), read_catalog(spark, folder), read_exports(spark, folder, manifest))
+    return run.rule_results()
+
+
 def store_profile(spark: SparkSession, folder: str, load_ts=EXPORT_AS_OF, manifest: dict | None = None) -> DataFrame:
     """Profile the worklist and merge the batch into the stored profile."""
     state = new_run_dir(spark, "store_profile")

@@ -229,14 +229,17 @@ def test_refresh_with_an_empty_registry_publishes_an_empty_table(spark, sf001, c
 
 
 def test_refresh_logs_the_alert_and_keeps_the_previous_table_until_done(spark, sf001, caplog):
+    from keyscope.plans.checks import RowRule
     from keyscope.plans.refresh import full_lookup_refresh
     from keyscope.sources.warehouse import read_catalog, read_exports, read_registry, read_table
 
     state = new_run_dir(spark, "test-refresh")
     args = (read_registry(spark, sf001), read_catalog(spark, sf001), read_exports(spark, sf001),
             read_table(spark, sf001, "lookup_registrations"), NEW)
-    with caplog.at_level("ERROR"):
-        first = full_lookup_refresh(spark, state, *args, profile_seed=read_table(spark, sf001, "key_profile"))
+    rules = [RowRule("one bill", ("fleet_ops", "billing", "bills"), max_rows=1), RowRule("any bill", ("fleet_ops", "billing", "bills"))]
+    with caplog.at_level("WARNING"):
+        first = full_lookup_refresh(spark, state, *args, profile_seed=read_table(spark, sf001, "key_profile"), rules=rules)
+    assert [r.args[0] for r in caplog.records if r.msg.startswith("row rule")] == ["one bill"]
     assert [r for r in caplog.records if "LOOKUP_CANDIDATES_MISSING_DATA" in r.getMessage()]
     rows = sorted(map(tuple, first.collect()))
     # a rerun with the same run timestamp resumes the finished run: same table
@@ -308,6 +311,50 @@ def test_exact_row_counts_come_from_the_counting_scan(spark, sf001):
     assert count_table(df, ["a_id", "b_id"]) == (5, {"a_id": 5, "b_id": None})
 
 
+def test_row_rules_are_counted_in_the_profiling_scan(spark):
+    from keyscope.operators.profile import count_and_match
+
+    scanned = spark.sparkContext.accumulator(0)
+
+    def through(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(10).selectExpr("id AS a_id", "nullif(id % 3, 0) AS b_id", "id % 2 AS parity")
+    table = rows.mapInArrow(through, rows.schema)
+    conditions = ["true", "b_id IS NULL", "parity = 1 AND b_id = 1", "b_id > 1", "no_such_column > 1"]
+    n, distinct, matching = count_and_match(table, ["a_id", "b_id"], conditions)
+    assert (n, distinct) == (10, {"a_id": 10, "b_id": 2})
+    assert matching == dict(zip(conditions, [10, 4, 2, 3, None], strict=True))
+    assert scanned.value == 10
+    broken = "assert_true(a_id < 5) IS NULL"  # raises for some rows
+    assert count_and_match(rows, ["a_id"], [broken, "parity = 0"]) == (10, {"a_id": 10}, {broken: None, "parity = 0": 5})
+    assert count_and_match(rows.limit(0), ["a_id"], ["true"]) == (0, {"a_id": 0}, {"true": 0})
+
+
+def test_row_rules_survive_a_restart_and_name_what_was_not_checked(spark, sf001):
+    from keyscope.operators.registry import build_worklist
+    from keyscope.plans.checks import RowRule
+    from keyscope.plans.refresh import ProfileRun
+    from keyscope.sources.warehouse import read_catalog, read_exports, read_registry
+
+    sites, gone = ("fleet_ops", "geo", "sites"), ("fleet_ops", "geo", "no_such_table")
+    rules = [RowRule("few", sites, max_rows=1), RowRule("some", sites, "site_id > 0", 1), RowRule("gone", gone)]
+    inputs = build_worklist(read_registry(spark, sf001)), read_catalog(spark, sf001), read_exports(spark, sf001)
+    folder = new_run_dir(spark, "test-rules")
+    before = ProfileRun(spark, folder, NEW, rules=rules)
+    assert {r.passed for r in before.rule_results().collect()} == {False}
+    before.run(*inputs)
+    after = ProfileRun(spark, folder, NEW, rules=[*rules, RowRule("late", sites)])
+    after.run(*inputs)
+    n = inputs[2][sites].count()
+    got = {r.check_name: (r.matching_rows, r.total_rows, r.passed) for r in after.rule_results().collect()}
+    assert got == {"few": (n, n, False), "some": (n, n, True), "gone": (None, None, False), "late": (None, None, False)}
+    with pytest.raises(ValueError, match="same name"):
+        ProfileRun(spark, folder, NEW, rules=[rules[0], rules[0]])
+
+
 def test_row_checks_read_plain_table_names_and_refuse_writes(spark, tmp_path):
     from keyscope.plans.checks import run_checks
 
