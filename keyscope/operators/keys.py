@@ -1,16 +1,18 @@
 """Keys that tables don't declare: column sets that identify a row, and references made by several columns together.
 
 Both are found level by level, from single columns to larger sets. A set is
-only counted if nothing smaller has settled it.
+only counted if nothing smaller has settled it. Estimates over all rows rule
+out what is clearly none; what is returned has been counted exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, permutations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +23,10 @@ from keyscope.sinks.tables import write_dataset
 
 #: A sketch rules a column set out if it finds less than this share of the rows that a key must tell apart.
 CLEARLY_FEWER = 0.8
+#: Values compared, at least, to estimate which share of a column's values another column holds; if there are fewer, all are.
+COMPARED = 4096
+#: A share so much below the wanted one rules a link out. By chance that happens to one true link in 10^35.
+CLEARLY_LESS = 0.1
 
 
 def minimal_keys(df: DataFrame) -> list[tuple[str, ...]]:
@@ -82,38 +88,81 @@ def table_keys(spark: SparkSession, tables: dict[str, DataFrame], parallelism: i
 
 
 Tuple = tuple[str, tuple[str, ...]]  # a table and some of its columns, in order
+Link = tuple[Tuple, Tuple]  # a child's columns and the parent's, in the order of the pairs
 
 
-def _matches(tables: dict[str, DataFrame], links: set[tuple[Tuple, Tuple]] | None, tuples: Iterable[Tuple]) -> list:
-    """For each link of a child's columns to a parent's: both, and the distinct values of each side and in common.
+def _cells(tables: dict[str, DataFrame], tuples: Iterable[Tuple], cell: Callable[[Tuple], Column], value: str) -> DataFrame | None:
+    """``t``, the place of a tuple among ``tuples``, and its ``value`` in each row that has one."""
+    parts, numbered = [], list(enumerate(tuples))
+    for name, df in tables.items():
+        own = [(i, t) for i, t in numbered if t[0] == name]
+        for start in range(0, len(own), MAX_COLUMNS_PER_SCAN):
+            cells = [F.struct(F.lit(i).alias("t"), cell(t).alias(value)) for i, t in own[start : start + MAX_COLUMNS_PER_SCAN]]
+            parts.append(df.select(F.inline(F.array(*cells))).where(F.col(value).isNotNull()))
+    return reduce(DataFrame.union, parts) if parts else None
+
+
+def _complete(t: Tuple, value: Callable[..., Column]) -> Column:
+    """``value`` of the tuple's columns, or NULL if one of them is."""
+    columns = [quoted(c).cast("bigint") for c in t[1]]
+    return F.when(reduce(Column.__and__, [c.isNotNull() for c in columns]), value(*columns))
+
+
+def _possible(tables: dict[str, DataFrame], links: set[Link], least: float, sizes: dict[Tuple, float]) -> set[Link]:
+    """The links without those whose parent clearly holds less than ``least`` of the child's distinct values.
+
+    Of each child's values those are looked up in the parent whose hash ends in
+    so many zeros that some thousands are left. ``sizes`` gets the estimated
+    number of distinct values of each tuple.
+    """
+    tuples = sorted({t for link in links for t in link})
+    if not tuples:
+        return set()
+    hashes = _cells(tables, tuples, lambda t: _complete(t, F.xxhash64), "hash")
+    for r in hashes.groupBy("t").agg(F.hll_sketch_estimate(F.hll_sketch_agg("hash", F.lit(12))).alias("n")).collect():
+        sizes[tuples[r.t]] = r.n
+    links = {(c, p) for c, p in links if c in sizes and sizes.get(p, 0) >= CLEARLY_FEWER * least * sizes[c]}
+    step = {c: 1 << max(0, int(sizes[c] / COMPARED).bit_length() - 1) for c, _ in links}
+    steps: dict[Tuple, int] = {}
+    for child, parent in links:
+        steps[parent] = min(step[child], steps.get(parent, step[child]))
+
+    def every(step: dict[Tuple, int]) -> Callable[[Tuple], Column]:
+        def cell(t: Tuple) -> Column:
+            found = _complete(t, F.xxhash64)
+            return F.when(found.bitwiseAND(F.lit(step[t] - 1)) == 0, found)
+
+        return cell
+
+    children, parents = sorted(step), sorted(steps)
+    if not links:
+        return set()
+    spark = next(iter(tables.values())).sparkSession
+    looked_up = write_dataset(_cells(tables, children, every(step), "hash").distinct(), new_run_dir(spark, "references"))
+    held = _cells(tables, parents, every(steps), "hash").join(F.broadcast(looked_up.select("hash").distinct()), "hash", "left_semi").distinct()
+    number = {children[r.t]: r["count"] for r in looked_up.groupBy("t").count().collect()}
+    both = looked_up.withColumnRenamed("t", "child").join(held.withColumnRenamed("t", "parent"), "hash").groupBy("child", "parent").count()
+    common = {(children[r.child], parents[r.parent]): r["count"] for r in both.collect()}  # one row per two tuples at most
+    return {(c, p) for c, p in links if common.get((c, p), 0) >= (least - CLEARLY_LESS) * number.get(c, 0)}
+
+
+def _matches(tables: dict[str, DataFrame], links: set[Link]) -> dict[Link, tuple[int, int, int]]:
+    """For each link with values in common: the distinct values of the child, of the parent, and in common.
 
     Every value is reduced to the list of column tuples that hold it, and equal
     lists are counted together, so that tuples are paired within few lists.
     """
-    numbered, parts = sorted(set(tuples)), []
+    numbered = sorted({t for link in links for t in link})
     number = {t: i for i, t in enumerate(numbered)}
-    for name, df in tables.items():
-        own = [t for t in numbered if t[0] == name]
-        for start in range(0, len(own), MAX_COLUMNS_PER_SCAN):
-            cells = []
-            for t in own[start : start + MAX_COLUMNS_PER_SCAN]:
-                value = F.array(*[quoted(c).cast("bigint") for c in t[1]])
-                cells.append(F.struct(F.lit(number[t]).alias("t"), F.when(~F.exists(value, F.isnull), value).alias("value")))
-            parts.append(df.select(F.inline(F.array(*cells))).where("value IS NOT NULL"))
-    if not parts:
-        return []
-    cells = parts[0]
-    for part in parts[1:]:
-        cells = cells.union(part)
+    cells = _cells(tables, numbered, lambda t: _complete(t, F.array), "value")
+    if cells is None:
+        return {}
     holders = cells.distinct().groupBy("value").agg(F.array_sort(F.collect_list("t")).alias("holders"))
     lists = holders.groupBy("holders").agg(F.count(F.lit(1)).alias("n"))
     pairs = lists.select("n", "holders", F.explode("holders").alias("a")).select("n", "a", F.explode("holders").alias("b"))
     counts = {(r.a, r.b): r.n for r in pairs.groupBy("a", "b").agg(F.sum("n").alias("n")).collect()}  # one row per two tuples at most
-    every = {(numbered[a], numbered[b]) for a, b in counts if numbered[a][0] != numbered[b][0]}
-    return [
-        (child, parent, counts[number[child], number[child]], counts[number[parent], number[parent]], counts[number[child], number[parent]])
-        for child, parent in (every if links is None else every & links)
-    ]
+    places = {link: (number[link[0]], number[link[1]]) for link in links}
+    return {link: (counts[a, a], counts[b, b], counts[a, b]) for link, (a, b) in places.items() if (a, b) in counts}
 
 
 def composite_references(tables: dict[str, DataFrame], min_containment: float = 0.75, min_coverage: float = 0.05) -> DataFrame:
@@ -126,22 +175,21 @@ def composite_references(tables: dict[str, DataFrame], min_containment: float =
     """
     spark = next(iter(tables.values())).sparkSession
     columns = [(name, (c,)) for name, df in tables.items() for c in key_columns(df) if isinstance(df.schema[c].dataType, T.IntegralType)]
-    level = {(child, parent) for child, parent, n, _, common in _matches(tables, None, columns) if common / n >= min_containment}
-    found = []
+    sizes: dict[Tuple, float] = {}
+    level = _possible(tables, {(a, b) for a, b in permutations(columns, 2) if a[0] != b[0]}, min_containment, sizes)
+    likely: set[Link] = set()
     while level:
-        links = _grown(level)
-        level = set()
-        for child, parent, n, n_parent, common in _matches(tables, links, [t for link in links for t in link]):
-            if common / n >= min_containment:
-                level.add((child, parent))
-                if common / n_parent >= min_coverage:
-                    found.append((child, parent, n, common, common / n, common / n_parent))
-    parts = {link: _pairs(*link) for link in ((c, p) for c, p, *_ in found)}
-    rows = [
-        (child[0], ",".join(child[1]), parent[0], ",".join(parent[1]), *counts)
-        for child, parent, *counts in found
-        if not any((c[0], p[0]) == (child[0], parent[0]) and parts[child, parent] < other for (c, p), other in parts.items())
-    ]
+        level = _possible(tables, _grown(level), min_containment, sizes)
+        likely |= {(c, p) for c, p in level if sizes[c] >= CLEARLY_FEWER * min_coverage * sizes[p]}
+    parts = {link: _parts(link) for link in likely}
+    counts = _matches(tables, set().union(*parts.values()))
+    contained = {link for link, (n, _, common) in counts.items() if common / n >= min_containment}
+    found = {link: _pairs(*link) for link in likely if parts[link] <= contained and counts[link][2] / counts[link][1] >= min_coverage}
+    rows = []
+    for (child, parent), pairs in found.items():
+        if not any((c[0], p[0]) == (child[0], parent[0]) and pairs < other for (c, p), other in found.items()):
+            n, n_parent, common = counts[child, parent]
+            rows.append((child[0], ",".join(child[1]), parent[0], ",".join(parent[1]), n, common, common / n, common / n_parent))
     schema = "child_table string, child_columns string, parent_table string, parent_columns string"
     return spark.createDataFrame(rows, schema + ", child_distinct bigint, matched_distinct bigint, containment double, parent_coverage double")
 
@@ -150,7 +198,18 @@ def _pairs(child: Tuple, parent: Tuple) -> frozenset[tuple[str, str]]:
     return frozenset(zip(child[1], parent[1], strict=True))
 
 
-def _grown(level: set[tuple[Tuple, Tuple]]) -> set[tuple[Tuple, Tuple]]:
+def _link(child: str, parent: str, pairs: Iterable[tuple[str, str]]) -> Link:
+    own, others = zip(*sorted(pairs), strict=True)
+    return (child, own), (parent, others)
+
+
+def _parts(link: Link) -> set[Link]:
+    """The link itself and every smaller one within it."""
+    pairs = _pairs(*link)
+    return {_link(link[0][0], link[1][0], part) for size in range(1, len(pairs) + 1) for part in combinations(pairs, size)}
+
+
+def _grown(level: set[Link]) -> set[Link]:
     """Links with one more column, all of whose parts are in ``level``."""
     by_tables: dict[tuple[str, str], set[frozenset]] = {}
     for child, parent in level:
@@ -161,6 +220,5 @@ def _grown(level: set[tuple[Tuple, Tuple]]) -> set[tuple[Tuple, Tuple]]:
             link = a | b
             one_more = len(link) == len(a) + 1 and len({c for c, _ in link}) == len({p for _, p in link}) == len(link)
             if one_more and all(link - {pair} in links for pair in link):
-                own, others = zip(*sorted(link), strict=True)
-                grown.add(((child, own), (parent, others)))
+                grown.add(_link(child, parent, link))
     return grown

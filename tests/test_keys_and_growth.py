@@ -82,6 +82,17 @@ def test_composite_references_equal_all_links_tried(spark):
     assert sorted(map(tuple, got.collect())) == want and ("child", "c0_id,c1_id,c2_id", "parent", "c2_id,c1_id,c0_id", want[0][4], want[0][5]) in [(*w[:4], want[0][4], want[0][5]) for w in want]
 
 
+def test_only_likely_references_are_counted_exactly(spark, monkeypatch):
+    counted, exact = set(), keys._matches
+    monkeypatch.setattr(keys, "_matches", lambda tables, links: counted.update(links) or exact(tables, links))
+    monkeypatch.setattr(keys, "COMPARED", 500)  # so that not all values are compared
+    parent = [(i, i * 7 % 3000, i * 11 % 3000) for i in range(3000)]
+    child = [(a, b, (c + 1) % 3000) for a, b, c in parent[:2500]]
+    frames = {n: spark.createDataFrame(rows, "a_id long, b_id int, c_id int") for n, rows in (("parent", parent), ("child", child))}
+    assert [tuple(r)[:6] for r in keys.composite_references(frames).collect()] == [("child", "a_id,b_id", "parent", "a_id,b_id", 2500, 2500), ("parent", "a_id,b_id", "child", "a_id,b_id", 3000, 2500)]
+    assert {c for _, (_, columns) in counted for c in columns} == {"a_id", "b_id"}
+
+
 def test_later_runs_read_new_months_only(spark, tmp_path):
     def at(month, value):
         return (dt.datetime(2025, month, 3, tzinfo=dt.timezone.utc), value, 1)
