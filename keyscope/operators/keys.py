@@ -23,6 +23,8 @@ from keyscope.sinks.tables import write_dataset
 
 #: A sketch rules a column set out if it finds less than this share of the rows that a key must tell apart.
 CLEARLY_FEWER = 0.8
+#: Rows that a task groups at a time, and the part (one in so many values) of a larger table that is grouped first.
+ROWS_PER_TASK, FIRST_PART = 1_000_000, 64
 #: Values compared, at least, to estimate which share of a column's values another column holds; if there are fewer, all are.
 COMPARED = 4096
 #: A share so much below the wanted one rules a link out. By chance that happens to one true link in 10^35.
@@ -58,10 +60,7 @@ def minimal_keys(df: DataFrame) -> list[tuple[str, ...]]:
             group = sets[start : start + MAX_COLUMNS_PER_SCAN]
             near = rows.agg(*[F.approx_count_distinct(F.xxhash64(*[f"k{i}" for i in s]), 0.02) for s in group]).first()
             left += [s for s, found in zip(group, near, strict=True) if found >= CLEARLY_FEWER * n]
-        counts: list[int] = []
-        for start in range(0, len(left), MAX_COLUMNS_PER_SCAN):
-            counts += rows.agg(*[F.count_distinct(*[f"k{i}" for i in s]) for s in left[start : start + MAX_COLUMNS_PER_SCAN]]).first()
-        return [s for s, distinct in zip(left, counts, strict=True) if distinct == n]
+        return _without_repeats(rows, n, left)
 
     found = unique([(i,) for i in range(len(candidates))])
     open_ = [i for i in range(len(candidates)) if (i,) not in found]
@@ -73,6 +72,26 @@ def minimal_keys(df: DataFrame) -> list[tuple[str, ...]]:
     return [tuple(candidates[i] for i in s) for s in sorted(found, key=lambda s: (len(s), s))]
 
 
+def _without_repeats(rows: DataFrame, n: int, sets: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """The sets of columns in whose values no two of the ``n`` rows agree.
+
+    Each set is grouped by itself, in parts of bounded size: counted in one
+    pass, a task would hold every row once per set. In large tables a part of
+    the values is looked at first, as one repeated value settles a set.
+    """
+    for part in (FIRST_PART, 1) if n > ROWS_PER_TASK else (1,):
+        most = []
+        for at, s in enumerate(sets):
+            columns = [F.col(f"k{i}") for i in s]
+            some = rows.select(*columns).where(F.pmod(F.xxhash64(*columns), F.lit(part)) == 0)
+            # two parts at least: Spark would group the single parts of all sets in one task
+            some = some.repartition(n // part // ROWS_PER_TASK + 2, *columns).groupBy(*columns).count()
+            most.append(some.agg(F.lit(at).alias("at"), F.max("count").alias("most")))
+        repeated = {r["at"] for r in reduce(DataFrame.union, most).where("most > 1").collect()} if most else set()
+        sets = [s for at, s in enumerate(sets) if at not in repeated]
+    return sets
+
+
 def _hashable(df: DataFrame, column: str):
     """Nested values as text, in which missing entries keep their place."""
     nested = isinstance(df.schema[column].dataType, T.ArrayType | T.StructType | T.MapType)

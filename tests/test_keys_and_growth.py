@@ -38,6 +38,14 @@ def test_minimal_keys_equal_all_sets_tried(spark):
     assert keys.minimal_keys(nulls) == []
 
 
+def test_each_column_set_is_grouped_by_itself_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 40)
+    rows = [(i % 20, i // 20, i, i if i else 1) for i in range(200)]  # the last column repeats one value
+    frame = spark.createDataFrame(rows, "k0 int, k1 int, k2 long, k3 long")
+    assert keys._without_repeats(frame, 200, [(0,), (2,), (3,), (0, 1), (1, 3)]) == [(2,), (0, 1)]
+    assert keys.minimal_keys(frame) == [("k2",), ("k0", "k1"), ("k0", "k3")]
+
+
 def test_keys_of_exports_replace_the_list_of_keys(spark, sf0001):
     found = {r.table_name: r.key_columns for r in jobs.discover_table_keys(spark, sf0001).where("is_proposed").collect()}
     assert (found["orders"], found["nation"], found["conversations"]) == ("o_orderkey", "n_nationkey", "conv_id,turn")
