@@ -43,7 +43,7 @@ WINDOW = 2
 #: Parts that the pairs of one seed or item are dealt over.
 SALTS = 16
 #: Bits of the filter for words and seeds of the benchmark, and words that a task remembers.
-LEAST_BITS, MOST_BITS, KNOWN = 1 << 22, 1 << 29, 1 << 20
+LEAST_BITS, MOST_BITS, KNOWN = 1 << 22, 1 << 29, 1 << 17
 
 
 class WordHashes(dict):
@@ -106,6 +106,7 @@ def find_leaks(
     places = hits.select("row", salt, F.explode(F.arrays_zip("places", "seeds")).alias("hit")).select("row", "salt", "hit.places", F.col("hit.seeds").alias("seed"))
     near = places.join(needed, ["seed", "salt"]).groupBy("row").agg(F.collect_set(F.struct("item", "n_words", "places")).alias("near"))
     parts = hits.join(near, "row").select("row", "places", "seeds", "near").mapInArrow(_stretches, "row long, item string, places array<int>, seeds array<long>")
+    parts = stored(parts, "leaks")  # so that no task runs two Python processes at a time
     pairs = parts.select("*", salt).join(salted.drop("needed", "n_words"), ["item", "salt"])
     tiled = pairs.select("row", "item", "places", "seeds", "item_seeds", "weights").mapInArrow(_tiled(coverage), "row long, item string, n_words int, coverage double")
     found = stored(tiled.groupBy("row", "item", "n_words").agg(F.max("coverage").alias("coverage")), "leaks")
